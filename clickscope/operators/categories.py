@@ -72,12 +72,8 @@ def category_pay_counts(details: DataFrame) -> DataFrame:
     return _list_counts(details, "pay_category_ids", "pay_count")
 
 
-_RANK_ORDER = (
-    F.desc("click_count"),
-    F.desc("order_count"),
-    F.desc("pay_count"),
-    F.asc("category_id"),
-)
+def _rank_order() -> tuple[Column, ...]:
+    return (F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id"))
 
 
 def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -87,8 +83,8 @@ def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
     ``orderBy(...).limit(k)`` plans as a global top-k
     (TakeOrderedAndProject): each task keeps only its k best rows.
     """
-    top = counts.orderBy(*_RANK_ORDER).limit(k)
-    w = Window.orderBy(*_RANK_ORDER)
+    top = counts.orderBy(*_rank_order()).limit(k)
+    w = Window.orderBy(*_rank_order())
     return top.select(F.row_number().over(w).alias("rank"), "category_id", "click_count", "order_count", "pay_count")
 
 
@@ -98,7 +94,7 @@ def top_categories_per_group(counts: DataFrame, keys: Sequence[str], k: int = 10
     A literal ``k`` lets Spark insert a partial per-group limit before the
     shuffle, so a group's whole category list never crosses the network.
     """
-    w = Window.partitionBy(*keys).orderBy(*_RANK_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*_rank_order())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(*keys, "rank", "category_id", "click_count", "order_count", "pay_count")
 
