@@ -11,23 +11,40 @@ ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def parse_action_time(text: Column) -> Column:
-    """Zone-less timestamp of an action, or NULL when the text is not a real
-    ``yyyy-MM-dd H:mm:ss`` time (ISO ``T`` forms and impossible dates included).
-    """
-    return F.when(text.rlike(ACTION_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+def action_time_sql(text: str) -> str:
+    """SQL of the zone-less timestamp of an action time text, NULL when it is
+    not a real ``yyyy-MM-dd H:mm:ss`` time (ISO ``T`` forms and impossible
+    dates included)."""
+    return f"CASE WHEN {text} RLIKE '{ACTION_TIME_PATTERN}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
-def parse_day(text: Column) -> Column:
-    """Date of a ``yyyy-MM-dd`` text, NULL if it is not a real day."""
-    return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))
+def day_sql(text: str) -> str:
+    """SQL of the date of a ``yyyy-MM-dd`` text, NULL if not a real day."""
+    return f"CASE WHEN {text} RLIKE '{DAY_PATTERN}' THEN try_cast({text} AS DATE) END"
 
 
-def id_list(text: Column) -> Column:
-    """Comma list of integers as ``array<bigint>``.
+def id_list_sql(text: str) -> str:
+    """SQL of a comma list of integers as ``array<bigint>``.
 
     Items are trimmed; empty and non-integer items are dropped, order and
     repeats kept.  NULL or empty text gives NULL.
     """
-    items = F.transform(F.split(text, ","), lambda x: F.trim(x).try_cast("bigint"))
-    return F.when(text.isNotNull() & (text != ""), F.filter(items, lambda x: x.isNotNull()))
+    return (
+        f"CASE WHEN {text} IS NOT NULL AND {text} <> '' THEN "
+        f"filter(transform(split({text}, ','), x -> try_cast(trim(x) AS BIGINT)), x -> x IS NOT NULL) END"
+    )
+
+
+def parse_action_time(text: str) -> Column:
+    """Column form of :func:`action_time_sql` over the named text column."""
+    return F.expr(action_time_sql(text))
+
+
+def parse_day(text: str) -> Column:
+    """Column form of :func:`day_sql` over the named text column."""
+    return F.expr(day_sql(text))
+
+
+def id_list(text: str) -> Column:
+    """Column form of :func:`id_list_sql` over the named text column."""
+    return F.expr(id_list_sql(text))

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from clickscope.functions.sqltext import literal
 
 
-def time_keys(ts: Column, instant: dt.datetime) -> dict[str, Column]:
-    """Day, hour and minute keys of ``ts`` and its offset from ``instant``.
+def time_keys(ts: str, instant: dt.datetime) -> dict[str, str]:
+    """SQL of the day, hour and minute keys of timestamp column ``ts`` and
+    its offset from ``instant``.
 
-    Returns columns ``date_key`` (yyyyMMdd), ``date_hour`` (yyyy-MM-dd_HH),
+    Returns ``date_key`` (yyyyMMdd), ``date_hour`` (yyyy-MM-dd_HH),
     ``minute_key`` (yyyyMMddHHmm) and ``offset_seconds`` (ts minus instant,
     negative when earlier).
     """
-    origin = F.lit(instant).cast("timestamp_ntz")
+    origin = literal(instant, "TIMESTAMP_NTZ")
     return {
-        "date_key": F.date_format(ts, "yyyyMMdd"),
-        "date_hour": F.date_format(ts, "yyyy-MM-dd_HH"),
-        "minute_key": F.date_format(ts, "yyyyMMddHHmm"),
-        "offset_seconds": F.timestamp_diff("SECOND", origin, ts),
+        "date_key": f"date_format({ts}, 'yyyyMMdd')",
+        "date_hour": f"date_format({ts}, 'yyyy-MM-dd_HH')",
+        "minute_key": f"date_format({ts}, 'yyyyMMddHHmm')",
+        "offset_seconds": f"timestampdiff(SECOND, {origin}, {ts})",
     }

@@ -10,29 +10,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KIND_CLICK, _KIND_ORDER, _KIND_PAY = "click", "order", "pay"
+
+def _tagged(ids: str, kind: str) -> str:
+    return (
+        f"transform(coalesce({ids}, CAST(array() AS ARRAY<BIGINT>)), "
+        f"c -> named_struct('category_id', c, 'kind', '{kind}'))"
+    )
 
 
-def _tagged(ids: Column, kind: str) -> Column:
-    return F.transform(
-        F.coalesce(ids, F.array().cast("array<bigint>")),
-        lambda c: F.struct(c.alias("category_id"), F.lit(kind).alias("kind")),
+_OCCURRENCES = (
+    "inline(concat("
+    + ", ".join(
+        [
+            _tagged("array_compact(array(click_category_id))", "click"),
+            _tagged("order_category_ids", "order"),
+            _tagged("pay_category_ids", "pay"),
+        ]
     )
+    + "))"
+)
 
 
 def category_events(details: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row (session_id, category_id, kind) per click and per element of
     the order and pay lists; repeats kept, no NULL or 0 invented."""
-    clicks = F.array_compact(F.array(F.col("click_category_id")))
-    occurrences = F.concat(
-        _tagged(clicks, _KIND_CLICK),
-        _tagged(F.col("order_category_ids"), _KIND_ORDER),
-        _tagged(F.col("pay_category_ids"), _KIND_PAY),
-    )
-    return details.select(*keys, "session_id", F.inline(occurrences))
+    return details.selectExpr(*keys, "session_id", _OCCURRENCES)
 
 
 def distinct_categories(events: DataFrame) -> DataFrame:
@@ -43,23 +48,21 @@ def distinct_categories(events: DataFrame) -> DataFrame:
 def category_counts(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Click, order and pay counts per category touched; 0 where absent."""
     return events.groupBy(*keys, "category_id").agg(
-        F.count_if(F.col("kind") == _KIND_CLICK).alias("click_count"),
-        F.count_if(F.col("kind") == _KIND_ORDER).alias("order_count"),
-        F.count_if(F.col("kind") == _KIND_PAY).alias("pay_count"),
+        F.expr("count_if(kind = 'click') AS click_count"),
+        F.expr("count_if(kind = 'order') AS order_count"),
+        F.expr("count_if(kind = 'pay') AS pay_count"),
     )
 
 
 def category_click_counts(details: DataFrame) -> DataFrame:
     """Click rows per category (NULL click ids not counted)."""
-    clicks = details.where(F.col("click_category_id").isNotNull())
-    return clicks.groupBy(F.col("click_category_id").alias("category_id")).agg(
-        F.count(F.lit(1)).alias("click_count")
-    )
+    clicks = details.where("click_category_id IS NOT NULL").selectExpr("click_category_id AS category_id")
+    return clicks.groupBy("category_id").agg(F.expr("count(1) AS click_count"))
 
 
 def _list_counts(details: DataFrame, column: str, name: str) -> DataFrame:
-    items = details.select(F.explode(column).alias("category_id"))
-    return items.groupBy("category_id").agg(F.count(F.lit(1)).alias(name))
+    items = details.selectExpr(f"explode({column}) AS category_id")
+    return items.groupBy("category_id").agg(F.expr(f"count(1) AS {name}"))
 
 
 def category_order_counts(details: DataFrame) -> DataFrame:
@@ -72,8 +75,8 @@ def category_pay_counts(details: DataFrame) -> DataFrame:
     return _list_counts(details, "pay_category_ids", "pay_count")
 
 
-def _rank_order() -> tuple[Column, ...]:
-    return (F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id"))
+_RANK_ORDER = "click_count DESC, order_count DESC, pay_count DESC, category_id ASC"
+_COUNT_COLUMNS = ("category_id", "click_count", "order_count", "pay_count")
 
 
 def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -83,9 +86,9 @@ def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
     ``orderBy(...).limit(k)`` plans as a global top-k
     (TakeOrderedAndProject): each task keeps only its k best rows.
     """
-    top = counts.orderBy(*_rank_order()).limit(k)
-    w = Window.orderBy(*_rank_order())
-    return top.select(F.row_number().over(w).alias("rank"), "category_id", "click_count", "order_count", "pay_count")
+    order = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+    top = counts.orderBy(*order).limit(k)
+    return top.selectExpr(f"CAST(row_number() OVER (ORDER BY {_RANK_ORDER}) AS INT) AS rank", *_COUNT_COLUMNS)
 
 
 def top_categories_per_group(counts: DataFrame, keys: Sequence[str], k: int = 10) -> DataFrame:
@@ -94,17 +97,19 @@ def top_categories_per_group(counts: DataFrame, keys: Sequence[str], k: int = 10
     A literal ``k`` lets Spark insert a partial per-group limit before the
     shuffle, so a group's whole category list never crosses the network.
     """
-    w = Window.partitionBy(*keys).orderBy(*_rank_order())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(*keys, "rank", "category_id", "click_count", "order_count", "pay_count")
+    part = ", ".join(keys)
+    ranked = counts.selectExpr(
+        "*", f"CAST(row_number() OVER (PARTITION BY {part} ORDER BY {_RANK_ORDER}) AS INT) AS rank"
+    ).where(f"rank <= {int(k)}")
+    return ranked.select(*keys, "rank", *_COUNT_COLUMNS)
 
 
 def session_category_clicks(details: DataFrame) -> DataFrame:
     """Clicks per (session, category)."""
-    clicks = details.where(F.col("click_category_id").isNotNull())
-    return clicks.groupBy("session_id", F.col("click_category_id").alias("category_id")).agg(
-        F.count(F.lit(1)).alias("click_count")
+    clicks = details.where("click_category_id IS NOT NULL").selectExpr(
+        "session_id", "click_category_id AS category_id"
     )
+    return clicks.groupBy("session_id", "category_id").agg(F.expr("count(1) AS click_count"))
 
 
 def top_category_session_clicks(session_clicks: DataFrame, top: DataFrame) -> DataFrame:
@@ -123,8 +128,10 @@ def top_sessions_per_category(top_clicks: DataFrame, n: int = 10) -> DataFrame:
     partial limit runs before the shuffle, so a category clicked by millions
     of sessions ships only n rows per map task.
     """
-    w = Window.partitionBy("category_id").orderBy(F.desc("click_count"), F.asc("session_id"))
-    ranked = top_clicks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = top_clicks.selectExpr(
+        "*",
+        "CAST(row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id ASC) AS INT) AS rank",
+    ).where(f"rank <= {int(n)}")
     return ranked.select("category_id", "rank", "session_id", "click_count")
 
 

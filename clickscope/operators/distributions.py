@@ -10,73 +10,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope import schemas
-from clickscope.functions.rounding import half_up_2
+from clickscope.functions.rounding import half_up_2_sql
 
+_GROUPS = (
+    ("visit_length", schemas.VISIT_LENGTH_BUCKETS),
+    ("step_length", schemas.STEP_LENGTH_BUCKETS),
+)
 
-def _in_bucket(col: Column, low: int, high: int | None) -> Column:
-    return col >= low if high is None else col.between(low, high)
 
+def _in_bucket(col: str, low: int, high: int | None) -> str:
+    return f"{col} >= {low}" if high is None else f"{col} BETWEEN {low} AND {high}"
 
-def _bucket_counts(prefix: str, col: str, buckets) -> list[Column]:
-    return [
-        F.count_if(_in_bucket(F.col(col), lo, hi)).alias(f"{prefix}_{name}") for name, lo, hi in buckets
-    ]
+
+def _bucket_counts(prefix: str, buckets) -> list[str]:
+    return [f"count_if({_in_bucket(prefix, lo, hi)}) AS {prefix}_{name}" for name, lo, hi in buckets]
 
 
-def _histogram(cohort: DataFrame, prefix: str, col: str, buckets) -> DataFrame:
-    counts = cohort.agg(*_bucket_counts(prefix, col, buckets))
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("bucket"),
-                F.lit(i + 1).alias("bucket_order"),
-                F.col(f"{prefix}_{name}").alias("session_count"),
-            )
-            for i, (name, _, _) in enumerate(buckets)
-        ]
+def _histogram(cohort: DataFrame, prefix: str, buckets) -> DataFrame:
+    counts = cohort.agg(*[F.expr(e) for e in _bucket_counts(prefix, buckets)])
+    rows = ", ".join(
+        f"named_struct('bucket', '{name}', 'bucket_order', {i + 1}, 'session_count', {prefix}_{name})"
+        for i, (name, _, _) in enumerate(buckets)
     )
-    return counts.select(F.inline(rows))
+    return counts.selectExpr(f"inline(array({rows}))")
 
 
 def visit_length_histogram(cohort: DataFrame) -> DataFrame:
     """Cohort sessions in the nine duration buckets; a 0-second session is in
     none.  All buckets are present, zero when empty."""
-    return _histogram(cohort, "visit_length", "visit_length", schemas.VISIT_LENGTH_BUCKETS)
+    return _histogram(cohort, "visit_length", schemas.VISIT_LENGTH_BUCKETS)
 
 
 def step_length_histogram(cohort: DataFrame) -> DataFrame:
     """Cohort sessions in the six depth buckets; every session is in one."""
-    return _histogram(cohort, "step_length", "step_length", schemas.STEP_LENGTH_BUCKETS)
+    return _histogram(cohort, "step_length", schemas.STEP_LENGTH_BUCKETS)
 
 
 def session_aggr_stat(
-    cohort: DataFrame, keys: Sequence[str] = (), key_values: dict[str, Column] | None = None
+    cohort: DataFrame, keys: Sequence[str] = (), key_values: dict[str, str] | None = None
 ) -> DataFrame:
     """Cohort size and the share of sessions in each bucket, rounded half-up
     to two places on the exact double.  An empty cohort gives count 0 and
     NULL shares.
 
     With ``keys`` the report is computed per group (one pass for many tasks
-    or days); ``key_values`` prepends constant columns such as the task id.
+    or days); ``key_values`` prepends constant columns (name to SQL) such as
+    the task id.
     """
-    aggs = (
-        [F.count(F.lit(1)).alias("session_count")]
-        + _bucket_counts("visit_length", "visit_length", schemas.VISIT_LENGTH_BUCKETS)
-        + _bucket_counts("step_length", "step_length", schemas.STEP_LENGTH_BUCKETS)
-    )
-    counted = cohort.groupBy(*keys).agg(*aggs)
-    n = F.col("session_count")
-    ratios = []
-    for prefix, buckets in (
-        ("visit_length", schemas.VISIT_LENGTH_BUCKETS),
-        ("step_length", schemas.STEP_LENGTH_BUCKETS),
-    ):
-        for name, _, _ in buckets:
-            share = F.try_divide(F.col(f"{prefix}_{name}"), n).cast("double")
-            ratios.append(half_up_2(share).alias(f"{prefix}_{name}_ratio"))
-    lead = [v.alias(k) for k, v in (key_values or {}).items()]
-    return counted.select(*lead, *keys, n.cast("bigint").alias("session_count"), *ratios)
+    aggs = ["count(1) AS session_count"]
+    for prefix, buckets in _GROUPS:
+        aggs += _bucket_counts(prefix, buckets)
+    counted = cohort.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+    ratios = [
+        f"{half_up_2_sql(f'try_divide(CAST({prefix}_{name} AS DOUBLE), session_count)')} AS {prefix}_{name}_ratio"
+        for prefix, buckets in _GROUPS
+        for name, _, _ in buckets
+    ]
+    lead = [f"{v} AS {k}" for k, v in (key_values or {}).items()]
+    return counted.selectExpr(*lead, *keys, "CAST(session_count AS BIGINT) AS session_count", *ratios)

@@ -17,26 +17,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.functions.sqltext import quote
+
 DEFAULT_TOTAL = 100
 DEFAULT_SEED = 0
 DEFAULT_SALTS = 16
 
+_START = ("CAST(start_time AS DATE) AS start_date", "CAST(hour(start_time) AS INT) AS start_hour")
+
 
-def sample_order(session_id: Column, seed: int) -> Column:
-    """Uniform, repeatable sort key of a session for a seed."""
-    return F.md5(F.concat(F.lit(str(seed)), F.lit(":"), session_id))
+def sample_order_sql(seed: int) -> str:
+    """SQL of a uniform, repeatable sort key of a session for a seed."""
+    return f"md5(concat({quote(str(seed) + ':')}, session_id))"
 
 
 def hourly_session_counts(cohort: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Cohort sessions per date and hour of session start."""
-    return cohort.groupBy(
-        *keys,
-        F.to_date(F.col("start_time")).alias("start_date"),
-        F.hour(F.col("start_time")).cast("int").alias("start_hour"),
-    ).agg(F.count(F.lit(1)).alias("session_count"))
+    starts = cohort.selectExpr(*keys, *_START)
+    return starts.groupBy(*keys, "start_date", "start_hour").agg(F.expr("count(1) AS session_count"))
 
 
 def hourly_sample_quotas(hourly: DataFrame, total: int = DEFAULT_TOTAL, keys: Sequence[str] = ()) -> DataFrame:
@@ -45,14 +46,21 @@ def hourly_sample_quotas(hourly: DataFrame, total: int = DEFAULT_TOTAL, keys: Se
 
     The input has at most 24 rows per day, so both windows are small.
     """
-    by_day = Window.partitionBy(*keys, "start_date")
-    all_days = Window.partitionBy(*keys)
-    day_total = F.sum("session_count").over(by_day)
-    days = F.size(F.collect_set("start_date").over(all_days))
-    per_day = F.floor(F.lit(total) / days)
-    share = F.col("session_count").cast("double") / day_total.cast("double")
-    quota = F.least(F.floor(share * per_day.cast("double")), F.col("session_count"))
-    return hourly.select(*keys, "start_date", "start_hour", "session_count", quota.cast("bigint").alias("quota"))
+    by_day = f"(PARTITION BY {', '.join([*keys, 'start_date'])})"
+    all_days = f"(PARTITION BY {', '.join(keys)})" if keys else "()"
+    staged = hourly.selectExpr(
+        *keys,
+        "start_date",
+        "start_hour",
+        "session_count",
+        f"sum(session_count) OVER {by_day} AS _day_total",
+        f"size(collect_set(start_date) OVER {all_days}) AS _days",
+    )
+    quota = (
+        f"least(floor(CAST(session_count AS DOUBLE) / CAST(_day_total AS DOUBLE) "
+        f"* CAST({int(total)} div _days AS DOUBLE)), session_count)"
+    )
+    return staged.selectExpr(*keys, "start_date", "start_hour", "session_count", f"CAST({quota} AS BIGINT) AS quota")
 
 
 def stratified_session_sample(
@@ -64,29 +72,29 @@ def stratified_session_sample(
 ) -> DataFrame:
     """Exactly ``quota`` cohort sessions from each start hour.
 
-    ``quotas`` has one row per (keys, start_date, start_hour); it is at most
-    24 rows per day and task, so it is broadcast.
+    ``quotas`` has one row per (keys, start_date, start_hour): at most 24
+    rows per day and task, so it is broadcast.
     """
     hour_keys = [*keys, "start_date", "start_hour"]
-    sessions = cohort.select(
+    sessions = cohort.selectExpr(
         *keys,
         "session_id",
-        F.to_date(F.col("start_time")).alias("start_date"),
-        F.hour(F.col("start_time")).cast("int").alias("start_hour"),
+        *_START,
         "start_time",
         "search_keywords",
         "click_category_ids",
-        sample_order(F.col("session_id"), seed).alias("_order"),
+        f"{sample_order_sql(seed)} AS _order",
+        f"pmod(xxhash64(session_id), {int(salts)}) AS _salt",
     )
-    wanted = F.broadcast(quotas.where(F.col("quota") > 0).select(*hour_keys, "quota"))
+    wanted = F.broadcast(quotas.where("quota > 0").select(*hour_keys, "quota"))
     candidates = sessions.join(wanted, hour_keys, "inner")
-    salt = F.pmod(F.xxhash64(F.col("session_id")), F.lit(salts))
-    local = Window.partitionBy(*hour_keys, salt).orderBy("_order")
-    candidates = candidates.withColumn("_local", F.row_number().over(local)).where(
-        F.col("_local") <= F.col("quota")
+    part = ", ".join(hour_keys)
+    local = candidates.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {part}, _salt ORDER BY _order) AS _local"
+    ).where("_local <= quota")
+    chosen = local.selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY _order) AS _rank").where(
+        "_rank <= quota"
     )
-    per_hour = Window.partitionBy(*hour_keys).orderBy("_order")
-    chosen = candidates.withColumn("_rank", F.row_number().over(per_hour)).where(F.col("_rank") <= F.col("quota"))
     return chosen.select(
         *keys, "session_id", "start_date", "start_hour", "start_time", "search_keywords", "click_category_ids"
     )

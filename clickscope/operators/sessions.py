@@ -10,10 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope import schemas
+from clickscope.functions.sqltext import literal
+
+_ROLLUP_AGGS = (
+    "min(user_id) AS user_id",
+    "array_sort(collect_set(search_keyword)) AS search_keywords",
+    "array_sort(collect_set(click_category_id)) AS click_category_ids",
+    "min(action_time) AS start_time",
+    "max(action_time) AS _end_time",
+    "count(1) AS step_length",
+)
 
 
 def session_rollup(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -23,22 +33,15 @@ def session_rollup(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``keys`` are extra grouping columns placed before ``session_id`` (used
     when several date ranges are rolled up in one pass).
     """
-    grouped = actions.groupBy(*keys, "session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.array_sort(F.collect_set("search_keyword")).alias("search_keywords"),
-        F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
-        F.min("action_time").alias("start_time"),
-        F.max("action_time").alias("_end_time"),
-        F.count(F.lit(1)).alias("step_length"),
-    )
-    return grouped.select(
+    grouped = actions.groupBy(*keys, "session_id").agg(*[F.expr(a) for a in _ROLLUP_AGGS])
+    return grouped.selectExpr(
         *keys,
         "session_id",
         "user_id",
         "search_keywords",
         "click_category_ids",
         "start_time",
-        F.timestamp_diff("SECOND", F.col("start_time"), F.col("_end_time")).alias("visit_length"),
+        "timestampdiff(SECOND, start_time, _end_time) AS visit_length",
         "step_length",
     )
 
@@ -61,80 +64,76 @@ def session_profiles(sessions: DataFrame, users: DataFrame, keys: Sequence[str]
 
 # --- cohort filters ---------------------------------------------------------
 #
-# Each condition takes its parameters as columns: literals for a single task
-# (Catalyst folds an absent parameter to TRUE) or columns of a task table when
-# many tasks are evaluated in one pass.
+# Each condition is SQL over the profile columns whose parameters are SQL
+# too: typed literals for a single task (Catalyst folds an absent parameter
+# to TRUE) or columns of a task table when many tasks run in one pass.
 
 
-def range_condition(value: Column, low: Column, high: Column) -> Column:
+def range_condition(value: str, low: str, high: str) -> str:
     """TRUE if either bound is NULL, else ``low <= value <= high`` with a NULL
     value rejected."""
-    inside = value.isNotNull() & (value >= low) & (value <= high)
-    return low.isNull() | high.isNull() | F.coalesce(inside, F.lit(False))
+    return f"({low} IS NULL OR {high} IS NULL OR coalesce({value} IS NOT NULL AND {value} BETWEEN {low} AND {high}, FALSE))"
 
 
-def in_condition(value: Column, allowed: Column) -> Column:
+def in_condition(value: str, allowed: str) -> str:
     """TRUE if ``allowed`` is NULL or empty, else value is one of its items
     (exact, case-sensitive, untrimmed)."""
-    return allowed.isNull() | (F.size(allowed) == 0) | F.coalesce(F.array_contains(allowed, value), F.lit(False))
+    return f"({allowed} IS NULL OR size({allowed}) = 0 OR coalesce(array_contains({allowed}, {value}), FALSE))"
 
 
-def equal_condition(value: Column, wanted: Column) -> Column:
+def equal_condition(value: str, wanted: str) -> str:
     """TRUE if ``wanted`` is NULL or empty, else value equals it exactly."""
-    return wanted.isNull() | (wanted == "") | F.coalesce(value == wanted, F.lit(False))
+    return f"({wanted} IS NULL OR {wanted} = '' OR coalesce({value} = {wanted}, FALSE))"
 
 
-def overlap_condition(values: Column, wanted: Column) -> Column:
+def overlap_condition(values: str, wanted: str) -> str:
     """TRUE if ``wanted`` is NULL or empty, else the two arrays share an item."""
-    return wanted.isNull() | (F.size(wanted) == 0) | F.coalesce(F.arrays_overlap(values, wanted), F.lit(False))
-
-
-def cohort_condition(params: Mapping[str, Column]) -> Column:
-    """AND of the six optional session filters of a task."""
-    return (
-        range_condition(F.col("age"), params["start_age"], params["end_age"])
-        & in_condition(F.col("professional"), params["professionals"])
-        & in_condition(F.col("city"), params["cities"])
-        & equal_condition(F.col("sex"), params["sex"])
-        & overlap_condition(F.col("search_keywords"), params["keywords"])
-        & overlap_condition(F.col("click_category_ids"), params["category_ids"])
+    return f"({wanted} IS NULL OR size({wanted}) = 0 OR coalesce(arrays_overlap({values}, {wanted}), FALSE))"
+
+
+def cohort_condition(params: Mapping[str, str]) -> str:
+    """AND of the six optional session filters of a task; ``params`` maps
+    each parameter name to its SQL."""
+    return " AND ".join(
+        [
+            range_condition("age", params["start_age"], params["end_age"]),
+            in_condition("professional", params["professionals"]),
+            in_condition("city", params["cities"]),
+            equal_condition("sex", params["sex"]),
+            overlap_condition("search_keywords", params["keywords"]),
+            overlap_condition("click_category_ids", params["category_ids"]),
+        ]
     )
 
 
-def _lit(value, dtype: str) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    return F.lit(list(value) if isinstance(value, (list, tuple)) else value).cast(dtype)
-
-
 def filter_range(profiles: DataFrame, start_age: int | None, end_age: int | None) -> DataFrame:
     """Sessions whose user's age lies in [start_age, end_age]; no filter
     unless both bounds are given."""
-    return profiles.where(range_condition(F.col("age"), _lit(start_age, "int"), _lit(end_age, "int")))
+    return profiles.where(range_condition("age", literal(start_age, "INT"), literal(end_age, "INT")))
 
 
 def filter_in(profiles: DataFrame, field: str, values: Sequence[str] | None) -> DataFrame:
     """Sessions whose ``field`` (professional or city) is one of ``values``."""
     if field not in ("professional", "city"):
         raise ValueError(f"filter_in applies to professional or city, not {field}")
-    return profiles.where(in_condition(F.col(field), _lit(values, "array<string>")))
+    return profiles.where(in_condition(field, literal(values, "ARRAY<STRING>")))
 
 
 def filter_equal(profiles: DataFrame, value: str | None, field: str = "sex") -> DataFrame:
     """Sessions whose ``field`` equals ``value`` exactly."""
-    return profiles.where(equal_condition(F.col(field), _lit(value, "string")))
+    return profiles.where(equal_condition(field, literal(value, "STRING")))
 
 
 def filter_overlap(profiles: DataFrame, field: str, values: Sequence | None) -> DataFrame:
     """Sessions whose ``field`` (search_keywords or click_category_ids) shares
     an item with ``values``."""
-    dtype = {"search_keywords": "array<string>", "click_category_ids": "array<bigint>"}.get(field)
-    if dtype is None:
+    sql_type = {"search_keywords": "ARRAY<STRING>", "click_category_ids": "ARRAY<BIGINT>"}.get(field)
+    if sql_type is None:
         raise ValueError(f"filter_overlap applies to search_keywords or click_category_ids, not {field}")
-    return profiles.where(overlap_condition(F.col(field), _lit(values, dtype)))
+    return profiles.where(overlap_condition(field, literal(values, sql_type)))
 
 
-def filter_sessions(profiles: DataFrame, params: Mapping[str, Column]) -> DataFrame:
+def filter_sessions(profiles: DataFrame, params: Mapping[str, str]) -> DataFrame:
     """The cohort: profiled sessions passing all of a task's filters."""
     return profiles.where(cohort_condition(params))
 
@@ -155,5 +154,5 @@ def unmatched_session_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     known = users.select("user_id").distinct()
     lost = sessions.join(known, "user_id", "left_anti")
     return lost.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("session_count"), F.sum("step_length").cast("bigint").alias("action_count")
+        F.expr("count(1) AS session_count"), F.expr("CAST(sum(step_length) AS BIGINT) AS action_count")
     )

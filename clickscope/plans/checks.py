@@ -12,11 +12,9 @@ def latest_stored_rates(reports: DataFrame) -> DataFrame:
     """(task_id, hop, stored_rate) with a hop stored several times for a task
     taking its last rate: last in text order, and the last stored text when
     a task was stored more than once (file order of the report table)."""
-    tagged = reports.withColumn("_seq", F.monotonically_increasing_id())
+    tagged = reports.selectExpr("*", "monotonically_increasing_id() AS _seq")
     items = unpack_conversion_reports(tagged, keep=("_seq",))
-    return items.groupBy("task_id", "hop").agg(
-        F.max_by("rate", F.struct("_seq", "position")).alias("stored_rate")
-    )
+    return items.groupBy("task_id", "hop").agg(F.expr("max_by(rate, named_struct('q', _seq, 'p', position)) AS stored_rate"))
 
 
 def conversion_report_check(stored_reports: DataFrame, computed_rates: DataFrame) -> DataFrame:
@@ -26,20 +24,17 @@ def conversion_report_check(stored_reports: DataFrame, computed_rates: DataFrame
 
     Both sides are a few rows per task, so the full outer join is cheap.
     """
-    stored = latest_stored_rates(stored_reports).withColumn("_s", F.lit(True))
-    computed = computed_rates.groupBy("task_id", "hop").agg(
-        F.max_by("rate", "step").alias("computed_rate")
-    ).withColumn("_c", F.lit(True))
-    both = stored.join(computed, ["task_id", "hop"], "full_outer")
+    stored = latest_stored_rates(stored_reports).selectExpr("*", "TRUE AS _s")
+    computed = computed_rates.groupBy("task_id", "hop").agg(F.expr("max_by(rate, step) AS computed_rate"))
+    both = stored.join(computed.selectExpr("*", "TRUE AS _c"), ["task_id", "hop"], "full_outer")
     status = (
-        F.when(F.col("_c").isNull(), F.lit("only_stored"))
-        .when(F.col("_s").isNull(), F.lit("only_computed"))
-        .when(~F.col("stored_rate").eqNullSafe(F.col("computed_rate")), F.lit("differs"))
+        "CASE WHEN _c IS NULL THEN 'only_stored' WHEN _s IS NULL THEN 'only_computed' "
+        "WHEN NOT (stored_rate <=> computed_rate) THEN 'differs' END"
     )
-    return both.select(
-        F.col("task_id").cast("bigint"),
+    return both.selectExpr(
+        "CAST(task_id AS BIGINT) AS task_id",
         "hop",
-        F.col("stored_rate").cast("double"),
-        F.col("computed_rate").cast("double"),
-        status.alias("status"),
-    ).where(F.col("status").isNotNull())
+        "CAST(stored_rate AS DOUBLE) AS stored_rate",
+        "CAST(computed_rate AS DOUBLE) AS computed_rate",
+        f"{status} AS status",
+    ).where("status IS NOT NULL")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickscope.operators.sessions import (
     cohort_details,
@@ -43,8 +42,8 @@ class TaskInputs:
         return self.params.target_page_flow
 
     @property
-    def task_id_col(self):
-        return F.lit(self.task_id).cast("bigint")
+    def task_id_sql(self) -> str:
+        return f"CAST({int(self.task_id)} AS BIGINT)"
 
     @cached_property
     def typed_actions(self) -> DataFrame:
@@ -70,7 +69,7 @@ class TaskInputs:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return filter_sessions(self.profiles, self.params.columns())
+        return filter_sessions(self.profiles, self.params.sql_params())
 
     @cached_property
     def details(self) -> DataFrame:

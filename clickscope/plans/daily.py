@@ -7,7 +7,6 @@ rollup is keyed by (date, session).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickscope import schemas
 from clickscope.operators import categories as cat
@@ -26,10 +25,8 @@ def daily_session_distribution(tables: ShopTables) -> DataFrame:
     profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("date",))
     stats = dist.session_aggr_stat(profiles, keys=("date",))
     days = actions.select("date").distinct()
-    return days.join(stats, "date", "left").select(
-        "date",
-        F.coalesce(F.col("session_count"), F.lit(0)).cast("bigint").alias("session_count"),
-        *schemas.AGGR_STAT_RATIO_COLUMNS,
+    return days.join(stats, "date", "left").selectExpr(
+        "date", "CAST(coalesce(session_count, 0) AS BIGINT) AS session_count", *schemas.AGGR_STAT_RATIO_COLUMNS
     )
 
 

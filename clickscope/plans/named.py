@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickscope import schemas
 from clickscope.functions.timekeys import time_keys
@@ -157,8 +156,8 @@ def action_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid action with day, hour and minute keys and its offset from
     the standard instant."""
     actions = act.normalize_actions(_tables(spark, data_dir).raw_actions())
-    keys = time_keys(F.col("action_time"), TIME_KEY_INSTANT)
-    return actions.select(*schemas.ACTION_COLUMNS, *[c.alias(n) for n, c in keys.items()])
+    keys = time_keys("action_time", TIME_KEY_INSTANT)
+    return actions.selectExpr(*schemas.ACTION_COLUMNS, *[f"{sql} AS {name}" for name, sql in keys.items()])
 
 
 # --- sessions and cohort ----------------------------------------------------

@@ -37,8 +37,8 @@ class SessionReports:
         self.total, self.seed, self.k, self.n = total, seed, k, n
 
     @property
-    def task_id(self):
-        return self.inputs.task_id_col
+    def task_id(self) -> str:
+        return self.inputs.task_id_sql
 
     @cached_property
     def aggr_stat(self) -> DataFrame:
@@ -71,7 +71,7 @@ class SessionReports:
     @cached_property
     def top_categories(self) -> DataFrame:
         top = cat.top_categories(self.counts, self.k)
-        return top.select(self.task_id.alias("task_id"), *top.columns)
+        return top.selectExpr(f"{self.task_id} AS task_id", *top.columns)
 
     @cached_property
     def session_clicks(self) -> DataFrame:
@@ -84,7 +84,7 @@ class SessionReports:
     @cached_property
     def top_sessions(self) -> DataFrame:
         top = cat.top_sessions_per_category(self.top_clicks, self.n)
-        return top.select(self.task_id.alias("task_id"), *top.columns)
+        return top.selectExpr(f"{self.task_id} AS task_id", *top.columns)
 
     @cached_property
     def top_details(self) -> DataFrame:
@@ -138,9 +138,10 @@ def run_session_analysis_job(
 # --- every task in one pass -------------------------------------------------
 
 
-def range_key(start: F.Column, end: F.Column) -> F.Column:
-    """Exact text key of an inclusive date range (open end as empty)."""
-    return F.concat_ws("/", start.cast("string"), F.coalesce(end.cast("string"), F.lit("")))
+def range_key(start: str = "start_date", end: str = "end_date") -> str:
+    """SQL of an exact text key of an inclusive date range (open end as
+    empty)."""
+    return f"concat_ws('/', CAST({start} AS STRING), coalesce(CAST({end} AS STRING), ''))"
 
 
 def actions_per_range(actions: DataFrame, params: DataFrame) -> DataFrame:
@@ -151,12 +152,8 @@ def actions_per_range(actions: DataFrame, params: DataFrame) -> DataFrame:
     broadcast side; the range condition is evaluated map-side, with no
     shuffle of the log.
     """
-    ranges = params.select(
-        range_key(F.col("start_date"), F.col("end_date")).alias("range_id"),
-        F.col("start_date").alias("_lo"),
-        F.col("end_date").alias("_hi"),
-    ).distinct()
-    cond = (F.col("date") >= F.col("_lo")) & (F.col("_hi").isNull() | (F.col("date") <= F.col("_hi")))
+    ranges = params.selectExpr(f"{range_key()} AS range_id", "start_date AS _lo", "end_date AS _hi").distinct()
+    cond = F.expr("date >= _lo AND (_hi IS NULL OR date <= _hi)")
     return actions.join(F.broadcast(ranges), cond, "inner").drop("_lo", "_hi")
 
 
@@ -171,13 +168,10 @@ def task_cohorts(tables: ShopTables, params: DataFrame) -> DataFrame:
     actions = actions_per_range(normalize_actions(tables.raw_actions()), params)
     sessions = session_rollup(actions, keys=("range_id",))
     profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("range_id",))
-    tasks = params.select(
-        range_key(F.col("start_date"), F.col("end_date")).alias("range_id"),
-        *[F.col(c).alias(f"p_{c}") for c in schemas.TASK_PARAM_COLUMNS],
-    )
+    tasks = params.selectExpr(f"{range_key()} AS range_id", *[f"{c} AS p_{c}" for c in schemas.TASK_PARAM_COLUMNS])
     joined = profiles.join(F.broadcast(tasks), "range_id", "inner")
-    cond = cohort_condition({c: F.col(f"p_{c}") for c in schemas.TASK_PARAM_COLUMNS})
-    return joined.where(cond).select(F.col("p_task_id").alias("task_id"), *schemas.PROFILE_COLUMNS)
+    cond = cohort_condition({c: f"p_{c}" for c in schemas.TASK_PARAM_COLUMNS})
+    return joined.where(cond).selectExpr("p_task_id AS task_id", *schemas.PROFILE_COLUMNS)
 
 
 def session_task_params(tables: ShopTables) -> DataFrame:
@@ -190,7 +184,7 @@ def session_task_params(tables: ShopTables) -> DataFrame:
     a parameter.
     """
     decoded = decode_task_params(tables.tasks()).persist(StorageLevel.MEMORY_AND_DISK)
-    return decoded.where(F.col("valid") & F.col("start_date").isNotNull()).drop("valid")
+    return decoded.where("valid AND start_date IS NOT NULL").drop("valid")
 
 
 def session_aggr_stat_all_tasks(tables: ShopTables) -> DataFrame:
@@ -198,10 +192,8 @@ def session_aggr_stat_all_tasks(tables: ShopTables) -> DataFrame:
     date, in one pass (tasks with no cohort get count 0 and NULL shares)."""
     params = session_task_params(tables)
     stats = dist.session_aggr_stat(task_cohorts(tables, params), keys=("task_id",))
-    return params.select("task_id").join(stats, "task_id", "left").select(
-        "task_id",
-        F.coalesce(F.col("session_count"), F.lit(0)).cast("bigint").alias("session_count"),
-        *schemas.AGGR_STAT_RATIO_COLUMNS,
+    return params.select("task_id").join(stats, "task_id", "left").selectExpr(
+        "task_id", "CAST(coalesce(session_count, 0) AS BIGINT) AS session_count", *schemas.AGGR_STAT_RATIO_COLUMNS
     )
 
 

@@ -7,8 +7,7 @@ empty list stored as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Report tables and their columns, in stored order.
 REPORT_TABLES = {
@@ -36,33 +35,35 @@ REPORT_TABLES = {
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def joined_list(values: Column) -> Column:
-    """Comma-joined list, NULL when the list is NULL or empty."""
-    return F.nullif(F.array_join(values.cast("array<string>"), ","), F.lit(""))
+def joined_list_sql(values: str) -> str:
+    """SQL of a comma-joined list, NULL when the list is NULL or empty."""
+    return f"nullif(array_join(CAST({values} AS ARRAY<STRING>), ','), '')"
 
 
-def session_random_extract_rows(sample: DataFrame, task_id: Column) -> DataFrame:
-    return sample.select(
-        task_id.alias("task_id"),
+def session_random_extract_rows(sample: DataFrame, task_id: str) -> DataFrame:
+    """Sample rows as stored text; ``task_id`` is SQL of the task id."""
+    return sample.selectExpr(
+        f"{task_id} AS task_id",
         "session_id",
-        F.date_format("start_time", TIME_FORMAT).alias("start_time"),
-        joined_list(F.col("search_keywords")).alias("search_keywords"),
-        joined_list(F.col("click_category_ids")).alias("click_category_ids"),
+        f"date_format(start_time, '{TIME_FORMAT}') AS start_time",
+        f"{joined_list_sql('search_keywords')} AS search_keywords",
+        f"{joined_list_sql('click_category_ids')} AS click_category_ids",
     )
 
 
-def session_detail_rows(details: DataFrame, task_id: Column) -> DataFrame:
-    return details.select(
-        task_id.alias("task_id"),
+def session_detail_rows(details: DataFrame, task_id: str) -> DataFrame:
+    """Action rows as stored text; ``task_id`` is SQL of the task id."""
+    return details.selectExpr(
+        f"{task_id} AS task_id",
         "user_id",
         "session_id",
         "page_id",
-        F.date_format("action_time", TIME_FORMAT).alias("action_time"),
+        f"date_format(action_time, '{TIME_FORMAT}') AS action_time",
         "search_keyword",
         "click_category_id",
         "click_product_id",
         *[
-            joined_list(F.col(c)).alias(c)
+            f"{joined_list_sql(c)} AS {c}"
             for c in ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
         ],
     )

@@ -15,30 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope import schemas
-from clickscope.functions.parsing import id_list, parse_action_time, parse_day
+from clickscope.functions.parsing import action_time_sql, day_sql, id_list_sql
+from clickscope.functions.sqltext import literal
 
+_HAS_SESSION = "session_id IS NOT NULL AND session_id <> ''"
+_TS = action_time_sql("action_time")
 
-def _has_session(raw: DataFrame) -> Column:
-    return raw.session_id.isNotNull() & (raw.session_id != "")
-
-
-def _typed_columns(raw: DataFrame, ts: Column) -> list[Column]:
-    return [
-        F.coalesce(parse_day(raw.date), F.to_date(ts)).alias("date"),
-        raw.user_id,
-        raw.session_id,
-        raw.page_id,
-        ts.alias("action_time"),
-        F.nullif(raw.search_keyword, F.lit("")).alias("search_keyword"),
-        raw.click_category_id,
-        raw.click_product_id,
-    ] + [id_list(raw[c]).alias(c) for c in schemas.LIST_COLUMNS]
+# Projection from raw to typed columns, in log order.
+_TYPED = [
+    f"coalesce({day_sql('date')}, to_date({_TS})) AS date",
+    "user_id",
+    "session_id",
+    "page_id",
+    f"{_TS} AS action_time",
+    "nullif(search_keyword, '') AS search_keyword",
+    "click_category_id",
+    "click_product_id",
+] + [f"{id_list_sql(c)} AS {c}" for c in schemas.LIST_COLUMNS]
 
 
 def normalize_actions(raw: DataFrame) -> DataFrame:
     """Valid raw rows as the typed action log (exact repeats kept)."""
-    ts = parse_action_time(raw.action_time)
-    return raw.where(_has_session(raw) & ts.isNotNull()).select(*_typed_columns(raw, ts))
+    return raw.where(f"{_HAS_SESSION} AND ({_TS}) IS NOT NULL").selectExpr(*_TYPED)
 
 
 def action_log_quarantine(raw: DataFrame) -> DataFrame:
@@ -47,13 +45,9 @@ def action_log_quarantine(raw: DataFrame) -> DataFrame:
     ``no_session`` when the session id is NULL or empty, else ``bad_time``.
     Together with the typed log this accounts for every raw row once.
     """
-    ts = parse_action_time(raw.action_time)
-    reason = F.when(~_has_session(raw), F.lit("no_session")).when(
-        ts.isNull(), F.lit("bad_time")
-    )
-    return raw.select(*[raw[f.name] for f in schemas.RAW_ACTIONS.fields], reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    reason = f"CASE WHEN NOT coalesce({_HAS_SESSION}, FALSE) THEN 'no_session' WHEN ({_TS}) IS NULL THEN 'bad_time' END"
+    names = [f.name for f in schemas.RAW_ACTIONS.fields]
+    return raw.selectExpr(*names, f"{reason} AS reason").where("reason IS NOT NULL")
 
 
 def scan_actions_by_date(
@@ -66,13 +60,12 @@ def scan_actions_by_date(
     """
     if start is None:
         raise ValueError("a start date is required")
-    cond = F.col("date") >= _as_date(start)
+    if isinstance(start, Column) or isinstance(end, Column):
+        cond = F.col("date") >= start
+        if end is not None:
+            cond = cond & (F.col("date") <= end)
+        return actions.where(cond)
+    cond = f"date >= {literal(start, 'DATE')}"
     if end is not None:
-        cond = cond & (F.col("date") <= _as_date(end))
+        cond += f" AND date <= {literal(end, 'DATE')}"
     return actions.where(cond)
-
-
-def _as_date(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    return F.lit(value).cast("date")

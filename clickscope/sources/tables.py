@@ -47,3 +47,4 @@ class ShopTables:
 
     def split_rate_reports(self) -> DataFrame:
         return self.table("split_rate_reports")
+

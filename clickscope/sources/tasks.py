@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope import schemas
-from clickscope.functions.parsing import parse_day
+from clickscope.functions.parsing import day_sql
+from clickscope.functions.sqltext import ident, literal, quote
 
 # Parameter keys of a task, as stored in its JSON text.
 PARAM_KEYS = (
@@ -61,30 +62,22 @@ class TaskParams:
             kw[name] = tuple(v) if isinstance(v, list) else v
         return cls(**kw)
 
-    def columns(self) -> dict[str, Column]:
-        """The parameters as typed literal columns, for cohort expressions."""
+    def sql_params(self) -> dict[str, str]:
+        """The parameters as typed SQL literals, for cohort expressions."""
         out = {}
         for field in schemas.TASK_PARAMS.fields:
             v = getattr(self, field.name)
-            if isinstance(v, tuple):
-                v = list(v)
-            out[field.name] = F.lit(v).cast(field.dataType) if v is not None else F.lit(None).cast(field.dataType)
+            out[field.name] = literal(list(v) if isinstance(v, tuple) else v, field.dataType.simpleString())
         return out
 
 
-def _raw_values(task_param: Column) -> Column:
-    # Values are kept as their JSON text so that their shape can be checked.
-    return F.from_json(task_param, "map<string,string>", {"allowSingleQuotes": "true"})
+def _text_list(elem: str) -> str:
+    return f"filter(split({elem}, ','), x -> x <> '')"
 
 
-def _text_list(elem: Column) -> Column:
-    return F.filter(F.split(elem, ","), lambda x: x != "")
-
-
-def _int_list(elem: Column) -> tuple[Column, Column]:
-    items = F.filter(F.split(elem, ","), lambda x: F.trim(x) != "")
-    ints = F.transform(items, lambda x: x.try_cast("bigint"))
-    ok = elem.isNull() | F.forall(ints, lambda x: x.isNotNull())
+def _int_list(elem: str) -> tuple[str, str]:
+    ints = f"transform(filter(split({elem}, ','), x -> trim(x) <> ''), x -> try_cast(x AS BIGINT))"
+    ok = f"({elem} IS NULL OR forall({ints}, x -> x IS NOT NULL))"
     return ints, ok
 
 
@@ -93,52 +86,45 @@ def _decode(tasks: DataFrame) -> DataFrame:
 
     Decoding is staged in successive projections (raw map, first elements,
     typed values, validity) so that each parsed value is computed once.
+    Values are first kept as JSON text so that their shape can be checked:
+    each must be an array of strings.
     """
-    staged = tasks.withColumn("_values", _raw_values(F.col("task_param")))
-    # Element 0 of each array (empty text as NULL), and whether the value has
-    # the shape of an array of strings (an absent key is well-formed).
+    staged = tasks.selectExpr(
+        "*", "from_json(task_param, 'map<string,string>', map('allowSingleQuotes', 'true')) AS _values"
+    )
     firsts = []
     for k in PARAM_KEYS:
-        raw = F.col("_values").getItem(k)
-        firsts.append(F.nullif(F.get(F.from_json(raw, "array<string>"), 0), F.lit("")).alias(f"_e_{k}"))
-        firsts.append((raw.isNull() | raw.rlike(_STRING_ARRAY)).alias(f"_s_{k}"))
-    staged = staged.select("*", *firsts)
-
-    def e(k: str) -> Column:
-        return F.col(f"_e_{k}")
-
-    category_ids, cats_ok = _int_list(e("categoryIds"))
-    flow, flow_ok = _int_list(e("targetPageFlow"))
+        raw = f"_values[{quote(k)}]"
+        firsts.append(f"nullif(get(from_json({raw}, 'array<string>'), 0), '') AS _e_{k}")
+        firsts.append(f"({raw} IS NULL OR {raw} RLIKE {quote(_STRING_ARRAY)}) AS _s_{k}")
+    staged = staged.selectExpr("*", *firsts)
+    category_ids, cats_ok = _int_list("_e_categoryIds")
+    flow, flow_ok = _int_list("_e_targetPageFlow")
     typed = {
-        "start_date": parse_day(e("startDate")),
-        "end_date": parse_day(e("endDate")),
-        "start_age": e("startAge").try_cast("int"),
-        "end_age": e("endAge").try_cast("int"),
-        "professionals": _text_list(e("professionals")),
-        "cities": _text_list(e("cities")),
-        "sex": e("sex"),
-        "keywords": _text_list(e("keywords")),
+        "start_date": day_sql("_e_startDate"),
+        "end_date": day_sql("_e_endDate"),
+        "start_age": "try_cast(_e_startAge AS INT)",
+        "end_age": "try_cast(_e_endAge AS INT)",
+        "professionals": _text_list("_e_professionals"),
+        "cities": _text_list("_e_cities"),
+        "sex": "_e_sex",
+        "keywords": _text_list("_e_keywords"),
         "category_ids": category_ids,
         "target_page_flow": flow,
     }
-    staged = staged.select(
-        "*",
-        *[v.alias(f"_t_{k}") for k, v in typed.items()],
-        cats_ok.alias("_ok_category_ids"),
-        flow_ok.alias("_ok_target_page_flow"),
+    staged = staged.selectExpr(
+        "*", *[f"{v} AS _t_{k}" for k, v in typed.items()], f"{cats_ok} AS _ok_c", f"{flow_ok} AS _ok_f"
     )
-    valid = F.col("_values").isNotNull()
-    for k in PARAM_KEYS:
-        valid = valid & F.col(f"_s_{k}")
+    checks = ["_values IS NOT NULL", "_ok_c", "_ok_f"] + [f"_s_{k}" for k in PARAM_KEYS]
     for name, key in (("start_date", "startDate"), ("end_date", "endDate"), ("start_age", "startAge"), ("end_age", "endAge")):
-        valid = valid & (e(key).isNull() | F.col(f"_t_{name}").isNotNull())
-    valid = valid & F.col("_ok_category_ids") & F.col("_ok_target_page_flow")
-    staged = staged.withColumn("valid", F.coalesce(valid, F.lit(False)))
-    out = []
-    for field in schemas.TASK_PARAMS.fields[1:]:
-        out.append(F.when(F.col("valid"), F.col(f"_t_{field.name}")).cast(field.dataType).alias(field.name))
-    helpers = [c for c in staged.columns if c.startswith(("_e_", "_s_", "_t_", "_ok_"))]
-    return staged.select("*", *out).drop(*helpers)
+        checks.append(f"(_e_{key} IS NULL OR _t_{name} IS NOT NULL)")
+    staged = staged.selectExpr("*", f"coalesce({' AND '.join(checks)}, FALSE) AS valid")
+    out = [
+        f"CAST(CASE WHEN valid THEN _t_{f.name} END AS {f.dataType.simpleString()}) AS {f.name}"
+        for f in schemas.TASK_PARAMS.fields[1:]
+    ]
+    keep = [c for c in staged.columns if not c.startswith(("_e_", "_s_", "_t_", "_ok_"))]
+    return staged.selectExpr(*[ident(c) for c in keep], *out)
 
 
 def decode_task_params(tasks: DataFrame) -> DataFrame:
@@ -158,7 +144,7 @@ def task_lookup(tasks: DataFrame, task_id: int) -> DataFrame:
     returning an empty or default task.  The id filter is pushed to the
     source (Parquet row groups or a JDBC ``WHERE``), so only that row is read.
     """
-    rows = tasks.where(F.col("task_id") == F.lit(task_id)).limit(2).collect()
+    rows = tasks.where(f"task_id = {int(task_id)}").limit(2).collect()
     if not rows:
         raise LookupError(f"unknown task id {task_id}")
     spark = SparkSession.getActiveSession() or tasks.sparkSession
@@ -180,7 +166,7 @@ def resolve_task(tasks: DataFrame, task_id: int) -> tuple[TaskParams, DataFrame]
     An unknown id or unusable parameters raise an error: a job must never
     silently run with a default or empty task.
     """
-    decoded = decode_task_params(tasks.where(F.col("task_id") == F.lit(task_id)))
+    decoded = decode_task_params(tasks.where(f"task_id = {int(task_id)}"))
     rows = decoded.limit(2).collect()
     if not rows:
         raise LookupError(f"unknown task id {task_id}")
@@ -209,25 +195,16 @@ def task_param_validation(tasks: DataFrame) -> DataFrame:
     """One row per (task_id, problem) for tasks whose parameters would make a
     job fail or silently ignore a filter.  Keys match case-sensitively, so a
     misspelt key is absent.  An unparsable task gets only that problem."""
-    d = _decode(tasks)
-    valid = F.col("valid")
-    extra = F.exists(
-        F.map_values(F.col("_values")),
-        lambda v: F.coalesce(F.size(F.from_json(v, "array<string>")) > 1, F.lit(False)),
-    )
+    extra = "exists(map_values(_values), v -> coalesce(size(from_json(v, 'array<string>')) > 1, FALSE))"
     checks = {
-        "unparsable": ~valid,
-        "no_start_date": F.col("start_date").isNull(),
-        "one_age_bound": F.col("start_age").isNull() != F.col("end_age").isNull(),
-        "ages_reversed": F.coalesce(F.col("start_age") > F.col("end_age"), F.lit(False)),
-        "dates_reversed": F.coalesce(F.col("start_date") > F.col("end_date"), F.lit(False)),
-        "extra_elements": F.coalesce(extra, F.lit(False)),
-        "no_flow": F.coalesce(F.col("task_type") == "page", F.lit(False)) & F.col("target_page_flow").isNull(),
+        "no_start_date": "start_date IS NULL",
+        "one_age_bound": "(start_age IS NULL) <> (end_age IS NULL)",
+        "ages_reversed": "coalesce(start_age > end_age, FALSE)",
+        "dates_reversed": "coalesce(start_date > end_date, FALSE)",
+        "extra_elements": f"coalesce({extra}, FALSE)",
+        "no_flow": "coalesce(task_type = 'page', FALSE) AND target_page_flow IS NULL",
     }
-    flagged = F.array(
-        *[
-            F.when(cond if name == "unparsable" else (valid & cond), F.lit(name))
-            for name, cond in checks.items()
-        ]
-    )
-    return d.select("task_id", F.explode(F.array_compact(flagged)).alias("problem"))
+    flagged = ["CASE WHEN NOT valid THEN 'unparsable' END"] + [
+        f"CASE WHEN valid AND {cond} THEN '{name}' END" for name, cond in checks.items()
+    ]
+    return _decode(tasks).selectExpr("task_id", f"explode(array_compact(array({', '.join(flagged)}))) AS problem")
