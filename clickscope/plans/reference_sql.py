@@ -162,6 +162,7 @@ def _histogram(prefix: str, col: str, buckets) -> str:
 
 
 SESSION_ROLLUP = _WHOLE + "SELECT * FROM sessions"
+WHOLE_LOG_SESSION_ROLLUP = f"WITH {_ACTIONS}, sessions AS ({_rollup('actions')}) SELECT * FROM sessions"
 SESSION_PROFILES = _WHOLE + "SELECT * FROM profiles"
 FILTER_RANGE = _WHOLE + (
     f"SELECT * FROM profiles WHERE age IS NOT NULL AND age BETWEEN {named.FILTER_AGES[0]} AND {named.FILTER_AGES[1]}"
