@@ -46,6 +46,49 @@ def session_rollup(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+_PARTIAL_AGGS = (
+    "min(user_id) AS user_id",
+    "collect_set(search_keyword) AS _keywords",
+    "collect_set(click_category_id) AS _categories",
+    "min(action_time) AS _start",
+    "max(action_time) AS _end",
+    "count(1) AS _rows",
+)
+
+_MERGE_AGGS = (
+    "min(user_id) AS user_id",
+    "array_sort(array_distinct(flatten(collect_list(_keywords)))) AS search_keywords",
+    "array_sort(array_distinct(flatten(collect_list(_categories)))) AS click_category_ids",
+    "min(_start) AS start_time",
+    "max(_end) AS _end_time",
+    "sum(_rows) AS step_length",
+)
+
+
+def session_day_partials(actions: DataFrame) -> DataFrame:
+    """Per (session, date): the pieces of a session summary that merge
+    across days (smallest user, keyword and category sets, first and last
+    time, row count).  A summary over any set of days is a merge of its days'
+    pieces, so many date ranges can share one pass over the log."""
+    return actions.groupBy("session_id", "date").agg(*[F.expr(a) for a in _PARTIAL_AGGS])
+
+
+def merge_session_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`session_rollup` from :func:`session_day_partials` rows, per
+    ``keys`` and session."""
+    grouped = partials.groupBy(*keys, "session_id").agg(*[F.expr(a) for a in _MERGE_AGGS])
+    return grouped.selectExpr(
+        *keys,
+        "session_id",
+        "user_id",
+        "search_keywords",
+        "click_category_ids",
+        "start_time",
+        "timestampdiff(SECOND, start_time, _end_time) AS visit_length",
+        "CAST(step_length AS BIGINT) AS step_length",
+    )
+
+
 def _demographics(users: DataFrame) -> DataFrame:
     return users.select("user_id", "age", "professional", "city", "sex")
 

@@ -13,7 +13,12 @@ from clickscope import schemas
 from clickscope.operators import categories as cat
 from clickscope.operators import distributions as dist
 from clickscope.operators import sampling as smp
-from clickscope.operators.sessions import cohort_condition, session_profiles, session_rollup
+from clickscope.operators.sessions import (
+    cohort_condition,
+    merge_session_partials,
+    session_day_partials,
+    session_profiles,
+)
 from clickscope.plans.context import TaskInputs
 from clickscope.sinks import reports, writers
 from clickscope.sources.actions import normalize_actions
@@ -145,8 +150,8 @@ def range_key(start: str = "start_date", end: str = "end_date") -> str:
 
 
 def actions_per_range(actions: DataFrame, params: DataFrame) -> DataFrame:
-    """Each action once per distinct task date range that holds its date,
-    tagged with ``range_id``.
+    """Each row (action or per-day partial) once per distinct task date range
+    that holds its ``date``, tagged with ``range_id``.
 
     The distinct ranges are a few rows (one per distinct task range), a
     broadcast side; the range condition is evaluated map-side, with no
@@ -161,12 +166,14 @@ def task_cohorts(tables: ShopTables, params: DataFrame) -> DataFrame:
     """The cohort of every task in ``params`` (decoded, valid, with a start
     date), keyed by ``task_id``, computed with one scan of the log.
 
-    Sessions are rolled up once per distinct date range, profiled once, and
-    then matched to the tasks of their range, whose filters are evaluated as
-    expressions over the task's parameter columns.
+    The log is first reduced to one partial summary per (session, date);
+    only those few rows are copied to each distinct task date range that
+    holds their date and merged into per-range session summaries.  These are
+    profiled once and matched to the tasks of their range, whose filters are
+    evaluated as expressions over the task's parameter columns.
     """
-    actions = actions_per_range(normalize_actions(tables.raw_actions()), params)
-    sessions = session_rollup(actions, keys=("range_id",))
+    partials = session_day_partials(normalize_actions(tables.raw_actions()))
+    sessions = merge_session_partials(actions_per_range(partials, params), keys=("range_id",))
     profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("range_id",))
     tasks = params.selectExpr(f"{range_key()} AS range_id", *[f"{c} AS p_{c}" for c in schemas.TASK_PARAM_COLUMNS])
     joined = profiles.join(F.broadcast(tasks), "range_id", "inner")
