@@ -57,3 +57,21 @@ def test_all_task_jobs_match_single_task_jobs(spark, shop, scratch):
         assert stats[tid] == single
     packed = {r.task_id: r.convert_rate for r in run_page_conversion_all_tasks(shop, out).collect()}
     assert packed == {1: "1_2=0.5|2_3=1.5", 11: "1_3=0.0|3_1="}
+
+
+def test_all_task_page_report_with_backward_dates(spark, scratch):
+    # s9's second row is dated a day earlier than its first, so its rows in
+    # a one-day range are not adjacent in the whole session.
+    from tests.fixtures import ACTIONS, _action
+
+    extra = [
+        _action("2019-07-09", 1, "s9", 1, "12:00:00"),
+        _action("2019-07-08", 1, "s9", 5, "12:00:01"),
+        _action("2019-07-09", 1, "s9", 2, "12:00:02"),
+    ]
+    extra[1] = extra[1][:4] + ("2019-07-09 12:00:01",) + extra[1][5:]
+    shop = write_shop(spark, os.path.join(scratch, "backward_shop"), actions=list(ACTIONS) + extra)
+    out = os.path.join(scratch, "backward_reports")
+    packed = {r.task_id: r.convert_rate for r in run_page_conversion_all_tasks(shop, out).collect()}
+    single = run_page_conversion_job(shop, 1, os.path.join(scratch, "backward_single")).collect()[0]
+    assert packed[1] == single.convert_rate == "1_2=0.6|2_3=1.0"  # s9 adds a 1 -> 2 hop once its 07-08 row is cut
