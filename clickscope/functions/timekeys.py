@@ -22,3 +22,30 @@ def time_keys(ts: str, instant: dt.datetime) -> dict[str, str]:
         "minute_key": f"date_format({ts}, 'yyyyMMddHHmm')",
         "offset_seconds": f"timestampdiff(SECOND, {origin}, {ts})",
     }
+
+
+def parse_date_key(text: str) -> str:
+    """SQL of the date of a ``yyyyMMdd`` key, NULL if it is not a real day."""
+    return f"CASE WHEN {text} RLIKE '^[0-9]{{8}}$' THEN try_to_date({text}, 'yyyyMMdd') END"
+
+
+def is_before(a: str, b: str) -> str:
+    """SQL: timestamp ``a`` strictly before ``b``; FALSE if either is NULL."""
+    return f"coalesce({a} < {b}, FALSE)"
+
+
+def is_after(a: str, b: str) -> str:
+    """SQL: timestamp ``a`` strictly after ``b``; FALSE if either is NULL."""
+    return f"coalesce({a} > {b}, FALSE)"
+
+
+def seconds_between(a: str, b: str) -> str:
+    """SQL: ``a`` minus ``b`` in whole seconds; 0 if either is NULL."""
+    return f"coalesce(timestampdiff(SECOND, {b}, {a}), 0)"
+
+
+def day_of(as_of: dt.datetime | None = None, days_back: int = 0) -> str:
+    """SQL of the calendar day of ``as_of`` (default: the query's current
+    time) minus ``days_back`` days."""
+    base = "current_date()" if as_of is None else f"to_date({literal(as_of, 'TIMESTAMP_NTZ')})"
+    return f"date_sub({base}, {int(days_back)})" if days_back else base

@@ -226,6 +226,11 @@ def step_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.step_length_histogram(_session(spark, data_dir).inputs.cohort)
 
 
+def session_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution row of the standard session task, computed only."""
+    return _session(spark, data_dir).aggr_stat
+
+
 def session_aggr_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution row of the standard session task, also stored."""
     job = _session(spark, data_dir)

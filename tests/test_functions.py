@@ -79,3 +79,28 @@ def test_id_lists_and_keywords(spark):
     assert rows[1].order_category_ids == []
     assert rows[1].pay_category_ids == [7, 7]
     assert rows[1].pay_product_ids == []
+
+
+def test_time_helpers(spark):
+    from clickscope.functions import timekeys as tk
+
+    instant = dt.datetime(2026, 3, 15, 12, 0, 0)
+    df = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 1, 1, 5, 7), "20260301"), (dt.datetime(2026, 3, 15, 12, 0, 30), "20260230"), (None, None)],
+        "ts timestamp_ntz, k string",
+    )
+    keys = tk.time_keys("ts", instant)
+    rows = df.selectExpr(
+        *[f"{v} AS {n}" for n, v in keys.items()],
+        f"{tk.parse_date_key('k')} AS d",
+        f"{tk.is_before('ts', tk.literal(instant, 'TIMESTAMP_NTZ'))} AS before",
+        f"{tk.seconds_between('ts', tk.literal(instant, 'TIMESTAMP_NTZ'))} AS secs",
+        f"{tk.day_of(instant, 1)} AS yesterday",
+    ).collect()
+    assert (rows[0].date_key, rows[0].date_hour, rows[0].minute_key) == ("20260301", "2026-03-01_01", "202603010105")
+    assert rows[0].offset_seconds == -(14 * 86400 + 10 * 3600 + 54 * 60 + 53)
+    assert rows[1].offset_seconds == 30
+    assert (rows[0].d, rows[1].d) == (dt.date(2026, 3, 1), None)
+    assert (rows[0].before, rows[1].before, rows[2].before) == (True, False, False)
+    assert (rows[1].secs, rows[2].secs) == (30, 0)
+    assert rows[0].yesterday == dt.date(2026, 3, 14)

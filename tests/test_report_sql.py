@@ -7,7 +7,7 @@ import os
 import pytest
 
 from clickscope.plans import named
-from clickscope.plans import reference_sql as sql
+from clickscope.plans import report_sql as sql
 from tests.comparison import diff, duck_rows, spark_rows
 
 CASES = {
@@ -65,7 +65,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_report_sql(spark, data_root, name):
     data_dir = os.path.join(data_root, "sf0.01")
     report, query = CASES[name]
     problem = diff(spark_rows(report(spark, data_dir)), duck_rows(data_dir, query))
