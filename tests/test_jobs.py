@@ -75,3 +75,16 @@ def test_all_task_page_report_with_backward_dates(spark, scratch):
     packed = {r.task_id: r.convert_rate for r in run_page_conversion_all_tasks(shop, out).collect()}
     single = run_page_conversion_job(shop, 1, os.path.join(scratch, "backward_single")).collect()[0]
     assert packed[1] == single.convert_rate == "1_2=0.6|2_3=1.0"  # s9 adds a 1 -> 2 hop once its 07-08 row is cut
+
+
+def test_all_task_page_report_equals_each_task_on_sample_tables(spark, data_root):
+    # The sample log has late rows whose dates step backwards, repeated hops
+    # and flows of every length; every task's text must equal its own run.
+    from clickscope.plans.page_job import page_reports_all_tasks, page_reports_for_task
+    from clickscope.sources.tables import ShopTables
+
+    tables = ShopTables(spark, os.path.join(data_root, "sf0.01"))
+    packed = {r.task_id: r.convert_rate for r in page_reports_all_tasks(tables).packed.collect()}
+    assert packed
+    for task_id, text in packed.items():
+        assert page_reports_for_task(tables, task_id).packed.collect()[0].convert_rate == text, task_id
