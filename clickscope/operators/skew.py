@@ -18,30 +18,20 @@ from clickscope.operators.sessions import _demographics
 DEFAULT_SALTS = 10
 
 
-def profiles_broadcast_join(
-    sessions: DataFrame, users: DataFrame, max_bytes: int = 256 * 1024 * 1024
-) -> DataFrame:
+def profiles_broadcast_join(sessions: DataFrame, users: DataFrame, max_users: int = 2_000_000) -> DataFrame:
     """:func:`session_profiles` with the user table shipped to every task.
 
-    The user table grows with the shop, so the broadcast is used only when
-    Spark's size estimate of the projected user columns is under
-    ``max_bytes``; beyond it the plain shuffle join runs instead.  Unknown
-    and NULL users drop out, as in the inner join.
+    The user table grows with the shop, so it is counted first (a scan of
+    Parquet footers and one column) and broadcast only when it holds at most
+    ``max_users`` rows: five short demographic columns, some 100 MB at the
+    default.  Beyond it the plain shuffle join runs instead.  Unknown and
+    NULL users drop out, as in the inner join.
     """
     dims = _demographics(users)
-    size = _estimated_bytes(dims)
-    side = F.broadcast(dims) if size is not None and size <= max_bytes else dims
+    side = F.broadcast(dims) if dims.count() <= max_users else dims
     return sessions.join(side, "user_id", "inner").select(*schemas.PROFILE_COLUMNS)
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
-    except Exception:
-        return None
-
-
 def skew_split_join(sessions: DataFrame, users: DataFrame, hot_user_ids: Sequence[int]) -> DataFrame:
     """:func:`session_profiles` with the hot users joined apart.
 

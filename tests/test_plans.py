@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -20,8 +22,13 @@ def shop(spark, scratch):
     return write_shop(spark, os.path.join(scratch, "plan_shop"))
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, extended: bool = False) -> str:
+    """The text ``df.explain`` prints: the physical plan, and with
+    ``extended`` the logical plans before it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=extended)
+    return out.getvalue()
 
 
 def test_no_python_evaluation(shop):
@@ -35,9 +42,7 @@ def test_top_k_nodes(shop):
     job = SessionReports(TaskInputs(shop, 1))
     job.top_sessions.collect()
     assert "TakeOrderedAndProject" in _plan(job.top_categories)
-    assert "WindowGroupLimit" in job.top_sessions._jdf.queryExecution().executedPlan().toString() or (
-        "WindowGroupLimit" in job.top_sessions._jdf.queryExecution().optimizedPlan().toString()
-    )
+    assert "WindowGroupLimit" in _plan(job.top_sessions, extended=True)
 
 
 def test_scan_prunes_columns(shop):

@@ -47,7 +47,7 @@ def test_join_variants_equal_plain_join(skewed):
     plain = _rows(ses.session_profiles(sess, users))
     assert len(plain) > 1700
     assert _rows(skew.profiles_broadcast_join(sess, users)) == plain
-    assert _rows(skew.profiles_broadcast_join(sess, users, max_bytes=0)) == plain
+    assert _rows(skew.profiles_broadcast_join(sess, users, max_users=0)) == plain
     for hot in ([], [HOT_USER], [HOT_USER, 5555, 100]):
         assert _rows(skew.skew_split_join(sess, users, hot)) == plain
     for n in (1, 3, 10):
