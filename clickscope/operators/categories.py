@@ -91,6 +91,15 @@ def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
     return top.selectExpr(f"CAST(row_number() OVER (ORDER BY {_RANK_ORDER}) AS INT) AS rank", *_COUNT_COLUMNS)
 
 
+def rank_stored_top_categories(rows: DataFrame, keys: Sequence[str] = ("task_id",)) -> DataFrame:
+    """Stored top-category rows (at most k per group) with their ``rank``
+    restored: the ranking order is total, so it is recomputed exactly."""
+    part = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    return rows.selectExpr(
+        *keys, f"CAST(row_number() OVER ({part}ORDER BY {_RANK_ORDER}) AS INT) AS rank", *_COUNT_COLUMNS
+    )
+
+
 def top_categories_per_group(counts: DataFrame, keys: Sequence[str], k: int = 10) -> DataFrame:
     """:func:`top_categories` within each group of ``keys`` (e.g. per day).
 
@@ -135,6 +144,19 @@ def top_sessions_per_category(top_clicks: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("category_id", "rank", "session_id", "click_count")
 
 
+def rank_stored_top_sessions(rows: DataFrame, keys: Sequence[str] = ("task_id",)) -> DataFrame:
+    """Stored top-session rows (at most n per category) with their ``rank``
+    restored from the same total order."""
+    part = ", ".join([*keys, "category_id"])
+    return rows.selectExpr(
+        *keys,
+        "category_id",
+        f"CAST(row_number() OVER (PARTITION BY {part} ORDER BY click_count DESC, session_id ASC) AS INT) AS rank",
+        "session_id",
+        "click_count",
+    )
+
+
 def top_session_details(details: DataFrame, top_sessions: DataFrame) -> DataFrame:
     """Actions of the top sessions, once per top category the session ranks
     in.  The ranking holds at most k*n rows, so it is broadcast."""

@@ -299,12 +299,8 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top categories of the standard session task, also stored."""
     job = _session(spark, data_dir)
     rdir = outputs.report_dir(spark, data_dir)
-    top = job.top_categories.persist()
-    try:
-        writers.replace_task_rows(job.report_frames()["top10_category"], rdir, "top10_category")
-        return spark.createDataFrame(top.collect(), top.schema)
-    finally:
-        top.unpersist()
+    writers.replace_task_rows(job.report_frames()["top10_category"], rdir, "top10_category")
+    return cat.rank_stored_top_categories(writers.read_report(spark, rdir, "top10_category", [SESSION_TASK]))
 
 
 def top_categories_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,12 +319,8 @@ def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top sessions per top category of the standard task, also stored."""
     job = _session(spark, data_dir)
     rdir = outputs.report_dir(spark, data_dir)
-    top = job.top_sessions.persist()
-    try:
-        writers.replace_task_rows(job.report_frames()["top10_session"], rdir, "top10_session")
-        return spark.createDataFrame(top.collect(), top.schema)
-    finally:
-        top.unpersist()
+    writers.replace_task_rows(job.report_frames()["top10_session"], rdir, "top10_session")
+    return cat.rank_stored_top_sessions(writers.read_report(spark, rdir, "top10_session", [SESSION_TASK]))
 
 
 def top_session_details(spark: SparkSession, data_dir: str) -> DataFrame:
