@@ -17,7 +17,7 @@ from clickscope.operators.sessions import (
     session_profiles,
     session_rollup,
 )
-from clickscope.sources.actions import normalize_actions, scan_actions_by_date
+from clickscope.sources.actions import scan_actions_by_date
 from clickscope.sources.tables import ShopTables
 from clickscope.sources.tasks import TaskParams, resolve_task
 from clickscope.sources.users import scan_user_info
@@ -47,7 +47,7 @@ class TaskInputs:
 
     @cached_property
     def typed_actions(self) -> DataFrame:
-        return normalize_actions(self.tables.raw_actions())
+        return self.tables.typed_actions()
 
     @cached_property
     def actions(self) -> DataFrame:

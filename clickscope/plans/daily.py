@@ -12,7 +12,6 @@ from clickscope import schemas
 from clickscope.operators import categories as cat
 from clickscope.operators import distributions as dist
 from clickscope.operators.sessions import cohort_details, session_profiles, session_rollup
-from clickscope.sources.actions import normalize_actions
 from clickscope.sources.tables import ShopTables
 from clickscope.sources.users import scan_user_info
 
@@ -20,7 +19,7 @@ from clickscope.sources.users import scan_user_info
 def daily_session_distribution(tables: ShopTables) -> DataFrame:
     """Per date with valid actions: session count and bucket shares over the
     day's sessions of known users (count 0 and NULL shares if none)."""
-    actions = normalize_actions(tables.raw_actions())
+    actions = tables.typed_actions()
     sessions = session_rollup(actions, keys=("date",))
     profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("date",))
     stats = dist.session_aggr_stat(profiles, keys=("date",))
@@ -33,7 +32,7 @@ def daily_session_distribution(tables: ShopTables) -> DataFrame:
 def top_categories_per_day(tables: ShopTables, k: int = 10) -> DataFrame:
     """Per date, the first ``k`` categories of the day's sessions of known
     users, by clicks, orders and payments (descending), then category id."""
-    actions = normalize_actions(tables.raw_actions())
+    actions = tables.typed_actions()
     sessions = session_rollup(actions, keys=("date",))
     profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("date",))
     details = cohort_details(actions, profiles, keys=("date",))

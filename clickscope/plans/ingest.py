@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope import schemas
-from clickscope.sources.actions import action_log_quarantine, normalize_actions
+from clickscope.sources.actions import action_log_quarantine, normalize_actions, read_typed_actions
 
 
 def run_ingest_action_log(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -19,8 +18,3 @@ def run_ingest_action_log(spark: SparkSession, raw: DataFrame, table_path: str,
     action_log_quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
     return read_typed_actions(spark, table_path)
 
-
-def read_typed_actions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored typed action table, columns in log order.  A date filter on
-    it prunes partitions."""
-    return spark.read.schema(schemas.ACTIONS).parquet(table_path).select(*schemas.ACTION_COLUMNS)

@@ -70,7 +70,7 @@ def _session(spark, data_dir, task_id=SESSION_TASK) -> SessionReports:
 
 def _whole_log_sessions(spark, data_dir) -> tuple[DataFrame, DataFrame]:
     t = _tables(spark, data_dir)
-    actions = act.scan_actions_by_date(act.normalize_actions(t.raw_actions()), *WHOLE_LOG)
+    actions = act.scan_actions_by_date(t.typed_actions(), *WHOLE_LOG)
     return ses.session_rollup(actions), usr.scan_user_info(t.users())
 
 
@@ -155,7 +155,7 @@ def scan_actions_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid action with day, hour and minute keys and its offset from
     the standard instant."""
-    actions = act.normalize_actions(_tables(spark, data_dir).raw_actions())
+    actions = _tables(spark, data_dir).typed_actions()
     keys = time_keys("action_time", TIME_KEY_INSTANT)
     return actions.selectExpr(*schemas.ACTION_COLUMNS, *[f"{sql} AS {name}" for name, sql in keys.items()])
 

@@ -21,7 +21,6 @@ from clickscope.operators.sessions import (
 )
 from clickscope.plans.context import TaskInputs
 from clickscope.sinks import reports, writers
-from clickscope.sources.actions import normalize_actions
 from clickscope.sources.tables import ShopTables
 from clickscope.sources.tasks import decode_task_params
 from clickscope.sources.users import scan_user_info
@@ -172,7 +171,7 @@ def task_cohorts(tables: ShopTables, params: DataFrame) -> DataFrame:
     profiled once and matched to the tasks of their range, whose filters are
     evaluated as expressions over the task's parameter columns.
     """
-    partials = session_day_partials(normalize_actions(tables.raw_actions()))
+    partials = session_day_partials(tables.typed_actions())
     sessions = merge_session_partials(actions_per_range(partials, params), keys=("range_id",))
     profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("range_id",))
     tasks = params.selectExpr(f"{range_key()} AS range_id", *[f"{c} AS p_{c}" for c in schemas.TASK_PARAM_COLUMNS])

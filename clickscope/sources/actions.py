@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope import schemas
@@ -69,3 +69,9 @@ def scan_actions_by_date(
     if end is not None:
         cond += f" AND date <= {literal(end, 'DATE')}"
     return actions.where(cond)
+
+
+def read_typed_actions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored typed action table (see :func:`normalize_actions`), columns
+    in log order.  A date filter on it prunes partitions."""
+    return spark.read.schema(schemas.ACTIONS).parquet(table_path).select(*schemas.ACTION_COLUMNS)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope import schemas
+from clickscope.sources.actions import normalize_actions, read_typed_actions
 
 _DECLARED = {
     "visit_actions": schemas.RAW_ACTIONS,
@@ -21,11 +22,17 @@ class ShopTables:
 
     Declaring the schema keeps the plan independent of file footers and lets
     Parquet column pruning and filter pushdown apply from the first operator.
+
+    Reports read actions through :meth:`typed_actions`: by default the raw
+    log typed and validated on the fly; with ``typed_actions_path`` the
+    table stored by the ingest job instead, which is parsed once and whose
+    date partitions a task's date range prunes.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, typed_actions_path: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.typed_actions_path = typed_actions_path
 
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.parquet")
@@ -39,6 +46,12 @@ class ShopTables:
     def raw_actions(self) -> DataFrame:
         return self.table("visit_actions")
 
+    def typed_actions(self) -> DataFrame:
+        """Valid actions with typed columns (exact repeats kept)."""
+        if self.typed_actions_path is not None:
+            return read_typed_actions(self.spark, self.typed_actions_path)
+        return normalize_actions(self.raw_actions())
+
     def users(self) -> DataFrame:
         return self.table("user_info")
 

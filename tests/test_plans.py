@@ -67,3 +67,32 @@ def test_rerun_of_ingest_replaces(spark, shop, scratch):
     first = run_ingest_action_log(spark, shop.raw_actions(), table, quarantine).count()
     second = run_ingest_action_log(spark, ShopTables(spark, shop.base_dir).raw_actions(), table, quarantine).count()
     assert first == second == 13
+
+
+def test_reports_over_stored_log_equal_reports_over_raw_log(spark, data_root, scratch):
+    from clickscope.plans.daily import daily_session_distribution
+    from clickscope.plans.page_job import page_reports_all_tasks
+    from clickscope.plans.session_job import session_aggr_stat_all_tasks
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    raw = ShopTables(spark, data_dir)
+    table = os.path.join(scratch, "stored_sf001_actions")
+    run_ingest_action_log(spark, raw.raw_actions(), table, os.path.join(scratch, "stored_sf001_quarantine"))
+    stored = ShopTables(spark, data_dir, typed_actions_path=table)
+
+    def reports(tables):
+        job = SessionReports(TaskInputs(tables, 38))
+        return [
+            job.aggr_stat,
+            job.sample,
+            job.top_categories,
+            job.top_sessions,
+            page_reports_for_task(tables, 48).packed,
+            page_reports_all_tasks(tables).packed,
+            session_aggr_stat_all_tasks(tables),
+            daily_session_distribution(tables),
+        ]
+
+    for a, b in zip(reports(raw), reports(stored)):
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert "PartitionFilters: [isnotnull(date" in _plan(SessionReports(TaskInputs(stored, 38)).aggr_stat)
