@@ -7,11 +7,12 @@ rollup is keyed by (date, session).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickscope import schemas
 from clickscope.operators import categories as cat
 from clickscope.operators import distributions as dist
-from clickscope.operators.sessions import cohort_details, session_profiles, session_rollup
+from clickscope.operators.sessions import session_profiles, session_rollup
 from clickscope.sources.tables import ShopTables
 from clickscope.sources.users import scan_user_info
 
@@ -35,6 +36,11 @@ def top_categories_per_day(tables: ShopTables, k: int = 10) -> DataFrame:
     actions = tables.typed_actions()
     sessions = session_rollup(actions, keys=("date",))
     profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("date",))
-    details = cohort_details(actions, profiles, keys=("date",))
-    counts = cat.category_counts(cat.category_events(details, keys=("date",)), keys=("date",))
+    # Counting per (date, session, category) first, partially map-side, means
+    # only those counts, not the log, are matched to the known-user sessions.
+    per_session = cat.category_counts(cat.category_events(actions, keys=("date",)), keys=("date", "session_id"))
+    known = per_session.join(profiles.select("date", "session_id"), ["date", "session_id"], "left_semi")
+    counts = known.groupBy("date", "category_id").agg(
+        *[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in ("click_count", "order_count", "pay_count")]
+    )
     return cat.top_categories_per_group(counts, ["date"], k)
