@@ -26,8 +26,11 @@ def _in_bucket(col: str, low: int, high: int | None) -> str:
     return f"{col} >= {low}" if high is None else f"{col} BETWEEN {low} AND {high}"
 
 
-def _bucket_counts(prefix: str, buckets) -> list[str]:
-    return [f"count_if({_in_bucket(prefix, lo, hi)}) AS {prefix}_{name}" for name, lo, hi in buckets]
+def _bucket_counts(prefix: str, buckets, member: str | None = None) -> list[str]:
+    def cond(lo, hi):
+        return _in_bucket(prefix, lo, hi) if member is None else f"({member}) AND {_in_bucket(prefix, lo, hi)}"
+
+    return [f"count_if({cond(lo, hi)}) AS {prefix}_{name}" for name, lo, hi in buckets]
 
 
 def _histogram(cohort: DataFrame, prefix: str, buckets) -> DataFrame:
@@ -51,7 +54,10 @@ def step_length_histogram(cohort: DataFrame) -> DataFrame:
 
 
 def session_aggr_stat(
-    cohort: DataFrame, keys: Sequence[str] = (), key_values: dict[str, str] | None = None
+    cohort: DataFrame,
+    keys: Sequence[str] = (),
+    key_values: dict[str, str] | None = None,
+    member: str | None = None,
 ) -> DataFrame:
     """Cohort size and the share of sessions in each bucket, rounded half-up
     to two places on the exact double.  An empty cohort gives count 0 and
@@ -59,11 +65,12 @@ def session_aggr_stat(
 
     With ``keys`` the report is computed per group (one pass for many tasks
     or days); ``key_values`` prepends constant columns (name to SQL) such as
-    the task id.
+    the task id.  ``member`` (SQL) restricts the counted sessions while every
+    group still gets a row, count 0 when none qualifies.
     """
-    aggs = ["count(1) AS session_count"]
+    aggs = ["count(1) AS session_count" if member is None else f"count_if({member}) AS session_count"]
     for prefix, buckets in _GROUPS:
-        aggs += _bucket_counts(prefix, buckets)
+        aggs += _bucket_counts(prefix, buckets, member)
     counted = cohort.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
     ratios = [
         f"{half_up_2_sql(f'try_divide(CAST({prefix}_{name} AS DOUBLE), session_count)')} AS {prefix}_{name}_ratio"

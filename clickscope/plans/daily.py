@@ -20,14 +20,12 @@ from clickscope.sources.users import scan_user_info
 def daily_session_distribution(tables: ShopTables) -> DataFrame:
     """Per date with valid actions: session count and bucket shares over the
     day's sessions of known users (count 0 and NULL shares if none)."""
-    actions = tables.typed_actions()
-    sessions = session_rollup(actions, keys=("date",))
-    profiles = session_profiles(sessions, scan_user_info(tables.users()), keys=("date",))
-    stats = dist.session_aggr_stat(profiles, keys=("date",))
-    days = actions.select("date").distinct()
-    return days.join(stats, "date", "left").selectExpr(
-        "date", "CAST(coalesce(session_count, 0) AS BIGINT) AS session_count", *schemas.AGGR_STAT_RATIO_COLUMNS
-    )
+    sessions = session_rollup(tables.typed_actions(), keys=("date",))
+    # A left join keeps every day with sessions in one pass; only sessions of
+    # known users are counted (user ids are unique in the user table).
+    known = scan_user_info(tables.users()).selectExpr("user_id", "TRUE AS _known")
+    stats = dist.session_aggr_stat(sessions.join(known, "user_id", "left"), keys=("date",), member="_known IS TRUE")
+    return stats.select("date", "session_count", *schemas.AGGR_STAT_RATIO_COLUMNS)
 
 
 def top_categories_per_day(tables: ShopTables, k: int = 10) -> DataFrame:
