@@ -140,3 +140,18 @@ def test_histograms_sum_to_cohort(shop):
     assert [r.bucket_order for r in visits] == list(range(1, 10))
     assert sum(r.session_count for r in steps) == 3
     assert sum(r.session_count for r in visits) == 2  # the 0-second session is in no bucket
+
+
+def test_aggr_stat_counts_members_only(spark):
+    rows = [
+        ("d1", 5, 2, True),
+        ("d1", 40, 12, None),  # not a member: ignored in every count
+        ("d1", 0, 1, True),  # 0 seconds: counted, in no duration bucket
+        ("d2", 7, 4, None),  # a group with no member keeps its row
+    ]
+    sessions = spark.createDataFrame(rows, "day string, visit_length bigint, step_length bigint, _known boolean")
+    got = {r.day: r for r in dist.session_aggr_stat(sessions, keys=("day",), member="_known IS TRUE").collect()}
+    assert got["d1"].session_count == 2
+    assert got["d1"].visit_length_4s_6s_ratio == 0.5 and got["d1"].visit_length_30s_60s_ratio == 0.0
+    assert got["d1"].step_length_1_3_ratio == 1.0 and got["d1"].step_length_10_30_ratio == 0.0
+    assert got["d2"].session_count == 0 and got["d2"].visit_length_7s_9s_ratio is None
