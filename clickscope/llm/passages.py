@@ -97,16 +97,18 @@ class Anchors:
         return np.lib.stride_tricks.sliding_window_view(self.buffer, _AROUND)[self.at[which] - (_STARTS - 1)]
 
 
-def recurring_starts(groups: np.ndarray, pieces: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each piece, a bit for each start of a passage that a smaller document of its group has at the same place."""
-    order = np.argsort(groups, kind="stable")
-    common = np.zeros(len(order) + 1, np.int64)  # with the suffix before it in order
+def recurring_starts(pieces: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each piece, a bit for each start of a passage that a smaller document has at the same place."""
+    columns = np.ascontiguousarray(pieces.T)
+    order = np.arange(len(docs))
+    common = np.zeros(len(order) + 1, np.uint8)  # with the suffix before it in order
     out = np.zeros(len(order), np.int64)
-    for column in range(pieces.shape[1] - 1, -1, -1):
-        key = groups[order] * 256 + pieces[order, column]
-        moved = np.argsort(key, kind="stable")
-        same = np.flatnonzero(key[moved[1:]] == key[moved[:-1]])
-        longer = np.zeros(len(order) + 1, np.int64)
+    for column in range(len(columns) - 1, -1, -1):
+        symbols = columns[column][order]
+        moved = np.argsort(symbols, kind="stable")
+        symbols = symbols[moved]
+        same = np.flatnonzero(symbols[1:] == symbols[:-1])
+        longer = np.zeros(len(order) + 1, np.uint8)
         if len(same):
             between = np.stack([moved[same] + 1, moved[same + 1] + 1], 1).ravel()
             longer[same + 1] = np.minimum.reduceat(common, between)[::2] + 1
@@ -157,10 +159,9 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Per document, (anchor position, bits) of passages that recur."""
     n = rows["at"].map(len).to_numpy() // 8
     docs = np.repeat(rows["doc"].to_numpy(np.int64), n)
-    grams, at = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("grams", "at"))
+    at = np.frombuffer(b"".join(rows["at"]), np.int64)
     pieces = np.frombuffer(b"".join(rows["pieces"]), np.uint8).reshape(-1, _AROUND)
-    groups = np.unique(grams, return_inverse=True)[1]
-    bits = recurring_starts(groups, pieces, docs)
+    bits = recurring_starts(pieces, docs)
     found = pd.DataFrame({"doc": docs, "at": at, "bits": bits})[bits != 0]
     return pd.DataFrame([(d, np.ascontiguousarray(g[["at", "bits"]].to_numpy(np.int64)).tobytes()) for d, g in found.groupby("doc")], columns=["doc", "found"])
 
@@ -199,11 +200,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 ends = np.flatnonzero(np.append(np.diff(found.owner[i]) != 0, True)) + 1
                 for low, high in zip([0, *ends[:-1]], ends, strict=True):
                     one, doc = i[low:high], found.owner[i[low]]
-                    out.append((b, ids[doc], found.gram[one].tobytes(), (found.at[one] - found.first[doc]).tobytes(), found.pieces(one).tobytes()))
-            yield pa.RecordBatch.from_pydict({name: pa.array([row[k] for row in out], kind) for k, (name, kind) in enumerate([("bucket", pa.int64()), ("doc", pa.int64()), ("grams", pa.binary()), ("at", pa.binary()), ("pieces", pa.binary())])})
+                    out.append((b, ids[doc], (found.at[one] - found.first[doc]).tobytes(), found.pieces(one).tobytes()))
+            yield pa.RecordBatch.from_pydict({name: pa.array([row[k] for row in out], kind) for k, (name, kind) in enumerate([("bucket", pa.int64()), ("doc", pa.int64()), ("at", pa.binary()), ("pieces", pa.binary())])})
 
     unsettled = judged.filter("octet_length(open) > 0").groupBy("doc").agg(F.collect_list("open").alias("open"))
-    pieces = texts.join(unsettled, "doc").mapInArrow(cut, "bucket bigint, doc bigint, grams binary, at binary, pieces binary")
+    pieces = texts.join(unsettled, "doc").mapInArrow(cut, "bucket bigint, doc bigint, at binary, pieces binary")
     compared = stored(pieces.groupBy("bucket").applyInPandas(_compare, "doc bigint, found binary"), "compared")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
