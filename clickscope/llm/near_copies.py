@@ -29,7 +29,7 @@ from clickscope.llm.words import NOT_SPACE, Words, mixed, text_blocks
 _COUNT_BITS, _COUNT_ROWS = 18, 64
 _SMALL = 6  # sets up to this size differ in one member at most
 _WIDTH = 4  # a band's largest size over its smallest
-_PAIRED = 32  # sets in a segment that are all paired at once
+_TURNS, _CENTRES = 2, 4  # comparisons with central sets
 _PLACE = [pow(0x9E3779B97F4A7C15, k + 2, 1 << 64) for k in range(64)]
 
 
@@ -158,33 +158,16 @@ def _cuts(top: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     return np.minimum(top * 4**level, (1 << 32) - 1)
 
 
-def _pairs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(a, b) ids that share a key, and the positions (in sorted order) of keys with too many to pair.
-
-    Of more than ``_PAIRED`` ids, each is paired with the least only.
-    """
+def _meetings(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(key, id) for the ids that share a key with others."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-    keys, ids = keys[new], ids[new]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+    keys, ids = keys[new[: len(keys)]], ids[new[: len(ids)]]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     size = np.diff(np.append(starts, len(keys)))
-    left = np.repeat(starts + size, size) - np.arange(len(keys)) - 1  # ids after this one with its key
-    many = np.repeat(size > _PAIRED, size)
-    a, b = [], []
-    at = np.flatnonzero((left > 0) & ~many)
-    step = 1
-    while len(at):
-        a.append(ids[at])
-        b.append(ids[at + step])
-        step += 1
-        at = at[left[at] >= step]
-    least = np.repeat(ids[starts], size)
-    star = many & (ids != least)
-    pairs = np.stack([np.concatenate([*a, least[star]]), np.concatenate([*b, ids[star]])], 1) if len(keys) else np.zeros((0, 2), np.int64)
-    pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
-    return pairs, keys[many], ids[many]
+    shared = np.repeat(size > 1, size)
+    return keys[shared], ids[shared]
 
 
 _SETS = "doc {kind}, set_id bigint, n bigint, part int, counts binary, levels map<int,int>"
@@ -238,7 +221,7 @@ def _totals(described: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
 
 
 def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarray, levels: dict[int, int], buckets: int, crowd: int) -> DataFrame:
-    """Pairs (a, b) of sets that share a segment, with ``key`` null; and the sets (a) of crowded segments, by ``key``."""
+    """(key, set_id): the sets of each segment that several share."""
     shared = docs.sparkSession.sparkContext.broadcast((counts, levels))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +231,7 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
             keys, owner, cost = joiner.signatures(sets, counts, levels)
             ids = sets.set_ids()[owner]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            # Sets in a very common segment are spread over more buckets, each of which pairs them with its least.
+            # The sets of a very common segment are spread over more buckets.
             crowded = cost > crowd
             bucket[crowded] = buckets + (ids[crowded].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -264,39 +247,62 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
                 }
             )
 
-    def pair(rows: pd.DataFrame) -> pd.DataFrame:
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        spread = rows["bucket"].iloc[0] >= buckets
         keys, ids = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("keys", "ids"))
-        pairs, crowd_keys, crowd_ids = _pairs(keys, ids)
-        if rows["bucket"].iloc[0] >= buckets:
-            crowd_keys, crowd_ids = keys, ids  # the other buckets hold more of them
-        none = pd.array([None] * len(pairs), "Int64")
-        return pd.concat(
-            [
-                pd.DataFrame({"key": none, "a": pd.array(pairs[:, 0], "Int64"), "b": pd.array(pairs[:, 1], "Int64")}),
-                pd.DataFrame({"key": pd.array(crowd_keys.view(np.int64), "Int64"), "a": pd.array(crowd_ids, "Int64"), "b": pd.array([None] * len(crowd_ids), "Int64")}),
-            ]
-        )
+        if not spread:  # else other buckets hold more sets of these segments
+            keys, ids = _meetings(keys, ids)
+        return pd.DataFrame({"key": keys, "set_id": ids})
 
     rows = docs.select("text").mapInArrow(index, "bucket bigint, keys binary, ids binary")
-    return stored(rows.groupBy("bucket").applyInPandas(pair, "key bigint, a bigint, b bigint").distinct(), "candidates")
+    return stored(rows.groupBy("bucket").applyInPandas(meet, "key bigint, set_id bigint"), "meetings")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set names whose sets are similar enough, compared shingle by shingle."""
-    sizes = sets.select("set_id", "n")
-    pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-    pairs = stored(pairs.filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("set_id", "doc")
+def _members(docs: DataFrame, sets: DataFrame, shingle: int) -> DataFrame:
+    """(set_id, n, members, sketch): the shingles of the sets, and a few bits for each."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches, "text"):
             found = Shingles(texts, shingle)
-            members = [found.hashes[s:e].tobytes() for s, e in zip(found.first, found.first[1:], strict=False)]
-            yield pa.RecordBatch.from_pydict({"set_id": batch.column("set_id"), "members": pa.array(members, pa.binary())})
+            own = [found.hashes[s:e] for s, e in zip(found.first, found.first[1:], strict=False)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "set_id": batch.column("set_id"),
+                    "n": pa.array(found.sizes, pa.int64()),
+                    "members": pa.array([m.tobytes() for m in own], pa.binary()),
+                    "sketch": pa.array([_sketch(m).tobytes() for m in own], pa.binary()),
+                }
+            )
+
+    rows = docs.join(sets, "doc").select("set_id", "text")
+    return stored(rows.mapInArrow(spell, "set_id bigint, n bigint, members binary, sketch binary"), "members")
+
 
-    members = stored(docs.join(wanted, "doc").select("set_id", "text").mapInArrow(spell, "set_id bigint, members binary"), "members")
+def _sketch(members: np.ndarray) -> np.ndarray:
+    """Bits that each flip for every member with their place, at least 4 bits a member: a power of two in all."""
+    bits = 1 << max(6, int(4 * len(members) - 1).bit_length())
+    return np.packbits(np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").view(np.uint64)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """Two sets differ in at least as many members as their sketches differ in bits."""
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set names whose sets are similar enough: by size, by sketch, then shingle by shingle."""
+
+    def may_be(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            apart = [_least_difference(*(np.frombuffer(m.as_buffer(), np.uint64) for m in both)) for both in zip(batch.column("x"), batch.column("y"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * np.array(apart, np.int64) <= (100 - percent) * sizes))
+
+    def are(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
@@ -305,8 +311,23 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, p
                 alike.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    spelled = pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b")
-    return stored(spelled.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "links")
+    sketches = members.select("set_id", "n", "sketch")
+    sketched = pairs.join(sketches.toDF("a", "n_a", "x"), "a").join(sketches.toDF("b", "n_b", "y"), "b")
+    sketched = sketched.filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    likely = stored(sketched.select("a", "b", "n_a", "n_b", "x", "y").mapInArrow(may_be, "a bigint, b bigint"), "likely")
+    spelled = members.select("set_id", "members")
+    spelled = likely.join(spelled.toDF("a", "x"), "a").join(spelled.toDF("b", "y"), "b")
+    return stored(spelled.select("a", "b", "x", "y").mapInArrow(are, "a bigint, b bigint"), "links")
+
+
+def _apart(met: DataFrame, grouped: DataFrame | None) -> DataFrame:
+    """(key, set_id, component) of the segments whose sets are in several components; at first each is its own."""
+    if grouped is None:
+        return met.select("key", "set_id", F.col("set_id").alias("component"))
+    named = met.select("key", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = named.select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
+    split = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
+    return stored(named.join(split, "key").select("key", "set_id", "component"), "apart")
 
 
 def group_near_copies(
@@ -333,19 +354,25 @@ def group_near_copies(
     sets = stored(of_doc.filter("n > 0").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("n").alias("n")), "distinct-sets")
 
     buckets = int(counts.sum()) // 4_000_000 + 12
-    found = _candidates(docs, shingle, joiner, counts, levels, buckets, crowd)
-    links = _similar(found.filter("key IS NULL").select("a", "b"), sets, docs, shingle, percent)
-    grouped = components(links)
-
-    # Crowded segments were paired with one set only.  Where they still hold several components, pair those too.
-    crowds = found.filter("key IS NOT NULL").select("key", F.col("a").alias("set_id"))
-    crowds = crowds.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    split = crowds.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    crowds = stored(crowds.join(split, "key").join(sets.select("set_id", "n"), "set_id"), "crowds")
-    if not crowds.isEmpty():
-        x, y = crowds.toDF("a", "key", "c_a", "n_a"), crowds.toDF("b", "key", "c_b", "n_b")
-        more = x.join(y, "key").filter(f"a < b AND c_a != c_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        links = links.unionByName(_similar(more.select("a", "b").distinct(), sets, docs, shingle, percent))
+    met = _candidates(docs, shingle, joiner, counts, levels, buckets, crowd)
+
+    members = _members(docs, met.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc"), shingle)
+
+    # A few sets of each segment, the same ones in many segments, are compared with all others there; then again, among
+    # the components found.  Most sets are in their component by then, and only those still apart are paired in full.
+    links, grouped = None, None
+    for turn in range(_TURNS + 1):
+        met = _apart(met, grouped)
+        if turn < _TURNS:
+            central = [F.min_by("set_id", F.xxhash64(F.lit(turn * _CENTRES + k), "set_id")) for k in range(_CENTRES)]
+            other = met.groupBy("key").agg(F.array_distinct(F.array(*central)).alias("b")).select("key", F.explode("b").alias("b"))
+            other = other.join(met.toDF("key", "b", "c_b"), ["key", "b"])
+        else:
+            other = met.toDF("key", "b", "c_b")
+        pairs = met.toDF("key", "a", "c_a").join(other, "key").filter("c_a != c_b")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = _similar(pairs, members, percent)
+        links = links.unionByName(found) if links else found
         grouped = components(links)
 
     # Components so far are named by sets; their least documents name them from here on.
