@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.components import components
-from clickscope.llm.storage import stored
+from clickscope.llm.storage import stored, stored_by
 from clickscope.llm.words import NOT_SPACE, Words, mixed, text_blocks
 
 _COUNT_BITS, _COUNT_ROWS = 18, 64
@@ -258,24 +258,22 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
     return stored(rows.groupBy("bucket").applyInPandas(meet, "key bigint, set_id bigint"), "meetings")
 
 
-def _members(docs: DataFrame, sets: DataFrame, shingle: int) -> DataFrame:
-    """(set_id, n, members, sketch): the shingles of the sets, and a few bits for each."""
+def _spelled(texts: DataFrame, shingle: int, sketched: bool) -> DataFrame:
+    """(set_id, n, members) of the sets of (set_id, text): their shingles, or else a few bits for each."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches, "text"):
-            found = Shingles(texts, shingle)
-            own = [found.hashes[s:e] for s, e in zip(found.first, found.first[1:], strict=False)]
+        for batch, own in text_blocks(batches, "text"):
+            found = Shingles(own, shingle)
+            members = [found.hashes[s:e] for s, e in zip(found.first, found.first[1:], strict=False)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "set_id": batch.column("set_id"),
                     "n": pa.array(found.sizes, pa.int64()),
-                    "members": pa.array([m.tobytes() for m in own], pa.binary()),
-                    "sketch": pa.array([_sketch(m).tobytes() for m in own], pa.binary()),
+                    "members": pa.array([(_sketch(m) if sketched else m).tobytes() for m in members], pa.binary()),
                 }
             )
 
-    rows = docs.join(sets, "doc").select("set_id", "text")
-    return stored(rows.mapInArrow(spell, "set_id bigint, n bigint, members binary, sketch binary"), "members")
+    return texts.select("set_id", "text").mapInArrow(spell, "set_id bigint, n bigint, members binary")
 
 
 def _sketch(members: np.ndarray) -> np.ndarray:
@@ -293,7 +291,7 @@ def _least_difference(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set names whose sets are similar enough: by size, by sketch, then shingle by shingle."""
 
     def may_be(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,11 +309,11 @@ def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 alike.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    sketches = members.select("set_id", "n", "sketch")
     sketched = pairs.join(sketches.toDF("a", "n_a", "x"), "a").join(sketches.toDF("b", "n_b", "y"), "b")
     sketched = sketched.filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
     likely = stored(sketched.select("a", "b", "n_a", "n_b", "x", "y").mapInArrow(may_be, "a bigint, b bigint"), "likely")
-    spelled = members.select("set_id", "members")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("doc")
+    spelled = stored(_spelled(texts.join(wanted, "doc"), shingle, False).select("set_id", "members"), "members")
     spelled = likely.join(spelled.toDF("a", "x"), "a").join(spelled.toDF("b", "y"), "b")
     return stored(spelled.select("a", "b", "x", "y").mapInArrow(are, "a bigint, b bigint"), "links")
 
@@ -356,7 +354,9 @@ def group_near_copies(
     buckets = int(counts.sum()) // 4_000_000 + 12
     met = _candidates(docs, shingle, joiner, counts, levels, buckets, crowd)
 
-    members = _members(docs, met.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc"), shingle)
+    texts = docs.join(met.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc"), "doc")
+    texts = stored_by(texts, "texts", "doc", dealt=True)
+    sketches = stored(_spelled(texts, shingle, True), "sketches")
 
     # A few sets of each segment, the same ones in many segments, are compared with all others there; then again, among
     # the components found.  Most sets are in their component by then, and only those still apart are paired in full.
@@ -371,7 +371,7 @@ def group_near_copies(
             other = met.toDF("key", "b", "c_b")
         pairs = met.toDF("key", "a", "c_a").join(other, "key").filter("c_a != c_b")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _similar(pairs, members, percent)
+        found = _similar(pairs, sets, sketches, texts, shingle, percent)
         links = links.unionByName(found) if links else found
         grouped = components(links)
 

@@ -20,9 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
-    """The rows of ``df`` as a table bucketed by ``key``, so that joins on it need not move them again."""
+def stored_by(df: DataFrame, name: str, key: str, dealt: bool = False) -> DataFrame:
+    """The rows of ``df`` as a table bucketed by ``key``, so that joins on it need not move them again.
+
+    ``dealt`` says that a join on ``key`` has already brought them together.
+    """
     spark = df.sparkSession
     table, buckets = f"{name}_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table)
+    (df if dealt else df.repartition(buckets, key)).write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table)
     return spark.table(table)
