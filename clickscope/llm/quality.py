@@ -87,7 +87,8 @@ class NeighbourVote:
 
 def score_quality(
     docs: DataFrame,
-    labelled: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
     text_col: str = "text",
     id_col: str = "doc_id",
     label_col: str = "quality",
@@ -97,14 +98,15 @@ def score_quality(
 ) -> DataFrame:
     """``docs`` with ``score``: how likely label 1 is, from 0 to 1, for each whole text.
 
-    ``labelled`` holds texts with a 0 or 1 in ``label_col``; the first
-    ``max_labelled`` by a hash of their ids are learned from, rows without a
-    label are not.  Texts that resemble nothing, such as null and empty ones,
+    ``labels`` holds a 0 or 1 in ``label_col`` for some ids of ``texts``.  The
+    first ``max_labelled`` by a hash of the id are learned from; null labels and
+    ids without a text are passed over.  Texts that resemble nothing, such as null and empty ones,
     get the mean label; without any labels all get 0.5.  A column ``score`` is
     replaced.
     """
-    first = labelled.filter(F.col(label_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(max_labelled)
-    found = first.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).collect()
+    first = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
+    first = first.orderBy(F.xxhash64("_id"), "_id", "label").limit(max_labelled)
+    found = texts.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(first), "_id").orderBy("_id", "text").collect()
     shared = docs.sparkSession.sparkContext.broadcast(NeighbourVote([r.text.encode() for r in found], [r.label for r in found], dimensions, neighbours) if found else None)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

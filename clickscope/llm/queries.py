@@ -34,10 +34,9 @@ def fold(parts: int, id_col: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(parts))
 
 
-def labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, text, quality) of the labelled documents outside the held-out fold."""
-    labels = table(spark, data_dir, "labels").select("doc_id", "quality").filter(fold(4) != 2)
-    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, quality) of the labelled documents outside the held-out fold."""
+    return table(spark, data_dir, "labels").select("doc_id", "quality").filter(fold(4) != 2)
 
 
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learned from the labels outside the held-out fold."""
-    scored = score_quality(table(spark, data_dir, "documents").select("doc_id", "text"), labelled_quality(spark, data_dir))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, docs, quality_labels(spark, data_dir))
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 

@@ -14,13 +14,14 @@ from clickscope.llm.lines import drop_shared_lines
 from clickscope.llm.mixing import mix_sources
 from clickscope.llm.near_copies import group_near_copies
 from clickscope.llm.quality import score_quality
-from clickscope.llm.queries import GOOD_QUALITY, labelled_quality, table
+from clickscope.llm.queries import GOOD_QUALITY, quality_labels, table
 from clickscope.llm.storage import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text the quality classifier accepts."""
-    return score_quality(docs, labelled_quality(spark, data_dir)).filter(F.col("score") >= GOOD_QUALITY).select(docs.columns)
+    texts = table(spark, data_dir, "documents")
+    return score_quality(docs, texts, quality_labels(spark, data_dir)).filter(F.col("score") >= GOOD_QUALITY).select(docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
