@@ -242,7 +242,7 @@ def score_texts(
                     "doc": batch.column("doc"),
                     "n_tokens": np.diff(found.first).astype(np.int64) + 1,
                     "n_common": np.bincount(owner[~rare], minlength=len(texts)).astype(np.int64),
-                    "common_sum": np.bincount(owner[~rare], np.log10(count[~rare] + 0.5), len(texts)),
+                    "common_sum": pa.array(np.bincount(owner[~rare], np.log10(count[~rare] + 0.5), len(texts)), pa.float64()),
                     "rare": pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(own[at])),
                     "score": model.score(found),
                 }
