@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted action time text: yyyy-MM-dd, one space, a one or two digit hour,
 # two digit minutes and seconds.  Calendar validity is checked by the cast.
-ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\\z"
+# Both patterns stand in SQL text, where a backslash is written twice.
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def action_time_sql(text: str) -> str:

@@ -7,6 +7,17 @@ import datetime as dt
 from clickscope.functions.sqltext import literal
 
 
+def _seconds(start: str, end: str) -> str:
+    """SQL of the whole seconds from one zone-less timestamp to another.
+    (``timestampdiff`` and ``date_format`` would go through the session's zone.)"""
+    return f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS BIGINT)"
+
+
+def time_text(ts: str) -> str:
+    """SQL of a zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``."""
+    return f"substring(CAST({ts} AS STRING), 1, 19)"
+
+
 def time_keys(ts: str, instant: dt.datetime) -> dict[str, str]:
     """SQL of the day, hour and minute keys of timestamp column ``ts`` and
     its offset from ``instant``.
@@ -15,12 +26,12 @@ def time_keys(ts: str, instant: dt.datetime) -> dict[str, str]:
     ``minute_key`` (yyyyMMddHHmm) and ``offset_seconds`` (ts minus instant,
     negative when earlier).
     """
-    origin = literal(instant, "TIMESTAMP_NTZ")
+    origin, text = literal(instant, "TIMESTAMP_NTZ"), f"CAST({ts} AS STRING)"
     return {
-        "date_key": f"date_format({ts}, 'yyyyMMdd')",
-        "date_hour": f"date_format({ts}, 'yyyy-MM-dd_HH')",
-        "minute_key": f"date_format({ts}, 'yyyyMMddHHmm')",
-        "offset_seconds": f"timestampdiff(SECOND, {origin}, {ts})",
+        "date_key": f"translate(substring({text}, 1, 10), '-', '')",
+        "date_hour": f"translate(substring({text}, 1, 13), ' ', '_')",
+        "minute_key": f"translate(substring({text}, 1, 16), '- :', '')",
+        "offset_seconds": _seconds(origin, ts),
     }
 
 
@@ -41,7 +52,7 @@ def is_after(a: str, b: str) -> str:
 
 def seconds_between(a: str, b: str) -> str:
     """SQL: ``a`` minus ``b`` in whole seconds; 0 if either is NULL."""
-    return f"coalesce(timestampdiff(SECOND, {b}, {a}), 0)"
+    return f"coalesce({_seconds(b, a)}, 0)"
 
 
 def day_of(as_of: dt.datetime | None = None, days_back: int = 0) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickscope import schemas
 from clickscope.functions.sqltext import literal
+from clickscope.functions.timekeys import seconds_between
 
 _ROLLUP_AGGS = (
     "min(user_id) AS user_id",
@@ -41,7 +42,7 @@ def session_rollup(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "search_keywords",
         "click_category_ids",
         "start_time",
-        "timestampdiff(SECOND, start_time, _end_time) AS visit_length",
+        f"{seconds_between('_end_time', 'start_time')} AS visit_length",
         "step_length",
     )
 
@@ -84,7 +85,7 @@ def merge_session_partials(partials: DataFrame, keys: Sequence[str] = ()) -> Dat
         "search_keywords",
         "click_category_ids",
         "start_time",
-        "timestampdiff(SECOND, start_time, _end_time) AS visit_length",
+        f"{seconds_between('_end_time', 'start_time')} AS visit_length",
         "CAST(step_length AS BIGINT) AS step_length",
     )
 

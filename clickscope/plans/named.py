@@ -45,7 +45,7 @@ from clickscope.sources import users as usr
 # Standard parameters of the named reports.
 SESSION_TASK = 38  # a session task with age, profession and sex filters
 PAGE_TASK = 48  # a page task whose flow repeats a hop
-WHOLE_LOG = (dt.date(2000, 1, 1), None)  # date range covering the whole log
+WHOLE_LOG = (dt.date.min, None)  # date range covering the whole log
 SAMPLE_TOTAL = smp.DEFAULT_TOTAL
 SAMPLE_SEED = smp.DEFAULT_SEED
 TOP_CATEGORIES = 10
@@ -234,7 +234,7 @@ def session_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_aggr_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution row of the standard session task, also stored."""
     job = _session(spark, data_dir)
-    writers.replace_task_rows(job.aggr_stat, outputs.report_dir(spark, data_dir), "session_aggr_stat")
+    writers.replace_task_rows(job.aggr_stat, outputs.report_dir(spark, data_dir), "session_aggr_stat", SESSION_TASK)
     return writers.read_report(spark, outputs.report_dir(spark, data_dir), "session_aggr_stat", [SESSION_TASK])
 
 
@@ -260,7 +260,7 @@ def stratified_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_random_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample report rows of the standard session task, also stored."""
     rows = _session(spark, data_dir).random_extract_rows
-    writers.replace_task_rows(rows, outputs.report_dir(spark, data_dir), "session_random_extract")
+    writers.replace_task_rows(rows, outputs.report_dir(spark, data_dir), "session_random_extract", SESSION_TASK)
     return writers.read_report(spark, outputs.report_dir(spark, data_dir), "session_random_extract", [SESSION_TASK])
 
 
@@ -299,7 +299,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top categories of the standard session task, also stored."""
     job = _session(spark, data_dir)
     rdir = outputs.report_dir(spark, data_dir)
-    writers.replace_task_rows(job.report_frames()["top10_category"], rdir, "top10_category")
+    writers.replace_task_rows(job.report_frames()["top10_category"], rdir, "top10_category", SESSION_TASK)
     return cat.rank_stored_top_categories(writers.read_report(spark, rdir, "top10_category", [SESSION_TASK]))
 
 
@@ -319,7 +319,7 @@ def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top sessions per top category of the standard task, also stored."""
     job = _session(spark, data_dir)
     rdir = outputs.report_dir(spark, data_dir)
-    writers.replace_task_rows(job.report_frames()["top10_session"], rdir, "top10_session")
+    writers.replace_task_rows(job.report_frames()["top10_session"], rdir, "top10_session", SESSION_TASK)
     return cat.rank_stored_top_sessions(writers.read_report(spark, rdir, "top10_session", [SESSION_TASK]))
 
 
@@ -330,7 +330,7 @@ def top_session_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail rows of the sampled and the top sessions, also stored."""
     rows = _session(spark, data_dir).detail_rows
-    writers.replace_task_rows(rows, outputs.report_dir(spark, data_dir), "session_detail")
+    writers.replace_task_rows(rows, outputs.report_dir(spark, data_dir), "session_detail", SESSION_TASK)
     return writers.read_report(spark, outputs.report_dir(spark, data_dir), "session_detail", [SESSION_TASK])
 
 

@@ -132,7 +132,7 @@ def run_session_analysis_job(
     details = inputs.details.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for table, rows in job.report_frames().items():
-            writers.replace_task_rows(rows, report_dir, table)
+            writers.replace_task_rows(rows, report_dir, table, task_id)
     finally:
         details.unpersist()
         cohort.unpersist()
@@ -184,12 +184,12 @@ def session_task_params(tables: ShopTables) -> DataFrame:
     """Decoded parameters of the tasks the reports can run: valid and with a
     start date.
 
-    The decoded table is persisted: it is a few rows per task, read by
-    several branches of a report plan, and caching it also keeps the
-    optimizer from copying the JSON decoding into every filter that reads
-    a parameter.
+    The tasks are read once, here: they are a row each, used by several
+    branches of a report plan, and a local copy keeps the optimizer from
+    copying the JSON decoding into every filter that reads a parameter.
     """
-    decoded = decode_task_params(tables.tasks()).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_task_params(tables.tasks())
+    decoded = tables.spark.createDataFrame(decoded.collect(), decoded.schema)
     return decoded.where("valid AND start_date IS NOT NULL").drop("valid")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clickscope.functions.timekeys import time_text
+
 # Report tables and their columns, in stored order.
 REPORT_TABLES = {
     "session_aggr_stat": None,  # the columns of session_aggr_stat itself
@@ -32,7 +34,6 @@ REPORT_TABLES = {
     "page_split_convert_rate": ("task_id", "convert_rate"),
 }
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def joined_list_sql(values: str) -> str:
@@ -45,7 +46,7 @@ def session_random_extract_rows(sample: DataFrame, task_id: str) -> DataFrame:
     return sample.selectExpr(
         f"{task_id} AS task_id",
         "session_id",
-        f"date_format(start_time, '{TIME_FORMAT}') AS start_time",
+        f"{time_text('start_time')} AS start_time",
         f"{joined_list_sql('search_keywords')} AS search_keywords",
         f"{joined_list_sql('click_category_ids')} AS click_category_ids",
     )
@@ -58,7 +59,7 @@ def session_detail_rows(details: DataFrame, task_id: str) -> DataFrame:
         "user_id",
         "session_id",
         "page_id",
-        f"date_format(action_time, '{TIME_FORMAT}') AS action_time",
+        f"{time_text('action_time')} AS action_time",
         "search_keyword",
         "click_category_id",
         "click_product_id",

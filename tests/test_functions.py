@@ -104,3 +104,23 @@ def test_time_helpers(spark):
     assert (rows[0].before, rows[1].before, rows[2].before) == (True, False, False)
     assert (rows[1].secs, rows[2].secs) == (30, 0)
     assert rows[0].yesterday == dt.date(2026, 3, 14)
+
+
+def test_times_take_no_zone(spark):
+    """02:30 on this day does not exist in New York."""
+    import datetime as dt
+
+    from clickscope.functions.parsing import action_time_sql
+    from clickscope.functions.timekeys import seconds_between, time_keys, time_text
+
+    keys = time_keys("t", dt.datetime(2026, 3, 8, 1, 30))
+    wanted = [f"{sql} AS {name}" for name, sql in keys.items()]
+    wanted += [f"{time_text('t')} AS text", f"{seconds_between('t', 'TIMESTAMP_NTZ \'2026-03-08 00:30:00\'')} AS since"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 02:30:00' AS t").selectExpr(*wanted).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("20260308", "2026-03-08_02", "202603080230", 3600, "2026-03-08 02:30:00", 7200)
+    times = spark.createDataFrame([("2026-03-08 1:30:00\n",), ("2026-03-08 1:30:00",)], "t string")
+    assert [r[0] is None for r in times.selectExpr(action_time_sql("t")).collect()] == [True, False]

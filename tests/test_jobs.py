@@ -8,7 +8,7 @@ import pytest
 
 from clickscope.plans.page_job import run_page_conversion_all_tasks, run_page_conversion_job
 from clickscope.plans.session_job import run_session_aggr_stat_all_tasks, run_session_analysis_job
-from clickscope.sinks.writers import read_report
+from clickscope.sinks.writers import read_report, replace_task_rows
 from tests.fixtures import write_shop
 
 
@@ -88,3 +88,14 @@ def test_all_task_page_report_equals_each_task_on_sample_tables(spark, data_root
     assert packed
     for task_id, text in packed.items():
         assert page_reports_for_task(tables, task_id).packed.collect()[0].convert_rate == text, task_id
+
+
+def test_empty_result_replaces_earlier_rows(spark, scratch):
+    out = os.path.join(scratch, "empty_reports")
+    rows = spark.createDataFrame([(1, "a")], "task_id long, name string")
+    replace_task_rows(rows.limit(0), out, "first", 1)
+    assert read_report(spark, out, "first", [1]).collect() == []
+    for task_id in (1, 2):
+        replace_task_rows(rows.selectExpr(f"{task_id}L AS task_id", "name"), out, "again", task_id)
+    replace_task_rows(rows.limit(0), out, "again", 1)
+    assert [tuple(r) for r in read_report(spark, out, "again").collect()] == [(2, "a")]

@@ -96,3 +96,16 @@ def test_reports_over_stored_log_equal_reports_over_raw_log(spark, data_root, sc
     for a, b in zip(reports(raw), reports(stored)):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert "PartitionFilters: [isnotnull(date" in _plan(SessionReports(TaskInputs(stored, 38)).aggr_stat)
+    page_plan = _plan(page_reports_for_task(stored, 48).packed)
+    assert "NestedLoop" not in page_plan and "(date" in page_plan and ">= 2026-" in page_plan
+
+
+def test_replaced_tasks_are_read_afresh(spark, scratch):
+    from clickscope.plans.session_job import session_task_params
+
+    folder = os.path.join(scratch, "replaced_tasks")
+    for task_id in (7, 77):
+        row = (task_id, "t", None, None, None, "session", "NEW", '{"startDate": ["2026-03-01"]}')
+        columns = "task_id long, task_name string, create_time string, start_time string, finish_time string, task_type string, task_status string, task_param string"
+        spark.createDataFrame([row], columns).write.mode("overwrite").parquet(os.path.join(folder, "tasks.parquet"))
+        assert [r.task_id for r in session_task_params(ShopTables(spark, folder)).collect()] == [task_id]
