@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.components import components
@@ -30,6 +30,7 @@ _COUNT_BITS, _COUNT_ROWS = 18, 64
 _SMALL = 6  # sets up to this size differ in one member at most
 _WIDTH = 4  # a band's largest size over its smallest
 _TURNS, _CENTRES = 2, 4  # comparisons with central sets
+_RARE = 8  # sets that may have a rare member
 _PLACE = [pow(0x9E3779B97F4A7C15, k + 2, 1 << 64) for k in range(64)]
 
 
@@ -319,13 +320,101 @@ def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, texts: Data
 
 
 def _apart(met: DataFrame, grouped: DataFrame | None) -> DataFrame:
-    """(key, set_id, component) of the segments whose sets are in several components; at first each is its own."""
+    """(key, set_id, component, shared) of the segments whose sets are in several components; at first each is its own.
+
+    ``shared`` counts the segments in which a set meets others.
+    """
     if grouped is None:
-        return met.select("key", "set_id", F.col("set_id").alias("component"))
-    named = met.select("key", "set_id").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
-    named = named.select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
+        shared = F.count("*").over(Window.partitionBy("set_id"))
+        return stored(met.select("key", "set_id", F.col("set_id").alias("component"), shared.alias("shared")), "apart")
+    named = met.drop("component").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = named.select("key", "set_id", F.coalesce("component", "set_id").alias("component"), "shared")
     split = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    return stored(named.join(split, "key").select("key", "set_id", "component"), "apart")
+    return stored(named.join(split, "key").select("key", "set_id", "component", "shared"), "apart")
+
+
+def _central_pairs(met: DataFrame, turn: int) -> DataFrame:
+    """The pairs (a, b) of each segment's sets with a few central ones.
+
+    Edited copies of one text resemble that text more than each other.  It meets
+    others in more segments than they do, as edits make segments of their own.
+    """
+    by_hash = [F.xxhash64(F.lit(turn * _CENTRES + k), "set_id") for k in range(_CENTRES)]
+    central = F.array(F.max_by("set_id", F.struct("shared", by_hash[0])), *(F.min_by("set_id", h) for h in by_hash[1:]))
+    other = met.groupBy("key").agg(F.array_distinct(central).alias("b")).select("key", F.explode("b").alias("b"))
+    met = met.drop("shared")
+    other = other.join(met.toDF("key", "b", "c_b"), ["key", "b"])
+    return met.toDF("key", "a", "c_a").join(other, "key").filter("c_a != c_b").select("a", "b")
+
+
+def _rare_overlaps(texts: DataFrame, shingle: int, buckets: int) -> DataFrame:
+    """(a, b, n): how many rare members two sets of (set_id, text) share; a row with a = b says how many a set has.
+
+    A member is rare if ``_RARE`` of these sets have it at most, so the rows grow with the sets and not with their pairs.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, own in text_blocks(batches, "text"):
+            found = Shingles(own, shingle)
+            ids = np.repeat(batch.column("set_id").to_numpy(), found.sizes)
+            order = np.argsort(found.hashes, kind="stable")
+            hashes = found.hashes[order]
+            # One set more than makes a member rare is enough to show that it is common.
+            few = np.ones(len(order), bool)
+            few[_RARE + 1 :] = hashes[_RARE + 1 :] != hashes[: -_RARE - 1]
+            few = np.sort(order[few])
+            hashes, ids = found.hashes[few], ids[few]
+            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+            dealt = [(b, np.flatnonzero(bucket == b)) for b in np.unique(bucket).tolist()]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "bucket": pa.array([b for b, _ in dealt], pa.int64()),
+                    "members": pa.array([(hashes[i] >> np.uint64(32)).astype(np.uint32).tobytes() for _, i in dealt], pa.binary()),
+                    "ids": pa.array([ids[i].tobytes() for _, i in dealt], pa.binary()),
+                }
+            )
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        members, ids = np.frombuffer(b"".join(rows["members"]), np.uint32), np.frombuffer(b"".join(rows["ids"]), np.int64)
+        order = np.argsort(members, kind="stable")
+        members, ids = members[order], ids[order]
+        starts = np.flatnonzero(np.append(True, members[1:] != members[:-1]))
+        size = np.diff(np.append(starts, len(members)))
+        rare = np.repeat(size <= _RARE, size)
+        members, ids = members[rare], ids[rare]
+        pairs = [(ids, ids)]
+        for apart in range(1, _RARE):
+            same = (members[apart:] == members[:-apart]) & (ids[apart:] != ids[:-apart])
+            x, y = ids[apart:][same], ids[:-apart][same]
+            pairs.append((np.minimum(x, y), np.maximum(x, y)))
+        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
+        return pd.DataFrame({"a": a, "b": b}).groupby(["a", "b"]).size().reset_index(name="n")
+
+    dealt = texts.select("set_id", "text").mapInArrow(deal, "bucket bigint, members binary, ids binary")
+    counted = dealt.groupBy("bucket").applyInPandas(count, "a bigint, b bigint, n bigint")
+    return stored(counted.groupBy("a", "b").agg(F.sum("n").alias("n")), "rare")
+
+
+def _remaining_pairs(met: DataFrame, sets: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int, buckets: int) -> DataFrame:
+    """The pairs (a, b) of sets from different components that meet and may be similar.
+
+    Two sets differ in all the rare members that either has, but for those they
+    share.  Pairs that share some are listed with their number.  Any others need
+    room for all of them: ``room`` is what a set adds to the difference allowed
+    less its rare members, and the rooms of two sets may not add up to less than 0.
+    """
+    left = met.select("set_id", "component").distinct()
+    rare = _rare_overlaps(texts.join(left.join(sets, "set_id").select("doc"), "doc"), shingle, buckets)
+    own = rare.filter("a = b").select(F.col("a").alias("set_id"), F.col("n").alias("rare"))
+    room = F.expr(f"{100 - percent} * n - {100 + percent} * coalesce(rare, 0L)").alias("room")
+    left = stored(left.join(sketches.select("set_id", "n"), "set_id").join(own, "set_id", "left").select("set_id", "component", room), "room")
+
+    sharing = rare.filter("a != b").join(left.toDF("a", "c_a", "room_a"), "a").join(left.toDF("b", "c_b", "room_b"), "b")
+    sharing = sharing.filter(f"c_a != c_b AND room_a + room_b + {2 * (100 + percent)} * n >= 0").select("a", "b")
+    roomy = met.select("key", "set_id").join(left, "set_id").select("key", "set_id", "component", "room")
+    other = roomy.filter("room >= 0").toDF("key", "b", "c_b", "room_b")
+    meeting = roomy.toDF("key", "a", "c_a", "room_a").join(other, "key").filter("c_a != c_b AND room_a + room_b >= 0")
+    return sharing.unionByName(meeting.select("a", "b"))
 
 
 def group_near_copies(
@@ -359,17 +448,11 @@ def group_near_copies(
     sketches = stored(_spelled(texts, shingle, True), "sketches")
 
     # A few sets of each segment, the same ones in many segments, are compared with all others there; then again, among
-    # the components found.  Most sets are in their component by then, and only those still apart are paired in full.
+    # the components found.  Most sets are in their component by then, and the others are paired by their rare members.
     links, grouped = None, None
     for turn in range(_TURNS + 1):
         met = _apart(met, grouped)
-        if turn < _TURNS:
-            central = [F.min_by("set_id", F.xxhash64(F.lit(turn * _CENTRES + k), "set_id")) for k in range(_CENTRES)]
-            other = met.groupBy("key").agg(F.array_distinct(F.array(*central)).alias("b")).select("key", F.explode("b").alias("b"))
-            other = other.join(met.toDF("key", "b", "c_b"), ["key", "b"])
-        else:
-            other = met.toDF("key", "b", "c_b")
-        pairs = met.toDF("key", "a", "c_a").join(other, "key").filter("c_a != c_b")
+        pairs = _central_pairs(met, turn) if turn < _TURNS else _remaining_pairs(met, sets, sketches, texts, shingle, percent, 4 * buckets)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = _similar(pairs, sets, sketches, texts, shingle, percent)
         links = links.unionByName(found) if links else found
