@@ -136,15 +136,35 @@ def test_benchmark_words(spark, docs):
             assert got[i]["items"] == sorted(str(x) for x in found if x is not None) and got[i].n_words == len(words)
 
 
-def test_near_copies_are_grouped_exactly(docs):
+def _near_groups(texts: dict[int, bytes]) -> dict[int, tuple[int, int]]:
+    """(size of the set, component) of each text, by comparing all pairs."""
     sets = {}
-    for i, text in BYTES.items():
+    for i, text in texts.items():
         words = text.lower().split()
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    got = {r.doc: (r.n_shingles, r.component) for r in near_copies.group_near_copies(docs).collect()}
     least = _components(links, sets)
-    assert got == {i: (len(sets[i]), least[i]) for i in sets}
+    return {i: (len(sets[i]), least[i]) for i in sets}
+
+
+def test_near_copies_are_grouped_exactly(docs):
+    got = {r.doc: (r.n_shingles, r.component) for r in near_copies.group_near_copies(docs).collect()}
+    assert got == _near_groups(BYTES)
+
+
+def test_near_copies_in_a_group_around_the_threshold(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcde", k=4)) for _ in range(300)]
+    base, texts = draw.choices(words, k=150), {}
+    for i in range(150):  # many edits keep copies apart from the text they come from, but not always from each other
+        changed = list(base)
+        for _ in range(draw.randint(1, 12)):
+            changed[draw.randrange(150)] = draw.choice(words[:3])
+        texts[i] = " ".join(changed)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc: (r.n_shingles, r.component) for r in near_copies.group_near_copies(table).collect()}
+    assert got == _near_groups({i: t.encode() for i, t in texts.items()})
+    assert 10 < len({component for _, component in got.values()}) < 140
 
 
 def test_components_of_a_path(spark):
