@@ -31,6 +31,7 @@ _SMALL = 6  # sets up to this size differ in one member at most
 _WIDTH = 4  # a band's largest size over its smallest
 _TURNS, _CENTRES = 2, 4  # comparisons with central sets
 _RARE = 8  # sets that may have a rare member
+_FEW = 16  # sets of a segment that are paired in full
 _PLACE = [pow(0x9E3779B97F4A7C15, k + 2, 1 << 64) for k in range(64)]
 
 
@@ -402,7 +403,12 @@ def _remaining_pairs(met: DataFrame, sets: DataFrame, sketches: DataFrame, texts
     share.  Pairs that share some are listed with their number.  Any others need
     room for all of them: ``room`` is what a set adds to the difference allowed
     less its rare members, and the rooms of two sets may not add up to less than 0.
+    Segments of up to ``_FEW`` sets are paired in full.
     """
+    sized = stored(met.join(met.groupBy("key").agg(F.count("*").alias("sets")), "key").select("key", "set_id", "component", "sets"), "sized")
+    few = sized.filter(f"sets <= {_FEW}").drop("sets")
+    direct = few.toDF("key", "a", "c_a").join(few.toDF("key", "b", "c_b"), "key").filter("c_a < c_b").select("a", "b")
+    met = sized.filter(f"sets > {_FEW}")
     left = met.select("set_id", "component").distinct()
     rare = _rare_overlaps(texts.join(left.join(sets, "set_id").select("doc"), "doc"), shingle, buckets)
     own = rare.filter("a = b").select(F.col("a").alias("set_id"), F.col("n").alias("rare"))
@@ -414,7 +420,7 @@ def _remaining_pairs(met: DataFrame, sets: DataFrame, sketches: DataFrame, texts
     roomy = met.select("key", "set_id").join(left, "set_id").select("key", "set_id", "component", "room")
     other = roomy.filter("room >= 0").toDF("key", "b", "c_b", "room_b")
     meeting = roomy.toDF("key", "a", "c_a", "room_a").join(other, "key").filter("c_a != c_b AND room_a + room_b >= 0")
-    return sharing.unionByName(meeting.select("a", "b"))
+    return direct.unionByName(sharing).unionByName(meeting.select("a", "b"))
 
 
 def group_near_copies(
