@@ -13,6 +13,7 @@ a segment are compared shingle by shingle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ _SMALL = 6  # sets up to this size differ in one member at most
 _WIDTH = 4  # a band's largest size over its smallest
 _TURNS, _CENTRES = 2, 4  # comparisons with central sets
 _RARE = 8  # sets that may have a rare member
+_BRIEF = 8  # numbers of 64 bits in a sketch of fixed length
 _FEW = 16  # sets of a segment that are paired in full
 _PLACE = [pow(0x9E3779B97F4A7C15, k + 2, 1 << 64) for k in range(64)]
 
@@ -261,7 +263,7 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
 
 
 def _spelled(texts: DataFrame, shingle: int, sketched: bool) -> DataFrame:
-    """(set_id, n, members) of the sets of (set_id, text): their shingles, or else a few bits for each."""
+    """(set_id, n, members, brief) of the sets of (set_id, text): their shingles, or else a few bits for each and a sketch of fixed length."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, own in text_blocks(batches, "text"):
@@ -272,15 +274,20 @@ def _spelled(texts: DataFrame, shingle: int, sketched: bool) -> DataFrame:
                     "set_id": batch.column("set_id"),
                     "n": pa.array(found.sizes, pa.int64()),
                     "members": pa.array([(_sketch(m) if sketched else m).tobytes() for m in members], pa.binary()),
+                    "brief": pa.array([_flips(m, _BRIEF * 64).view(np.int64) if sketched else None for m in members], pa.list_(pa.int64())),
                 }
             )
 
-    return texts.select("set_id", "text").mapInArrow(spell, "set_id bigint, n bigint, members binary")
+    return texts.select("set_id", "text").mapInArrow(spell, "set_id bigint, n bigint, members binary, brief array<bigint>")
 
 
 def _sketch(members: np.ndarray) -> np.ndarray:
-    """Bits that each flip for every member with their place, at least 4 bits a member: a power of two in all."""
-    bits = 1 << max(6, int(4 * len(members) - 1).bit_length())
+    """Flipped bits, at least 4 a member: a power of two in all."""
+    return _flips(members, 1 << max(6, int(4 * len(members) - 1).bit_length()))
+
+
+def _flips(members: np.ndarray, bits: int) -> np.ndarray:
+    """So many bits that each flip for every member with their place; ``bits`` is a power of two."""
     return np.packbits(np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").view(np.uint64)
 
 
@@ -311,8 +318,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, texts: Data
                 alike.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
+    sketches = sketches.drop("brief")
     sketched = pairs.join(sketches.toDF("a", "n_a", "x"), "a").join(sketches.toDF("b", "n_b", "y"), "b")
-    sketched = sketched.filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
     likely = stored(sketched.select("a", "b", "n_a", "n_b", "x", "y").mapInArrow(may_be, "a bigint, b bigint"), "likely")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("doc")
     spelled = stored(_spelled(texts.join(wanted, "doc"), shingle, False).select("set_id", "members"), "members")
@@ -321,20 +328,25 @@ def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, texts: Data
 
 
 def _apart(met: DataFrame, grouped: DataFrame | None) -> DataFrame:
-    """(key, set_id, component, shared) of the segments whose sets are in several components; at first each is its own.
+    """(key, set_id, n, component, shared) of the segments whose sets are in several components; at first each is its own.
 
     ``shared`` counts the segments in which a set meets others.
     """
     if grouped is None:
         shared = F.count("*").over(Window.partitionBy("set_id"))
-        return stored(met.select("key", "set_id", F.col("set_id").alias("component"), shared.alias("shared")), "apart")
+        return stored(met.select("key", "set_id", "n", F.col("set_id").alias("component"), shared.alias("shared")), "apart")
     named = met.drop("component").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
-    named = named.select("key", "set_id", F.coalesce("component", "set_id").alias("component"), "shared")
+    named = named.select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component"), "shared")
     split = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    return stored(named.join(split, "key").select("key", "set_id", "component", "shared"), "apart")
+    return stored(named.join(split, "key").select("key", "set_id", "n", "component", "shared"), "apart")
+
 
+def _sizes_allow(percent: int) -> str:
+    """Whether sets of ``n_a`` and ``n_b`` members can be similar at all."""
+    return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
 
-def _central_pairs(met: DataFrame, turn: int) -> DataFrame:
+
+def _central_pairs(met: DataFrame, turn: int, percent: int) -> DataFrame:
     """The pairs (a, b) of each segment's sets with a few central ones.
 
     Edited copies of one text resemble that text more than each other.  It meets
@@ -344,8 +356,8 @@ def _central_pairs(met: DataFrame, turn: int) -> DataFrame:
     central = F.array(F.max_by("set_id", F.struct("shared", by_hash[0])), *(F.min_by("set_id", h) for h in by_hash[1:]))
     other = met.groupBy("key").agg(F.array_distinct(central).alias("b")).select("key", F.explode("b").alias("b"))
     met = met.drop("shared")
-    other = other.join(met.toDF("key", "b", "c_b"), ["key", "b"])
-    return met.toDF("key", "a", "c_a").join(other, "key").filter("c_a != c_b").select("a", "b")
+    other = other.join(met.toDF("key", "b", "n_b", "c_b"), ["key", "b"])
+    return met.toDF("key", "a", "n_a", "c_a").join(other, "key").filter(f"c_a != c_b AND {_sizes_allow(percent)}").select("a", "b")
 
 
 def _rare_overlaps(texts: DataFrame, shingle: int, buckets: int) -> DataFrame:
@@ -403,23 +415,35 @@ def _remaining_pairs(met: DataFrame, sets: DataFrame, sketches: DataFrame, texts
     share.  Pairs that share some are listed with their number.  Any others need
     room for all of them: ``room`` is what a set adds to the difference allowed
     less its rare members, and the rooms of two sets may not add up to less than 0.
-    Segments of up to ``_FEW`` sets are paired in full.
+    Segments of up to ``_FEW`` sets are paired in full; in larger ones, sets meet
+    only those of their own size class and its neighbours, and short sketches part
+    most of them.  Of segments with the same sets, as a shared passage makes them,
+    one is enough.
     """
-    sized = stored(met.join(met.groupBy("key").agg(F.count("*").alias("sets")), "key").select("key", "set_id", "component", "sets"), "sized")
+    similar_sizes = _sizes_allow(percent)
+    segment = met.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("all"))
+    segment = segment.groupBy("sets", "all").agg(F.min("key").alias("key"))
+    sized = stored(met.join(segment, "key").select("key", "set_id", "n", "component", "sets"), "sized")
     few = sized.filter(f"sets <= {_FEW}").drop("sets")
-    direct = few.toDF("key", "a", "c_a").join(few.toDF("key", "b", "c_b"), "key").filter("c_a < c_b").select("a", "b")
+    direct = few.toDF("key", "a", "n_a", "c_a").join(few.toDF("key", "b", "n_b", "c_b"), "key")
+    direct = direct.filter(f"c_a < c_b AND {similar_sizes}").select("a", "b")
     met = sized.filter(f"sets > {_FEW}")
-    left = met.select("set_id", "component").distinct()
+    left = met.select("set_id", "n", "component").distinct()
     rare = _rare_overlaps(texts.join(left.join(sets, "set_id").select("doc"), "doc"), shingle, buckets)
     own = rare.filter("a = b").select(F.col("a").alias("set_id"), F.col("n").alias("rare"))
     room = F.expr(f"{100 - percent} * n - {100 + percent} * coalesce(rare, 0L)").alias("room")
-    left = stored(left.join(sketches.select("set_id", "n"), "set_id").join(own, "set_id", "left").select("set_id", "component", room), "room")
-
-    sharing = rare.filter("a != b").join(left.toDF("a", "c_a", "room_a"), "a").join(left.toDF("b", "c_b", "room_b"), "b")
-    sharing = sharing.filter(f"c_a != c_b AND room_a + room_b + {2 * (100 + percent)} * n >= 0").select("a", "b")
-    roomy = met.select("key", "set_id").join(left, "set_id").select("key", "set_id", "component", "room")
-    other = roomy.filter("room >= 0").toDF("key", "b", "c_b", "room_b")
-    meeting = roomy.toDF("key", "a", "c_a", "room_a").join(other, "key").filter("c_a != c_b AND room_a + room_b >= 0")
+    left = stored(left.join(own, "set_id", "left").select("set_id", "n", "component", room), "room")
+
+    sharing = rare.filter("a != b").join(left.toDF("a", "n_a", "c_a", "room_a"), "a").join(left.toDF("b", "n_b", "c_b", "room_b"), "b")
+    sharing = sharing.filter(f"c_a != c_b AND room_a + room_b + {2 * (100 + percent)} * n >= 0 AND {similar_sizes}").select("a", "b")
+    # A class is a little wider than similar sets can differ, so they are in one class or in two that adjoin.
+    size_class = F.expr(f"cast(floor(ln(n) / {math.log(100 / percent) + 0.01}) AS int)")
+    roomy = met.select("key", "set_id").join(left.join(sketches.select("set_id", "brief"), "set_id").withColumn("class", size_class), "set_id")
+    roomy = roomy.select("key", "class", "set_id", "n", "component", "room", "brief")
+    other = roomy.filter("room >= 0").withColumn("class", F.explode(F.expr("sequence(class - 1, class + 1)")))
+    meeting = roomy.toDF("key", "class", "a", "n_a", "c_a", "room_a", "x").join(other.toDF("key", "class", "b", "n_b", "c_b", "room_b", "y"), ["key", "class"])
+    apart = " + ".join(f"bit_count(x[{i}] ^ y[{i}])" for i in range(_BRIEF))
+    meeting = meeting.filter(f"c_a != c_b AND room_a + room_b >= 0 AND {similar_sizes} AND {100 + percent} * ({apart}) <= {100 - percent} * (n_a + n_b)")
     return direct.unionByName(sharing).unionByName(meeting.select("a", "b"))
 
 
@@ -447,7 +471,7 @@ def group_near_copies(
     sets = stored(of_doc.filter("n > 0").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("n").alias("n")), "distinct-sets")
 
     buckets = int(counts.sum()) // 4_000_000 + 12
-    met = _candidates(docs, shingle, joiner, counts, levels, buckets, crowd)
+    met = _candidates(docs, shingle, joiner, counts, levels, buckets, crowd).join(sets.select("set_id", "n"), "set_id")
 
     texts = docs.join(met.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc"), "doc")
     texts = stored_by(texts, "texts", "doc", dealt=True)
@@ -458,7 +482,7 @@ def group_near_copies(
     links, grouped = None, None
     for turn in range(_TURNS + 1):
         met = _apart(met, grouped)
-        pairs = _central_pairs(met, turn) if turn < _TURNS else _remaining_pairs(met, sets, sketches, texts, shingle, percent, 4 * buckets)
+        pairs = _central_pairs(met, turn, percent) if turn < _TURNS else _remaining_pairs(met, sets, sketches, texts, shingle, percent, 4 * buckets)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = _similar(pairs, sets, sketches, texts, shingle, percent)
         links = links.unionByName(found) if links else found
