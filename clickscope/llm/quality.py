@@ -8,9 +8,11 @@ document is compared with every labelled vector, block by block.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,11 +108,19 @@ def score_quality(
     """
     first = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
     first = first.orderBy(F.xxhash64("_id"), "_id", "label").limit(max_labelled)
-    found = texts.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(first), "_id").orderBy("_id", "text").collect()
-    shared = docs.sparkSession.sparkContext.broadcast(NeighbourVote([r.text.encode() for r in found], [r.label for r in found], dimensions, neighbours) if found else None)
+    labelled = texts.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(first), "_id")
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_id", "text", "label"])
+        vote = NeighbourVote([t.encode() for t in rows["text"]], rows["label"].tolist(), dimensions, neighbours)
+        return pd.DataFrame({"model": [pickle.dumps(vote)]})
+
+    # One task learns from the bounded sample; only the small vectors reach the driver.
+    found = labelled.groupBy().applyInPandas(learn, "model binary").collect()
+    shared = docs.sparkSession.sparkContext.broadcast(bytes(found[0].model) if found else None)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = pickle.loads(shared.value) if shared.value else None
         for batch, texts in text_blocks(batches, text_col):
             yield with_columns(batch, score=pa.array(model.scores(texts) if model else np.full(len(texts), 0.5)))
 
