@@ -2,9 +2,10 @@
 
 The model is a trie of byte contexts inside words, up to ``ORDER`` bytes back or
 to the word's start.  Where a context has not seen a byte, it escapes to the next
-shorter one, in which the bytes already ruled out no longer count.  What each
-context charges for each byte is worked out once, as a table of states, and
-documents run through it side by side.
+shorter one, in which the bytes already ruled out no longer count.  No context
+reaches across words, so each distinct word is charged once and a document's
+score is the sum over its words.  The trie grows with the texts and is never in
+one place: contexts that end in the same two bytes are worked out together.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.lockstep import Lanes
 from clickscope.llm.storage import stored
-from clickscope.llm.words import NOT_SPACE, Words, text_blocks
+from clickscope.llm.words import NOT_SPACE, Words, mixed, text_blocks
 
 ORDER = 6
 _PAD, _WORD_END, _TEXT_END, _SYMBOLS = 0, 1, 2, 256
@@ -28,22 +30,25 @@ _BYTES = np.arange(256)
 _CODE = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _CODE[[0, 1, 2]] = [65, 66, 67]
 _CODE[~NOT_SPACE] = _WORD_END
-_LANE = 1024
+_BUCKETS = 512
 
 
 def count_words(docs: DataFrame, most: int = 400_000) -> DataFrame:
-    """(word, n) over the ``text`` of ``docs``; a task holds about ``most`` different words at a time."""
+    """(word, n): all words of ``docs``, and how often each occurs in ``training`` rows; a task holds about ``most`` at a time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
-        for _, texts in text_blocks(batches, "text", 1 << 20):
-            seen.update(b"\n".join(texts).lower().split())
+        for batch, texts in text_blocks(batches, "text", 1 << 20):
+            training = batch.column("training").to_pylist()
+            seen.update(b"\n".join([t for t, learn in zip(texts, training, strict=True) if learn]).lower().split())
+            others = b"\n".join([t for t, learn in zip(texts, training, strict=True) if not learn]).lower().split()
+            seen.update(dict.fromkeys(others, 0))
             if len(seen) > most:
                 yield from _word_batches(seen)
                 seen.clear()
         yield from _word_batches(seen)
 
-    return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text", "training").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _word_batches(seen: Counter[bytes], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
@@ -56,137 +61,192 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return Words(words, NOT_SPACE).hashes().view(np.int64)
 
 
-def hashed(vocabulary: DataFrame) -> DataFrame:
-    """(hash, n) of a vocabulary (word, n)."""
+def word_blocks(vocabulary: DataFrame, limit: int = 2 << 20) -> DataFrame:
+    """(block, words, n): the words of (word, n), each ended by a newline, about ``limit`` bytes a row."""
 
-    def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in text_blocks(batches, "word"):
-            yield pa.RecordBatch.from_pydict({"hash": word_hashes(words), "n": batch.column("n")})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, words, n, size = TaskContext.get().partitionId() << 32, [], [], 0
+        for batch, more in text_blocks(batches, "word", limit):
+            if size > limit:
+                yield _block(block, words, n)
+                block, words, n, size = block + 1, [], [], 0
+            words += more
+            n.append(batch.column("n").to_numpy(zero_copy_only=False))
+            size += sum(map(len, more)) + len(more)
+        if words:
+            yield _block(block, words, n)
 
-    return vocabulary.mapInArrow(hash_, "hash bigint, n bigint")
+    return vocabulary.mapInArrow(pack, "block bigint, words binary, n binary")
 
 
-def count_contexts(vocabulary: DataFrame) -> DataFrame:
-    """(context, symbol, n): how often each symbol follows each ``ORDER`` symbols in the words of (word, n)."""
+def _block(block: int, words: list[bytes], n: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"block": [block], "words": [b"\n".join([*words, b""])], "n": [np.concatenate(n).tobytes()]})
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in text_blocks(batches, "word", 1 << 20):
-            codes = _CODE[np.frombuffer(b"\n".join([*words, b""]), np.uint8)].astype(np.int64)
-            sizes = np.array([len(w) + 1 for w in words])
-            place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            key = codes << 8 * ORDER
-            for back in range(1, ORDER + 1):
-                key[back:] |= np.where(place[back:] >= back, codes[:-back], _PAD) << 8 * (back - 1)
-            found, at = np.unique(key, return_inverse=True)
-            n = np.zeros(len(found), np.int64)
-            np.add.at(n, at, np.repeat(batch.column("n").to_numpy(zero_copy_only=False), sizes))
-            yield pa.RecordBatch.from_pydict({"context": found & ((1 << 8 * ORDER) - 1), "symbol": (found >> 8 * ORDER).astype(np.int32), "n": n})
 
-    rows = vocabulary.mapInArrow(contexts, "context bigint, symbol int, n bigint")
-    return rows.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+def events(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(event, word number) for each byte of words ended by newlines.
 
+    An event holds a symbol in its lowest byte and the ``ORDER`` symbols before
+    it in the next ones, the nearest lowest, with pads before the word's start.
+    """
+    codes = _CODE[np.frombuffer(words, np.uint8)].astype(np.int64)
+    ends = codes == _WORD_END
+    owner = np.cumsum(ends) - ends
+    place = np.arange(len(codes)) - np.append(0, np.flatnonzero(ends) + 1)[owner]
+    event = codes.copy()
+    for back in range(1, ORDER + 1):
+        event[back:] |= np.where(place[back:] >= back, codes[:-back], _PAD) << 8 * back
+    return event, owner
+
+
+def _dealt(event: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct events by bucket, their buckets, where each bucket starts, place of each given event among them)."""
+    distinct, at = np.unique(event, return_inverse=True)
+    bucket = (mixed((distinct >> 8 & 0xFFFF).astype(np.uint64)) % np.uint64(_BUCKETS)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    bucket = bucket[order]
+    return distinct[order], bucket, np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), place[at]
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the wanted keys; 0 for those not among the sorted ``keys``."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def code_lengths(event: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each event's symbol after its context.
+
+    ``n`` says how often each event was learned.  All events learned whose
+    contexts end in the same two symbols must be given.  ``pairs[a, b]`` counts
+    symbol b after a over everything learned.
+    """
+    distinct, at = np.unique(event, return_inverse=True)
+    n = np.bincount(at, n, len(distinct))
+    symbol = distinct & 255
+    # The empty context.
+    times = pairs.sum(0)
+    total, kinds = times.sum(), np.count_nonzero(times)
+    before, escaped = times[symbol], np.full(len(distinct), 1 / max(1, _SYMBOLS - kinds))
+    chance = np.where(before > 0, (before - 0.5) / total, kinds / (2 * total) * escaped)
+    outer_events, outer_times = np.arange(_SYMBOLS), times
+    outer_nodes, outer_total, outer_kinds = np.zeros(1, np.int64), np.array([total]), np.array([kinds])
+    for order in range(1, ORDER + 1):
+        own = distinct & ((1 << 8 * (order + 1)) - 1)
+        if order == 1:
+            found = np.flatnonzero(pairs)
+            times = pairs.ravel()[found]
+        else:
+            # A context of a word's first bytes holds one pad before them, so that it differs from the same bytes later in a word.
+            learned = (n > 0) & (own >> 8 * (order - 1) > 0)
+            found, to = np.unique(own[learned], return_inverse=True)
+            times = np.bincount(to, n[learned], len(found))
+        if not len(found):
+            break
+        nodes, first = np.unique(found >> 8, return_index=True)
+        total, kinds = np.add.reduceat(times, first), np.diff(np.append(first, len(found)))
+        # What the next shorter context has seen besides the symbols seen here.
+        shorter = (1 << 8 * order) - 1
+        ruled_out = np.add.reduceat(_look_up(outer_events, outer_times, found & shorter), first)
+        rest = _look_up(outer_nodes, outer_total, nodes & shorter >> 8) - ruled_out
+        rest_kinds = _look_up(outer_nodes, outer_kinds, nodes & shorter >> 8) - kinds
+
+        seen = _look_up(found, times, own)
+        total_, kinds_, rest_, rest_kinds_ = (_look_up(nodes, x, own >> 8) for x in (total, kinds, rest, rest_kinds))
+        lower = np.where(rest_kinds_ > 0, rest_kinds_ / np.maximum(2 * rest_, 1), 1) * escaped
+        lower = np.where(before > 0, (before - 0.5) / np.maximum(rest_, 1), lower)
+        here = np.where(seen > 0, (seen - 0.5) / np.maximum(total_, 1), kinds_ / np.maximum(2 * total_, 1) * lower)
+        known = total_ > 0
+        escaped, chance, before = np.where(known, lower, escaped), np.where(known, here, chance), seen
+        outer_events, outer_times, outer_nodes, outer_total, outer_kinds = found, times, nodes, total, kinds
+    return np.log10(chance)[at]
+
+
+def count_pairs(blocks: DataFrame, n_texts: int) -> np.ndarray:
+    """How often each symbol follows each other one; a text ends where a word might begin."""
 
-def trie_nodes(contexts: DataFrame, n_texts: int, most: int) -> np.ndarray:
-    """Rows (order, context, symbol, n) of the ``most`` commonest contexts of all lengths.
-
-    A context of a word's first bytes holds one pad before them, so that it
-    differs from the same bytes later in a word.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_SYMBOLS**2, np.int64)
+        for batch in batches:
+            for words, n in zip(batch.column("words").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                event, owner = events(words)
+                total += np.bincount(event & 0xFFFF, np.frombuffer(n, np.int64)[owner], len(total)).astype(np.int64)
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"pair": pair, "n": total[pair]})
+
+    found = blocks.select("words", "n").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(_SYMBOLS**2)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    pairs = pairs.reshape(_SYMBOLS, _SYMBOLS)
+    pairs[_PAD, _TEXT_END] = max(1, n_texts)
+    return pairs
+
+
+def charge_words(blocks: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """(hash, n, cost) of the words in ``blocks``: log10 of each word's probability, its end included.
+
+    Each block asks for its distinct events and gets their code lengths back in the same order.
     """
-    shorter = [(F.lit(k).alias("order"), F.expr(f"context & {(1 << 8 * k) - 1}L").alias("context")) for k in range(ORDER + 1)]
-    rows = contexts.select("symbol", "n", F.explode(F.array(*(F.struct(*pair) for pair in shorter))).alias("of")).select("of.*", "symbol", "n")
-    rows = rows.filter("order < 2 OR shiftright(context, 8 * (order - 2)) > 0")  # at most one pad
-    rows = stored(rows.groupBy("order", "context", "symbol").agg(F.sum("n").alias("n")), "contexts")
-    kept = rows.groupBy("order", "context").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "order", "context").limit(most)
-    found = rows.join(F.broadcast(kept), ["order", "context"]).select("order", "context", "symbol", "n").toArrow()
-    nodes = np.stack([found.column(c).to_numpy().astype(np.int64) for c in found.column_names], 1)
-    ends = [[k, 0, _TEXT_END, max(1, n_texts)] for k in (0, 1)]  # a text ends where a word might begin
-    return np.concatenate([nodes, np.array(ends)])
-
-
-class CodeLengths:
-    """For each context and symbol: log10 of the symbol's probability, and the context that follows."""
-
-    def __init__(self, nodes: np.ndarray):
-        keys = np.unique(nodes[:, 0] << 48 | nodes[:, 1])
-        orders, contexts = keys >> 48, keys & ((1 << 48) - 1)
-        count = np.zeros((len(keys), _SYMBOLS), np.float32)
-        count[np.searchsorted(keys, nodes[:, 0] << 48 | nodes[:, 1]), nodes[:, 2]] = nodes[:, 3]
-        self.cost = np.empty_like(count)
-        self.move = np.zeros(count.shape, np.int32)
-        escaped = np.empty_like(count)  # probability of a symbol once its context has escaped
-        for order in range(int(orders[-1]) + 1):
-            own = np.flatnonzero(orders == order)
-            seen = count[own] > 0
-            if order:
-                parent = self._state(keys, order - 1, contexts[own] & ((1 << 8 * (order - 1)) - 1))
-                rest = np.where(seen, 0, count[parent])
-                kinds = (rest > 0).sum(1, keepdims=True)
-                total = rest.sum(1, keepdims=True, dtype=np.float64)
-                lower = np.where(kinds > 0, kinds / np.maximum(2 * total, 1), 1) * escaped[parent]
-                escaped[own] = np.where(rest > 0, (rest - 0.5) / np.maximum(total, 1), lower)
-                self.move[own] = self.move[parent]
-            else:
-                escaped[own] = 1 / np.maximum(1, _SYMBOLS - seen.sum(1, keepdims=True))
-            kinds = seen.sum(1, keepdims=True)
-            total = count[own].sum(1, keepdims=True, dtype=np.float64)
-            self.cost[own] = np.log10(np.where(seen, (count[own] - 0.5) / total, kinds / (2 * total) * escaped[own]))
-            longer = np.flatnonzero((orders == order + 1) & (contexts & 255 != _PAD))
-            before = self._state(keys, order, contexts[longer] >> 8)
-            exact = keys[before] == (order << 48 | contexts[longer] >> 8)
-            self.move[before[exact], contexts[longer[exact]] & 255] = longer[exact]
-        self.start = int(self._state(keys, 1, np.array([0]))[0])
-        self.move[:, _WORD_END] = self.start
-        self.cost[self.start, _WORD_END] = 0  # white space that ends no word
-        self.text_end = float(self.cost[self.start, _TEXT_END])
-
-    @staticmethod
-    def _state(keys: np.ndarray, order: int, contexts: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(keys, order << 48 | contexts), len(keys) - 1)
-
-    def score(self, words: Words) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        n_texts = len(words.first) - 1
-        codes = _CODE[np.frombuffer(words.buffer, np.uint8)]
-        if not len(words.starts):
-            return np.full(n_texts, self.text_end)
-        # Lanes begin at the first word of a text and at the first word after every _LANE bytes.
-        cuts = np.searchsorted(words.starts, np.arange(0, len(codes), _LANE))
-        first = np.unique(np.concatenate([cuts, words.first]))
-        first = first[first < len(words.starts)]
-        starts = words.starts[first]
-        last = np.append(first[1:], len(words.starts)) - 1
-        lanes = Lanes(codes, starts, words.ends[last] + 1)
-        state, total = np.full(len(starts), self.start, np.int64), np.zeros(len(starts))
-        cost, move = self.cost.ravel(), self.move.ravel()
-        for symbols in lanes.steps():
-            n = len(symbols)
-            at = state[:n] * _SYMBOLS + symbols
-            total[:n] += cost[at]
-            state[:n] = move[at]
-        owner = np.searchsorted(words.first, first[lanes.order], "right") - 1
-        return np.bincount(owner, total, n_texts) + self.text_end
+    shared = blocks.sparkSession.sparkContext.broadcast(pairs)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, n in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "n")), strict=True):
+                event, owner = events(words)
+                distinct, bucket, starts, at = _dealt(event)
+                times = np.bincount(at, np.frombuffer(n, np.int64)[owner], len(distinct)).astype(np.int64)
+                spans = list(zip(starts, [*starts[1:], len(distinct)], strict=True))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "bucket": bucket[starts],
+                        "block": np.full(len(starts), block),
+                        "events": pa.array([distinct[s:e].tobytes() for s, e in spans], pa.binary()),
+                        "n": pa.array([times[s:e].tobytes() for s, e in spans], pa.binary()),
+                    }
+                )
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        event, n = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("events", "n"))
+        cost = code_lengths(event, n, shared.value)
+        ends = np.cumsum([len(e) // 8 for e in rows["events"]])
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "cost": [c.tobytes() for c in np.split(cost, ends[:-1])]})
+
+    def settle(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        words = block["words"].iloc[0]
+        event, owner = events(words)
+        cost = np.frombuffer(b"".join(answers.sort_values("bucket")["cost"]), np.float64)
+        cost = np.bincount(owner, cost[_dealt(event)[3]])
+        return pd.DataFrame({"hash": word_hashes(words.split(b"\n")[:-1]), "n": np.frombuffer(block["n"].iloc[0], np.int64), "cost": cost})
+
+    asked = blocks.mapInArrow(ask, "bucket bigint, block bigint, events binary, n binary")
+    answers = asked.groupBy("bucket").applyInPandas(answer, "block bigint, bucket bigint, cost binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(settle, "hash bigint, n bigint, cost double")
 
 
 class CommonWords:
-    """Counts of common words by hash, in slots; a word that has lost its slot to a commoner one isn't found."""
+    """Counts and costs of common words by hash, in slots; a word that has lost its slot to a commoner one isn't found."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, bits: int = 20):
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, costs: np.ndarray, bits: int = 20):
         order = np.argsort(counts, kind="stable")
         self.bits, self.hash, self.count = np.uint64(64 - bits), np.zeros(1 << bits, np.int64), np.zeros(1 << bits, np.int64)
+        self.cost = np.zeros(1 << bits)
         slots = self._slots(hashes[order])
-        self.hash[slots], self.count[slots] = hashes[order], counts[order]
+        self.hash[slots], self.count[slots], self.cost[slots] = hashes[order], counts[order], costs[order]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.uint64) >> self.bits
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The count of each word; 0 where it isn't found."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count and cost of each word; 0 where it isn't found."""
         slots = self._slots(hashes)
-        return np.where(self.hash[slots] == hashes, self.count[slots], 0)
+        found = self.hash[slots] == hashes
+        return np.where(found, self.count[slots], 0), np.where(found, self.cost[slots], 0)
 
 
-def _common(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the words above the smallest count that at most ``most`` words exceed."""
+def _common(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, counts and costs of the words above the smallest count that at most ``most`` words exceed."""
     least, words = 1, 0
     for row in vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(most).toLocalIterator():
         words += row["count"]
@@ -194,7 +254,7 @@ def _common(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
             least = row["n"] + 1
             break
     found = vocabulary.filter(F.col("n") >= least).toArrow()
-    return found["hash"].to_numpy(), found["n"].to_numpy()
+    return found["hash"].to_numpy(), found["n"].to_numpy(), found["cost"].to_numpy()
 
 
 def score_texts(
@@ -202,7 +262,6 @@ def score_texts(
     training: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_contexts: int = 50_000,
     common_words: int = 500_000,
 ) -> DataFrame:
     """(doc, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
@@ -210,29 +269,27 @@ def score_texts(
     Tokens are lower-cased words and one end per text; a null text is empty.
     ``training`` selects the rows to learn from.  ``base_score`` is the log10
     likelihood under token frequencies with half a count added to each and to one
-    unknown token; ``score`` is that of the context model.  Counts cover every
-    training text.  The context model keeps the ``max_contexts`` commonest
-    contexts.  Counts of common words travel to the tasks, those of all others
-    are joined.  Without training texts all words are unknown.  Rows with a null
+    unknown token; ``score`` is that of the context model.  Both cover
+    every training text, and the context model every context in them.  Counts and
+    costs of common words travel to the tasks, those of all others are joined.  Without training texts all words are unknown.  Rows with a null
     id are left out; ids must not repeat.
     """
     spark = docs.sparkSession
     docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    learned = docs.filter("training")
-    words = stored(count_words(learned), "words")
-    vocabulary = stored(hashed(words), "vocabulary")
-    n_texts = learned.count()
-    total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    blocks = stored(word_blocks(count_words(docs)), "words")
+    n_texts = docs.filter("training").count()
+    pairs = count_pairs(blocks, n_texts)
+    vocabulary = stored(charge_words(blocks, pairs), "vocabulary")
+    total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n, v = total + n_texts, kinds + (n_texts > 0)
-    shared = spark.sparkContext.broadcast((trie_nodes(count_contexts(words), n_texts, max_contexts), *_common(vocabulary, common_words)))
+    shared = spark.sparkContext.broadcast(_common(vocabulary, common_words))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, hashes, counts = shared.value
-        model, common = CodeLengths(nodes), CommonWords(hashes, counts)
+        common = CommonWords(*shared.value)
         for batch, texts in text_blocks(batches, "text"):
             found = Words(texts, NOT_SPACE)
             own = found.hashes().view(np.int64)
-            count = common.find(own)
+            count, cost = common.find(own)
             owner = np.repeat(np.arange(len(texts)), np.diff(found.first))
             rare = count == 0
             at = np.flatnonzero(rare)
@@ -244,20 +301,23 @@ def score_texts(
                     "n_common": np.bincount(owner[~rare], minlength=len(texts)).astype(np.int64),
                     "common_sum": pa.array(np.bincount(owner[~rare], np.log10(count[~rare] + 0.5), len(texts)), pa.float64()),
                     "rare": pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(own[at])),
-                    "score": model.score(found),
+                    "common_cost": pa.array(np.bincount(owner, cost, len(texts)), pa.float64()),
                 }
             )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    scored = docs.select("doc", "text").mapInArrow(score, f"doc {kind}, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>, score double")
+    scored = docs.select("doc", "text").mapInArrow(score, f"doc {kind}, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>, common_cost double")
     scored = stored(scored, "scored")
     rare = scored.select("doc", F.explode("rare").alias("hash")).groupBy("doc", "hash").agg(F.count("*").alias("times"))
-    rare = rare.join(vocabulary, "hash", "left")
+    rare = rare.join(vocabulary, "hash")
     rare = rare.groupBy(F.col("doc").alias("_doc")).agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum"),
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
+        F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("rare_sum"),
+        F.sum(F.col("times") * F.col("cost")).alias("rare_cost"),
     )
     end = float(np.log10(n_texts + 0.5))
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)
     base = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + end - F.col("n_tokens") * float(np.log10(n + 0.5 * (v + 1)))
-    return scored.join(rare, F.col("doc") == F.col("_doc"), "left").select("doc", "n_tokens", known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    text_end = float(code_lengths(np.array([_TEXT_END]), np.zeros(1), pairs)[0])
+    by_context = F.col("common_cost") + F.coalesce("rare_cost", F.lit(0.0)) + text_end
+    return scored.join(rare, F.col("doc") == F.col("_doc"), "left").select("doc", "n_tokens", known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), by_context.alias("score"))

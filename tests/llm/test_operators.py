@@ -232,13 +232,57 @@ def test_scores(docs):
             assert got[i].score < 0
 
 
+def _context_scores(texts: dict[int, str], learned: list[int]) -> dict[int, float]:
+    """log10 likelihoods under all contexts of up to 6 bytes in the words of the texts learned."""
+    seen = collections.defaultdict(collections.Counter)
+
+    def contexts(word: bytes, i: int) -> list[bytes]:
+        before = b"\0" + word[:i]
+        return [before[len(before) - k :] for k in range(min(len(before), 6) + 1)]
+
+    for i in learned:
+        for word in [w + b"\1" for w in texts[i].encode().split()] + [b"\2"]:
+            for at, symbol in enumerate(word):
+                for context in contexts(word, at):
+                    seen[context][symbol] += 1
+
+    def chance(known: list[bytes], symbol: int, ruled_out: set[int]) -> float:
+        if not known:
+            return 1 / (256 - len(ruled_out))
+        counts = {s: n for s, n in seen[known[-1]].items() if s not in ruled_out}
+        if symbol in counts:
+            return (counts[symbol] - 0.5) / sum(counts.values())
+        escape = len(counts) / (2 * sum(counts.values())) if counts else 1
+        return escape * chance(known[:-1], symbol, ruled_out | set(counts))
+
+    def cost(word: bytes) -> float:
+        return sum(math.log10(chance([c for c in contexts(word, at) if c in seen], symbol, set())) for at, symbol in enumerate(word))
+
+    return {i: sum(cost(w + b"\1") for w in t.encode().split()) + cost(b"\2") for i, t in texts.items()}
+
+
+def test_context_scores_use_every_context(spark):
+    draw = random.Random(5)
+    texts = {i: " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=draw.randint(1, 9))) for _ in range(500)) for i in range(40)}
+    texts |= {40: texts[0][:900], 41: "", 42: "ßß abc"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = _context_scores(texts, list(range(30)))
+    for common_words in (0, 500_000):
+        got = {r.doc: r.score for r in scoring.score_texts(table, F.col("doc_id") < 30, common_words=common_words).collect()}
+        assert got == pytest.approx(expected)
+
+
 def test_context_model_is_a_distribution():
     import numpy as np
 
-    nodes = np.array([[0, 0, 97, 3], [0, 0, 98, 2], [0, 0, 1, 4], [1, 0, 97, 3], [1, 97, 98, 2], [1, 97, 1, 1], [2, 97, 98, 2]])
-    model = scoring.CodeLengths(nodes)
-    others = np.delete(np.arange(len(model.cost)), model.start)
-    assert (10.0 ** model.cost[others]).sum(1) == pytest.approx(1, abs=1e-4)
+    event, owner = scoring.events(b"a\nab\nb\nabcabcabd\n")
+    n = np.array([1, 2, 0, 3])[owner]
+    pairs = np.bincount(event & 0xFFFF, n, 1 << 16).reshape(256, 256)
+    pairs[0, 2] = 4
+    for context in np.unique(event >> 8):
+        every = np.concatenate([event, context << 8 | np.arange(256)])
+        cost = scoring.code_lengths(every, np.concatenate([n, np.zeros(256)]), pairs)
+        assert (10.0 ** cost[len(event) :]).sum() == pytest.approx(1)
 
 
 def test_empty_tables(spark, docs):
