@@ -162,15 +162,15 @@ def _cuts(top: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     return np.minimum(top * 4**level, (1 << 32) - 1)
 
 
-def _meetings(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(key, id) for the ids that share a key with others."""
+def _meetings(keys: np.ndarray, ids: np.ndarray, least: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """(key, id), each once, for the keys that at least so many ids have."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
     keys, ids = keys[new[: len(keys)]], ids[new[: len(ids)]]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     size = np.diff(np.append(starts, len(keys)))
-    shared = np.repeat(size > 1, size)
+    shared = np.repeat(size >= least, size)
     return keys[shared], ids[shared]
 
 
@@ -225,7 +225,7 @@ def _totals(described: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
 
 
 def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarray, levels: dict[int, int], buckets: int, crowd: int) -> DataFrame:
-    """(key, set_id): the sets of each segment that several share."""
+    """(key, set_id), each once: the sets of each segment that several share, and of those whose members are in over ``crowd`` documents."""
     shared = docs.sparkSession.sparkContext.broadcast((counts, levels))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,9 +235,9 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
             keys, owner, cost = joiner.signatures(sets, counts, levels)
             ids = sets.set_ids()[owner]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            # The sets of a very common segment are spread over more buckets.
+            # The sets of a very common segment are spread over more buckets, copies of one set in one bucket.
             crowded = cost > crowd
-            bucket[crowded] = buckets + (ids[crowded].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            bucket[crowded] = buckets + (mixed(keys[crowded] ^ ids[crowded].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             bucket, keys, ids = bucket[order], keys[order], ids[order]
             starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
@@ -254,8 +254,7 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         spread = rows["bucket"].iloc[0] >= buckets
         keys, ids = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("keys", "ids"))
-        if not spread:  # else other buckets hold more sets of these segments
-            keys, ids = _meetings(keys, ids)
+        keys, ids = _meetings(keys, ids, 1 if spread else 2)  # other buckets hold more sets of spread segments
         return pd.DataFrame({"key": keys, "set_id": ids})
 
     rows = docs.select("text").mapInArrow(index, "bucket bigint, keys binary, ids binary")

@@ -152,7 +152,8 @@ def test_near_copies_are_grouped_exactly(docs):
     assert got == _near_groups(BYTES)
 
 
-def test_near_copies_in_a_group_around_the_threshold(spark):
+@pytest.mark.parametrize(("copies_of_each", "crowd"), [(1, 1_000_000), (2, 0)])
+def test_near_copies_in_a_group_around_the_threshold(spark, copies_of_each, crowd):
     draw = random.Random(8)
     words = ["".join(draw.choices("abcde", k=4)) for _ in range(300)]
     base, texts = draw.choices(words, k=150), {}
@@ -160,13 +161,23 @@ def test_near_copies_in_a_group_around_the_threshold(spark):
         changed = list(base)
         for _ in range(draw.randint(1, 12)):
             changed[draw.randrange(150)] = draw.choice(words[:3])
-        texts[i] = " ".join(changed)
+        texts |= {i + 150 * k: " ".join(changed) for k in range(copies_of_each)}
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r.doc: (r.n_shingles, r.component) for r in near_copies.group_near_copies(table).collect()}
+    got = {r.doc: (r.n_shingles, r.component) for r in near_copies.group_near_copies(table, crowd=crowd).collect()}
     assert got == _near_groups({i: t.encode() for i, t in texts.items()})
     assert 10 < len({component for _, component in got.values()}) < 140
 
 
+def test_copies_of_a_text_meet_once_in_crowded_segments(spark):
+    texts = {i: " ".join(f"w{k}" for k in range(60 + i % 2)) for i in range(400)}
+    table = spark.createDataFrame(list(texts.items()), "doc string, text string")
+    joiner = near_copies.Joiner(75)
+    counts, levels = near_copies._totals(near_copies._describe(table, 5, joiner))
+    met = near_copies._candidates(table, 5, joiner, counts, levels, 12, 0)
+    assert 0 < met.count() == met.distinct().count()
+    assert {r.component for r in near_copies.group_near_copies(table, "doc", crowd=0).collect()} == {"0"}
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(90, 70), (90, 70)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect() if r.node != r.component}
