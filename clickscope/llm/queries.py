@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.copies import find_copies
 from clickscope.llm.decontaminate import mark_benchmark_words
+from clickscope.llm.fingerprints import alike, with_fingerprints, with_following
 from clickscope.llm.language import identify_language
 from clickscope.llm.lines import drop_shared_lines
 from clickscope.llm.mixing import plan_mixture
 from clickscope.llm.near_copies import group_near_copies
+from clickscope.llm.negatives import mine_hard_negatives
 from clickscope.llm.passages import drop_repeated_passages
 from clickscope.llm.quality import score_quality
 from clickscope.llm.scoring import score_texts
@@ -103,3 +105,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scored = score_texts(docs, fold(5) != 1).withColumnRenamed("doc", "doc_id")
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each document's fingerprint is to that of an edited version and to that of the next document.
+
+    The edited version ends in the beginning of the next document instead of its own last third.
+    """
+    docs = with_following(table(spark, data_dir, "documents"))
+    third = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.left("text", F.length("text") - third), F.left("following", third))
+    docs = docs.select("doc", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"), "following")
+    docs = docs.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
+    found = with_fingerprints(docs, {"text": "fingerprint", "edited": "edited_fingerprint", "following": "next_fingerprint"})
+    near = [alike("fingerprint", "edited_fingerprint").alias("near_edited"), alike("fingerprint", "next_fingerprint").alias("near_next")]
+    return found.select(F.col("doc").alias("doc_id"), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", *near)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, where every seventh has a wrong label."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    mined = mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+    ids = [F.col(c).alias(f"{c}_id") for c in ("anchor", "positive")]
+    return mined.select(*ids, "rank", F.col("negative").alias("negative_id"), "positive_score", "negative_score")
