@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickscope.llm.words import mixed, text_blocks
 
 MOST_CHUNKS = 64
+_FEW_CHUNKS = 12
 _LEAST_LEVEL = 2  # chunks of 4 bytes on average
 _WINDOW = 8
 _VALUE = np.random.default_rng(8).integers(1 << 16, 1 << 32, 256, np.uint64).astype(np.uint32)
@@ -52,23 +53,27 @@ def fingerprints(texts: list[bytes]) -> list[str]:
     inside = (owner >= 0) & (ends < (starts + sizes)[owner] - 1)  # a text's last byte ends a chunk in any case
     ends, owner = ends[inside], owner[inside]
     level = 32 - np.frexp(hashes[ends].astype(np.float64))[1]
-    counts = np.bincount(owner * 33 + level, minlength=33 * len(texts)).reshape(len(texts), 33)
-    chunks = counts[:, ::-1].cumsum(1)[:, ::-1] + (sizes > 0)[:, None]
-    size = np.maximum((chunks > MOST_CHUNKS).sum(1), _LEAST_LEVEL)
+    counts = np.bincount(owner * 33 + level, minlength=33 * len(texts)).reshape(len(texts), 33)[:, ::-1].cumsum(1)[:, ::-1]
+    # By length, a text has 24 to 48 chunks; where repetition leaves it far fewer, smaller blocks are taken.
+    size = np.clip(np.ceil(np.log2(np.maximum(sizes, 1) / 48)).astype(np.int64), _LEAST_LEVEL, 31)
+    while (few := (size > _LEAST_LEVEL) & (counts[np.arange(len(texts)), size] < _FEW_CHUNKS)).any():
+        size -= few
     hashes[(starts + sizes)[:, None] + np.arange(len(gap))] = 0  # gaps belong to no chunk
-    kept = level >= size[owner]
-    ends, owner, level = ends[kept], owner[kept], level[kept]
+    fine, coarse = (_signatures(hashes, starts, sizes, ends, owner, level >= least[owner]) for least in (size, size + 1))
+    return [f"{s}:{a}:{b}" for s, a, b in zip(size.tolist(), fine, coarse, strict=True)]
+
+
+def _signatures(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray, owner: np.ndarray, kept: np.ndarray) -> list[str]:
+    """A character per chunk of each text; the last of ``MOST_CHUNKS`` takes all that is left."""
+    ends, owner = ends[kept], owner[kept]
+    first = np.searchsorted(owner, owner)
+    early = np.arange(len(owner)) - first < MOST_CHUNKS - 1
     filled = np.flatnonzero(sizes)
-    at = np.concatenate([starts[filled], ends + 1])
-    order = np.argsort(at, kind="stable")
-    owner = np.concatenate([filled, owner])[order]
-    coarse = np.concatenate([np.full(len(filled), 99), level])[order] > size[owner]
-    sums = np.add.reduceat(hashes.astype(np.uint64), at[order]) if len(at) else np.zeros(0, np.uint64)
-    fine_text, first = _characters(sums), np.searchsorted(owner, np.arange(len(texts) + 1))
-    coarse_at = np.flatnonzero(coarse)
-    coarse_text = _characters(np.add.reduceat(sums, coarse_at)) if len(coarse_at) else ""
-    coarse_first = np.searchsorted(owner[coarse_at], np.arange(len(texts) + 1))
-    return [f"{s}:{fine_text[a:b]}:{coarse_text[c:d]}" for s, a, b, c, d in zip(size.tolist(), first, first[1:], coarse_first, coarse_first[1:], strict=False)]
+    at, owner = np.concatenate([starts[filled], ends[early] + 1]), np.concatenate([filled, owner[early]])
+    order = np.argsort(at)
+    characters = _characters(np.add.reduceat(hashes, at[order], dtype=np.uint64)) if len(at) else ""
+    limits = np.searchsorted(owner[order], np.arange(len(starts) + 1))
+    return [characters[a:b] for a, b in zip(limits, limits[1:], strict=False)]
 
 
 def _characters(sums: np.ndarray) -> str:

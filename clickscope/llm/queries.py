@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm.alignment import align_tokens, rate_links
 from clickscope.llm.copies import find_copies
 from clickscope.llm.decontaminate import mark_benchmark_words
 from clickscope.llm.fingerprints import alike, with_fingerprints, with_following
@@ -21,6 +22,7 @@ from clickscope.llm.negatives import mine_hard_negatives
 from clickscope.llm.passages import drop_repeated_passages
 from clickscope.llm.quality import score_quality
 from clickscope.llm.scoring import score_texts
+from clickscope.llm.storage import stored
 from clickscope.llm.tokens import count_tokens
 
 TOKEN_LIMIT = 1024
@@ -129,3 +131,12 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     mined = mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
     ids = [F.col(c).alias(f"{c}_id") for c in ("anchor", "positive")]
     return mined.select(*ids, "rank", F.col("negative").alias("negative_id"), "positive_score", "negative_score")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up over each document, and how common their links are in all documents."""
+    models = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(table(spark, data_dir, "documents"), *models)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    rated = rate_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+    return rated.select(F.col("doc").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
