@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 from clickscope.operators.pageflow import unpack_conversion_reports
 
 
-def latest_stored_rates(reports: DataFrame) -> DataFrame:
-    """(task_id, hop, stored_rate) with a hop stored several times for a task
-    taking its last rate: last in text order, and the last stored text when
-    a task was stored more than once (file order of the report table)."""
-    tagged = reports.selectExpr("*", "monotonically_increasing_id() AS _seq")
-    items = unpack_conversion_reports(tagged, keep=("_seq",))
-    return items.groupBy("task_id", "hop").agg(F.expr("max_by(rate, named_struct('q', _seq, 'p', position)) AS stored_rate"))
+def stored_rates(reports: DataFrame) -> DataFrame:
+    """Distinct (task_id, hop, stored_rate) over all stored texts of each task.
+
+    A hop listed twice in one text has its last rate there; a task's texts have
+    no order, so different rates from different texts all stay.
+    """
+    texts = reports.select("task_id", "convert_rate").distinct()
+    items = unpack_conversion_reports(texts, keep=("convert_rate",))
+    # A struct keeps a NULL rate that comes last from being passed over.
+    last = items.groupBy("task_id", "convert_rate", "hop").agg(F.expr("max(struct(position, rate)).rate AS stored_rate"))
+    return last.select("task_id", "hop", "stored_rate").distinct()
 
 
 def conversion_report_check(stored_reports: DataFrame, computed_rates: DataFrame) -> DataFrame:
-    """Hops whose stored and recomputed rates differ (two NULLs are equal),
-    or that exist on one side only, with status ``differs``,
-    ``only_stored`` or ``only_computed``.
+    """Stored rates that differ from the recomputed rate of their hop (two
+    NULLs are equal), and hops that exist on one side only, with status
+    ``differs``, ``only_stored`` or ``only_computed``.
 
     Both sides are a few rows per task, so the full outer join is cheap.
     """
-    stored = latest_stored_rates(stored_reports).selectExpr("*", "TRUE AS _s")
-    computed = computed_rates.groupBy("task_id", "hop").agg(F.expr("max_by(rate, step) AS computed_rate"))
+    stored = stored_rates(stored_reports).selectExpr("*", "TRUE AS _s")
+    computed = computed_rates.groupBy("task_id", "hop").agg(F.expr("max(struct(step, rate)).rate AS computed_rate"))
     both = stored.join(computed.selectExpr("*", "TRUE AS _c"), ["task_id", "hop"], "full_outer")
     status = (
         "CASE WHEN _c IS NULL THEN 'only_stored' WHEN _s IS NULL THEN 'only_computed' "

@@ -131,8 +131,7 @@ def run_session_analysis_job(
     cohort = inputs.cohort.persist(StorageLevel.MEMORY_AND_DISK)
     details = inputs.details.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for table, rows in job.report_frames().items():
-            writers.replace_task_rows(rows, report_dir, table, task_id)
+        writers.replace_task_reports(job.report_frames(), report_dir, task_id)
     finally:
         details.unpersist()
         cohort.unpersist()

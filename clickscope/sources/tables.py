@@ -1,10 +1,12 @@
-"""Access to the shop's tables stored as Parquet under one directory."""
+"""Access to the shop's tables: Parquet under one directory, catalog tables, or frames."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscope import schemas
 from clickscope.sources.actions import normalize_actions, read_typed_actions
@@ -27,17 +29,32 @@ class ShopTables:
     log typed and validated on the fly; with ``typed_actions_path`` the
     table stored by the ingest job instead, which is parsed once and whose
     date partitions a task's date range prunes.
+
+    ``given`` replaces files by table name: a text is the name of a catalog
+    table (``shop.visit_actions``), a frame is used as it is, such as a task
+    table read from a database.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, typed_actions_path: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        typed_actions_path: str | None = None,
+        given: Mapping[str, str | DataFrame] | None = None,
+    ):
         self.spark = spark
         self.base_dir = base_dir
         self.typed_actions_path = typed_actions_path
+        self.given = dict(given or {})
 
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            source = self.given[name]
+            frame = self.spark.table(source) if isinstance(source, str) else source
+            return frame.select(*[F.col(f.name).cast(f.dataType) for f in _DECLARED[name].fields])
         reader = self.spark.read
         if name in _DECLARED:
             reader = reader.schema(_DECLARED[name])

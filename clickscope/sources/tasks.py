@@ -151,13 +151,17 @@ def task_lookup(tasks: DataFrame, task_id: int) -> DataFrame:
     return spark.createDataFrame(rows[:1], schemas.TASKS)
 
 
+def read_tasks_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """The task table held in a relational database."""
+    tasks = spark.read.jdbc(url, table, properties=properties or {})
+    return tasks.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TASKS.fields])
+
+
 def task_lookup_jdbc(
     spark: SparkSession, url: str, table: str, task_id: int, properties: dict | None = None
 ) -> DataFrame:
     """:func:`task_lookup` over a task table held in a relational database."""
-    tasks = spark.read.jdbc(url, table, properties=properties or {})
-    tasks = tasks.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TASKS.fields])
-    return task_lookup(tasks, task_id)
+    return task_lookup(read_tasks_jdbc(spark, url, table, properties), task_id)
 
 
 def resolve_task(tasks: DataFrame, task_id: int) -> tuple[TaskParams, DataFrame]:
