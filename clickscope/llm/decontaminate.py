@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscope.llm.storage import stored
 from clickscope.llm.words import ALPHANUMERIC, Words, mixed, text_blocks, with_columns
 
 _TABLE_BITS = 20
@@ -137,7 +138,9 @@ def mark_benchmark_words(
     added = {"n_words": T.LongType(), "hits": spans, "items": T.ArrayType(T.StringType())}
     out = docs.drop(*added).withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
     blocks = _item_blocks(benchmark, item_col, item_text_col, block_chars)
-    for ids, texts in blocks if benchmark.head(1) else [([], [])]:
+    for block, (ids, texts) in enumerate(blocks if benchmark.head(1) else [([], [])]):
+        if block:
+            out = stored(out, "marked")  # so that a task never holds the tables of two blocks
         shared = docs.sparkSession.sparkContext.broadcast((ids, texts))
         out = out.mapInArrow(_marker(shared, text_col, window), out.schema)
     return out

@@ -100,14 +100,18 @@ class CrossParser:
 
 
 def language_samples(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, docs_per_language: int, sample_bytes: int) -> dict[str, bytes]:
-    """About ``sample_bytes`` of text per language, from the first ``docs_per_language`` documents in hash order."""
+    """About ``sample_bytes`` of text per language, from the first ``docs_per_language`` documents in hash order.
+
+    Each document gives a stretch from a place that a hash of its id chooses, as beginnings may be alike in all languages.
+    """
+    share = max(200, 2 * sample_bytes // docs_per_language)
     rows = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    rows = rows.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, sample_bytes).alias("text"), F.xxhash64(id_col).alias("place"))
+    start = F.pmod(F.xxhash64(F.lit("start"), id_col), F.greatest(F.length(text_col) - share + 1, F.lit(1))) + 1
+    rows = rows.select(F.col(lang_col).alias("lang"), F.substring(text_col, start.cast("int"), share).alias("text"), F.xxhash64(id_col).alias("place"))
     first = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))).filter(F.col("n") <= docs_per_language)
     samples: dict[str, bytes] = {}
     for row in first.orderBy("lang", "n").toLocalIterator():
-        share = row.text.encode()[: max(200, 2 * sample_bytes // docs_per_language)]
-        samples[row.lang] = (samples.get(row.lang, b"") + share + b" ")[:sample_bytes]
+        samples[row.lang] = (samples.get(row.lang, b"") + row.text.encode()[:share] + b" ")[:sample_bytes]
     return samples
 
 

@@ -107,9 +107,9 @@ class LineRuns:
 def shared_lines(keys: DataFrame, min_docs: int, batches: int, runs_per_level: int = 3) -> DataFrame:
     """(high, low, newest) of the lines in at least ``min_docs`` documents, from stored ``line_keys``."""
     spark = keys.sparkSession
-    steps = [i / batches for i in range(1, batches)]
-    cuts = keys.agg(F.percentile_approx("doc", steps, 1000)).first()[0] if steps else []
-    bounds = [None, *sorted(set(cuts or [])), None]
+    # Where batches end is only a matter of their sizes, so some lines are enough to choose it.
+    some = sorted(r.doc for r in keys.orderBy(F.xxhash64("doc", *_KEY)).limit(1000).collect())
+    bounds = [None, *sorted({some[len(some) * i // batches] for i in range(1, batches) if some}), None]
     runs = LineRuns(spark, int(spark.conf.get("spark.sql.shuffle.partitions")), runs_per_level)
     repeats = []
     for low, high in reversed(list(zip(bounds, bounds[1:], strict=False))):
@@ -157,8 +157,8 @@ def drop_shared_lines(
     keys = stored(line_keys(docs, id_col, text_col, min_chars).distinct(), "line-keys")
     shared = shared_lines(keys, min_docs, batches)
     drops = keys.join(shared, _KEY).filter(F.col("doc") < F.col("newest"))
-    drops = drops.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct(*_KEY)).alias("_drops"))
-    marked = docs.join(drops, docs[id_col] == drops["_doc"], "left").drop("_doc")
+    drops = drops.groupBy(F.col("doc").alias(id_col)).agg(F.collect_list(F.struct(*_KEY)).alias("_drops"))
+    marked = docs.join(drops, id_col, "left").select(*docs.columns, "_drops")
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches, text_col):

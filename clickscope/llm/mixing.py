@@ -121,7 +121,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The rows come sorted by shard and random order; a shard may span several files.
     """
     plan = plan_mixture(docs, id_col, text_col, source_col, seed=seed, **options)
-    copies = plan.select(F.col("doc").alias("_doc"), F.posexplode("draws").alias("_copy", "shard"))
-    drawn = docs.drop("shard", "_copy").join(copies, docs[id_col] == copies["_doc"]).drop("_doc")
-    drawn = drawn.withColumn("_order", _hash(seed + 2, id_col, "_copy"))
-    return drawn.repartitionByRange("shard", "_order").sortWithinPartitions("shard", "_order").drop("_copy", "_order")
+    copies = plan.select(F.col("doc").alias(id_col), F.posexplode("draws").alias("copy", "number"))
+    copies = copies.select(id_col, F.struct("number", "copy").alias("shard"))
+    docs = docs.drop("shard")
+    drawn = docs.join(copies, id_col).select(*docs.columns, "shard")
+    order = "shard.number", _hash(seed + 2, id_col, "shard.copy")
+    return drawn.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("shard", F.col("shard.number"))

@@ -58,8 +58,11 @@ def term_counts(texts: list[bytes]) -> np.ndarray:
 class NeighbourVote:
     """Labelled vectors in the space of their strongest ``dimensions``."""
 
-    def __init__(self, texts: list[bytes], labels: list[int], dimensions: int, neighbours: int):
+    def __init__(self, ids: list, texts: list[bytes], labels: list[int], dimensions: int, neighbours: int):
         self.labels, self.neighbours = np.array(labels, np.float64), min(neighbours, len(texts))
+        self.rows: dict = {}
+        for row, id_ in enumerate(ids):
+            self.rows.setdefault(id_, []).append(row)
         counts = term_counts(texts)
         self.weight = (np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
         weighted = self._weighted(counts)
@@ -74,16 +77,25 @@ class NeighbourVote:
     def _unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
-    def scores(self, texts: list[bytes], block: int = 256) -> np.ndarray:
-        """The share of label 1 among each text's neighbours, weighted by similarity; of all labels where none is similar."""
+    def scores(self, ids: list, texts: list[bytes], block: int = 256) -> np.ndarray:
+        """The share of label 1 among each text's neighbours, weighted by similarity; of all labels where none is similar.
+
+        A labelled document has no vote on itself.
+        """
         out = np.empty(len(texts))
         for i in range(0, len(texts), block):
             products = self._unit(self._weighted(term_counts(texts[i : i + block])) @ self.axes) @ self.vectors.T
+            rest = np.full(len(products), self.labels.mean())
+            for text, id_ in enumerate(ids[i : i + block]):
+                if own := self.rows.get(id_):
+                    products[text, own] = -1
+                    others = len(self.labels) - len(own)
+                    rest[text] = (self.labels.sum() - self.labels[own].sum()) / others if others else 0.5
             nearest = np.argpartition(-products, self.neighbours - 1, 1)[:, : self.neighbours]
             weight = np.maximum(np.take_along_axis(products, nearest, 1), 0).astype(np.float64) ** 4
             total = weight.sum(1)
             vote = (weight * self.labels[nearest]).sum(1) / np.maximum(total, 1e-12)
-            out[i : i + block] = np.where(total > 1e-9, vote, self.labels.mean())
+            out[i : i + block] = np.where(total > 1e-9, vote, rest)
         return np.clip(out, 0, 1)
 
 
@@ -103,8 +115,8 @@ def score_quality(
     ``labels`` holds a 0 or 1 in ``label_col`` for some ids of ``texts``.  The
     first ``max_labelled`` by a hash of the id are learned from; null labels and
     ids without a text are passed over.  Texts that resemble nothing, such as null and empty ones,
-    get the mean label; without any labels all get 0.5.  A column ``score`` is
-    replaced.
+    get the mean label; without any labels all get 0.5.  A document's own label
+    never enters its score.  A column ``score`` is replaced.
     """
     first = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
     first = first.orderBy(F.xxhash64("_id"), "_id", "label").limit(max_labelled)
@@ -112,7 +124,7 @@ def score_quality(
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["_id", "text", "label"])
-        vote = NeighbourVote([t.encode() for t in rows["text"]], rows["label"].tolist(), dimensions, neighbours)
+        vote = NeighbourVote(rows["_id"].tolist(), [t.encode() for t in rows["text"]], rows["label"].tolist(), dimensions, neighbours)
         return pd.DataFrame({"model": [pickle.dumps(vote)]})
 
     # One task learns from the bounded sample; only the small vectors reach the driver.
@@ -122,7 +134,7 @@ def score_quality(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pickle.loads(shared.value) if shared.value else None
         for batch, texts in text_blocks(batches, text_col):
-            yield with_columns(batch, score=pa.array(model.scores(texts) if model else np.full(len(texts), 0.5)))
+            yield with_columns(batch, score=pa.array(model.scores(batch.column(id_col).to_pylist(), texts) if model else np.full(len(texts), 0.5)))
 
     docs = docs.drop("score").withColumn("score", F.lit(None).cast("double"))
     return docs.mapInArrow(score, docs.schema)

@@ -66,5 +66,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         for batch, _ in text_blocks(batches, "text", 1 << 20):
             yield pa.RecordBatch.from_pydict({"content": batch.column("content"), "n_tokens": pa.array(count(batch.column("text").to_pylist()), pa.int64())})
 
-    docs.join(misses, "doc").select("content", "text").mapInArrow(encode, _CACHE).write.mode("append").parquet(folder)
+    # Where an id repeats with different texts, only the one that was missed has its digest.
+    docs.withColumn("content", content).join(misses, ["doc", "content"]).select("content", "text").mapInArrow(encode, _CACHE).write.mode("append").parquet(folder)
     return keyed.join(_cached(spark, folder), "content").select("doc", "n_bytes", "n_tokens")
