@@ -230,7 +230,7 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, levels = shared.value
-        for _, texts in text_blocks(batches, "text", 8 << 20):
+        for _, texts in text_blocks(batches, "text", 2 << 20):
             sets = Shingles(texts, shingle)
             keys, owner, cost = joiner.signatures(sets, counts, levels)
             ids = sets.set_ids()[owner]
