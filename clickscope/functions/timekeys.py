@@ -45,11 +45,6 @@ def is_before(a: str, b: str) -> str:
     return f"coalesce({a} < {b}, FALSE)"
 
 
-def is_after(a: str, b: str) -> str:
-    """SQL: timestamp ``a`` strictly after ``b``; FALSE if either is NULL."""
-    return f"coalesce({a} > {b}, FALSE)"
-
-
 def seconds_between(a: str, b: str) -> str:
     """SQL: ``a`` minus ``b`` in whole seconds; 0 if either is NULL."""
     return f"coalesce({_seconds(b, a)}, 0)"

@@ -36,11 +36,6 @@ class TaskInputs:
         if self.params.start_date is None:
             raise ValueError(f"task {self.task_id} has no start date")
 
-    def require_flow(self) -> tuple[int, ...]:
-        if self.params.target_page_flow is None:
-            raise ValueError(f"task {self.task_id} has no target page flow")
-        return self.params.target_page_flow
-
     @property
     def task_id_sql(self) -> str:
         return f"CAST({int(self.task_id)} AS BIGINT)"

@@ -68,6 +68,17 @@ def _session(spark, data_dir, task_id=SESSION_TASK) -> SessionReports:
     )
 
 
+def _session_from_stored_actions(spark, data_dir, report: str) -> SessionReports:
+    """Reports of the standard session task whose cohort and its actions are stored first, as several parts of the
+    detail reports start from them; the log is then read once for each of the two."""
+    job = _session(spark, data_dir)
+    for part in ("cohort", "details"):
+        frame, path = getattr(job.inputs, part), outputs.table_dir(spark, data_dir, f"{report}_{part}")
+        frame.write.mode("overwrite").parquet(path)
+        setattr(job.inputs, part, spark.read.schema(frame.schema).parquet(path))
+    return job
+
+
 def _whole_log_sessions(spark, data_dir) -> tuple[DataFrame, DataFrame]:
     t = _tables(spark, data_dir)
     actions = act.scan_actions_by_date(t.typed_actions(), *WHOLE_LOG)
@@ -324,12 +335,12 @@ def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_session_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _session(spark, data_dir).top_details
+    return _session_from_stored_actions(spark, data_dir, "top_session").top_details
 
 
 def session_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail rows of the sampled and the top sessions, also stored."""
-    rows = _session(spark, data_dir).detail_rows
+    rows = _session_from_stored_actions(spark, data_dir, "detail_report").detail_rows
     writers.replace_task_rows(rows, outputs.report_dir(spark, data_dir), "session_detail", SESSION_TASK)
     return writers.read_report(spark, outputs.report_dir(spark, data_dir), "session_detail", [SESSION_TASK])
 

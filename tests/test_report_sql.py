@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from clickscope.plans import named
+from clickscope.plans import insight_sql, insights, named
 from clickscope.plans import report_sql as sql
 from tests.comparison import diff, duck_rows, spark_rows
 
@@ -60,6 +60,10 @@ CASES = {
     "action_time_keys": (named.action_time_keys, sql.ACTION_TIME_KEYS),
     "daily_session_distribution": (named.daily_session_distribution, sql.DAILY_SESSION_DISTRIBUTION),
     "top_categories_per_day": (named.top_categories_per_day, sql.TOP_CATEGORIES_PER_DAY),
+    "user_retention": (insights.user_retention, insight_sql.USER_RETENTION),
+    "search_keyword_conversion": (insights.search_keyword_conversion, insight_sql.SEARCH_KEYWORD_CONVERSION),
+    "related_categories": (insights.related_categories, insight_sql.RELATED_CATEGORIES),
+    "audience_breakdown": (insights.audience_breakdown, insight_sql.AUDIENCE_BREAKDOWN),
     "unmatched_session_users": (named.unmatched_session_users, sql.UNMATCHED_SESSION_USERS),
 }
 
