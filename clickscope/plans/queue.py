@@ -34,12 +34,13 @@ def _run_task(tables: ShopTables, task_id: int, task_type: str | None, report_di
     return task_id, task_type, False, None, None
 
 
-def run_pending_tasks(tables: ShopTables, report_dir: str, at_once: int = 4) -> DataFrame:
+def run_pending_tasks(tables: ShopTables, report_dir: str, at_once: int = 1) -> DataFrame:
     """Run the session or page job of every task whose status is ``NEW`` and say how each ended.
 
     Each task's reports are those of its single job and replace its earlier
-    ones; other tasks' reports stay.  ``at_once`` tasks run at the same time, so that the
-    small last stages of one do not leave the cluster idle.  The status column is only
+    ones; other tasks' reports stay.  ``at_once`` tasks run at the same time: more than
+    one keeps the cluster busy during their small last stages, but each takes some
+    hundred megabytes of the driver's memory for its plans.  The status column is only
     read: whoever owns the queue marks the tasks done from the returned rows.
     """
     pending = defaultdict(list)
