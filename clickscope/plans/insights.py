@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.functions.sqltext import literal
-from clickscope.operators import affinity, behaviour, funnel, paths, visitors
+from clickscope.operators import affinity, behaviour, forecast, funnel, paths, visitors
 from clickscope.operators.sessions import session_rollup
 from clickscope.plans import outputs
 from clickscope.plans.ingest import run_ingest_action_log
@@ -22,8 +22,8 @@ from clickscope.sources.tables import ShopTables
 from clickscope.sources.tasks import resolve_task
 from clickscope.sources.users import scan_user_info
 
-#: Day from which recommendations are to be used; what came before it is learned from.
-RECOMMEND_FROM = dt.date(2026, 3, 25)
+#: Day from which recommendations and forecasts are to be used; what came before it is learned from.
+FORECAST_FROM = dt.date(2026, 3, 25)
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,12 @@ def related_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories to recommend to each user, learned from all clicks before the standard day."""
-    return affinity.recommend_categories(_actions(spark, data_dir).where(f"date < {literal(RECOMMEND_FROM, 'DATE')}"))
+    return affinity.recommend_categories(_actions(spark, data_dir).where(f"date < {literal(FORECAST_FROM, 'DATE')}"))
+
+
+def payment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each user is to pay in the week from the standard day on."""
+    return forecast.forecast_payments(_actions(spark, data_dir), FORECAST_FROM)
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
