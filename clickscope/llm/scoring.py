@@ -1,17 +1,18 @@
 """Language-model scores of documents by prediction by partial matching.
 
-The model is a trie of byte contexts inside words, up to ``ORDER`` bytes back or
-to the word's start.  Where a context has not seen a byte, it escapes to the next
-shorter one, in which the bytes already ruled out no longer count.  No context
-reaches across words, so each distinct word is charged once and a document's
-score is the sum over its words.  The trie grows with the texts and is never in
-one place: contexts that end in the same two bytes are worked out together.
+The model is a trie of byte contexts, up to ``ORDER`` symbols back or to the
+text's start; they run across words.  Where a context has not seen a symbol, it
+escapes to the next shorter one, in which the symbols already ruled out no longer
+count.  The trie grows with the texts and is never in one place: contexts of up
+to two symbols are shared with all tasks, longer ones that end in the same three
+symbols are worked out together.  Each block of texts asks for its distinct
+events (a symbol after its context) and sums up the answers per text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,85 +25,67 @@ from clickscope.llm.storage import stored
 from clickscope.llm.words import NOT_SPACE, Words, mixed, text_blocks
 
 ORDER = 6
-_PAD, _WORD_END, _TEXT_END, _SYMBOLS = 0, 1, 2, 256
+_WORD_END, _TEXT_END, _SYMBOLS = 1, 2, 256  # 0 pads contexts before a text's start
 _BYTES = np.arange(256)
-#: A symbol for each byte: white space ends a word, A-Z count as a-z; 0-2 stand in for bytes that never remain.
+#: A symbol for each byte: white space ends a word, 255 (in no UTF-8 text) ends a text, A-Z count as a-z; 0-2 stand in for bytes that never remain.
 _CODE = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _CODE[[0, 1, 2]] = [65, 66, 67]
 _CODE[~NOT_SPACE] = _WORD_END
-_BUCKETS = 512
+_CODE[255] = _TEXT_END
 
 
-def count_words(docs: DataFrame, most: int = 400_000) -> DataFrame:
-    """(word, n): all words of ``docs``, and how often each occurs in ``training`` rows; a task holds about ``most`` at a time."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """(hash, n): how often each word occurs in the ``training`` rows of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        for batch, texts in text_blocks(batches, "text", 1 << 20):
-            training = batch.column("training").to_pylist()
-            seen.update(b"\n".join([t for t, learn in zip(texts, training, strict=True) if learn]).lower().split())
-            others = b"\n".join([t for t, learn in zip(texts, training, strict=True) if not learn]).lower().split()
-            seen.update(dict.fromkeys(others, 0))
-            if len(seen) > most:
-                yield from _word_batches(seen)
-                seen.clear()
-        yield from _word_batches(seen)
+        for _, texts in text_blocks(batches, "text"):
+            found, n = np.unique(Words(texts, NOT_SPACE).hashes().view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"hash": found, "n": n})
 
-    return docs.select("text", "training").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.filter("training").select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _word_batches(seen: Counter[bytes], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
-    words, counts = list(seen), np.fromiter(seen.values(), np.int64, len(seen))
-    for i in range(0, len(words), rows):
-        yield pa.RecordBatch.from_pydict({"word": pa.array(words[i : i + rows], pa.binary()), "n": counts[i : i + rows]})
+def joined(texts: list[bytes]) -> bytes:
+    """Texts in one piece: a newline after each word, 255 after each text."""
+    return b"".join(b"\n".join([*text.split(), b"\xff"]) for text in texts)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return Words(words, NOT_SPACE).hashes().view(np.int64)
-
-
-def word_blocks(vocabulary: DataFrame, limit: int = 2 << 20) -> DataFrame:
-    """(block, words, n): the words of (word, n), each ended by a newline, about ``limit`` bytes a row."""
+def joined_blocks(docs: DataFrame, limit: int = 4 << 20) -> DataFrame:
+    """(block, docs, learned, texts): the texts of (doc, text, training), about ``limit`` bytes a row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, words, n, size = TaskContext.get().partitionId() << 32, [], [], 0
-        for batch, more in text_blocks(batches, "word", limit):
-            if size > limit:
-                yield _block(block, words, n)
-                block, words, n, size = block + 1, [], [], 0
-            words += more
-            n.append(batch.column("n").to_numpy(zero_copy_only=False))
-            size += sum(map(len, more)) + len(more)
-        if words:
-            yield _block(block, words, n)
-
-    return vocabulary.mapInArrow(pack, "block bigint, words binary, n binary")
+        first = TaskContext.get().partitionId() << 32
+        for block, (batch, texts) in enumerate(text_blocks(batches, "text", limit), first):
+            ids = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), batch.column("doc"))
+            learned = batch.column("training").to_numpy(zero_copy_only=False).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"block": [block], "docs": ids, "learned": [learned.tobytes()], "texts": [joined(texts)]})
 
-
-def _block(block: int, words: list[bytes], n: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"block": [block], "words": [b"\n".join([*words, b""])], "n": [np.concatenate(n).tobytes()]})
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.mapInArrow(pack, f"block bigint, docs array<{kind}>, learned binary, texts binary")
 
 
-def events(words: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(event, word number) for each byte of words ended by newlines.
+def events(texts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(event, text number) for each byte of :func:`joined` texts.
 
     An event holds a symbol in its lowest byte and the ``ORDER`` symbols before
-    it in the next ones, the nearest lowest, with pads before the word's start.
+    it in the next ones, the nearest lowest, with pads before the text's start.
     """
-    codes = _CODE[np.frombuffer(words, np.uint8)].astype(np.int64)
-    ends = codes == _WORD_END
-    owner = np.cumsum(ends) - ends
-    place = np.arange(len(codes)) - np.append(0, np.flatnonzero(ends) + 1)[owner]
+    codes = _CODE[np.frombuffer(texts, np.uint8)].astype(np.int64)
+    ends = np.flatnonzero(codes == _TEXT_END)
+    starts = np.append(0, ends + 1)[:-1]
     event = codes.copy()
     for back in range(1, ORDER + 1):
-        event[back:] |= np.where(place[back:] >= back, codes[:-back], _PAD) << 8 * back
-    return event, owner
+        event[back:] |= codes[:-back] << 8 * back
+    for place in range(ORDER):
+        at = (starts + place)[starts + place <= ends]
+        event[at] &= (1 << 8 * (place + 1)) - 1
+    return event, np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(np.append(-1, ends)))
 
 
-def _dealt(event: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _dealt(event: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(distinct events by bucket, their buckets, where each bucket starts, place of each given event among them)."""
     distinct, at = np.unique(event, return_inverse=True)
-    bucket = (mixed((distinct >> 8 & 0xFFFF).astype(np.uint64)) % np.uint64(_BUCKETS)).astype(np.int64)
+    bucket = (mixed((distinct >> 8 & 0xFFFFFF).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
@@ -116,87 +99,113 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, values[at], 0)
 
 
-def code_lengths(event: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+class Level(NamedTuple):
+    """All contexts of one length: their events with counts, and per context what it and the next shorter one saw.
+
+    ``rest`` and ``rest_kinds`` count what the shorter context saw besides the symbols seen here.
+    """
+
+    found: np.ndarray
+    times: np.ndarray
+    nodes: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    rest: np.ndarray
+    rest_kinds: np.ndarray
+
+
+def _level(event: np.ndarray, n: np.ndarray, order: int, outer: Level | None) -> Level:
+    """The contexts of ``order`` symbols in learned events; ``outer`` has those one shorter."""
+    own = event & ((1 << 8 * (order + 1)) - 1)
+    if order:
+        # A context at a text's start holds one pad before its symbols, so that it differs from the same symbols later on.
+        inside = own >> 8 * (order - 1) > 0
+        own, n = own[inside], n[inside]
+    found, to = np.unique(own, return_inverse=True)
+    times = np.bincount(to, n, len(found))
+    nodes, first = np.unique(found >> 8, return_index=True)
+    if not len(found):
+        return Level(found, times, nodes, times, times, times, times)
+    total, kinds = np.add.reduceat(times, first), np.diff(np.append(first, len(found)))
+    if outer is None:
+        return Level(found, times, nodes, total, kinds, np.zeros(1), _SYMBOLS - kinds)
+    shorter = (1 << 8 * order) - 1
+    ruled_out = np.add.reduceat(_look_up(outer.found, outer.times, found & shorter), first)
+    rest = _look_up(outer.nodes, outer.total, nodes & shorter >> 8) - ruled_out
+    return Level(found, times, nodes, total, kinds, rest, _look_up(outer.nodes, outer.kinds, nodes & shorter >> 8) - kinds)
+
+
+def short_contexts(event: np.ndarray, n: np.ndarray) -> list[Level]:
+    """The levels of up to two symbols, from all learned events and their counts; a text's end counts as seen once if nothing is."""
+    if not len(event):
+        event, n = np.array([_TEXT_END]), np.ones(1)
+    levels: list[Level] = []
+    for order in range(3):
+        levels.append(_level(event, n, order, levels[-1] if levels else None))
+    return levels
+
+
+def code_lengths(event: np.ndarray, n: np.ndarray, short: list[Level]) -> np.ndarray:
     """log10 of the probability of each event's symbol after its context.
 
     ``n`` says how often each event was learned.  All events learned whose
-    contexts end in the same two symbols must be given.  ``pairs[a, b]`` counts
-    symbol b after a over everything learned.
+    contexts end in the same three symbols must be given; ``short`` has the
+    shorter contexts of everything learned.
     """
     distinct, at = np.unique(event, return_inverse=True)
     n = np.bincount(at, n, len(distinct))
-    symbol = distinct & 255
-    # The empty context.
-    times = pairs.sum(0)
-    total, kinds = times.sum(), np.count_nonzero(times)
-    before, escaped = times[symbol], np.full(len(distinct), 1 / max(1, _SYMBOLS - kinds))
+    learned, times = distinct[n > 0], n[n > 0]
+    level = short[0]
+    before = _look_up(level.found, level.times, distinct & 255)
+    total, kinds = level.total[0], level.kinds[0]
+    escaped = np.full(len(distinct), 1 / max(1, _SYMBOLS - kinds))
     chance = np.where(before > 0, (before - 0.5) / total, kinds / (2 * total) * escaped)
-    outer_events, outer_times = np.arange(_SYMBOLS), times
-    outer_nodes, outer_total, outer_kinds = np.zeros(1, np.int64), np.array([total]), np.array([kinds])
     for order in range(1, ORDER + 1):
-        own = distinct & ((1 << 8 * (order + 1)) - 1)
-        if order == 1:
-            found = np.flatnonzero(pairs)
-            times = pairs.ravel()[found]
-        else:
-            # A context of a word's first bytes holds one pad before them, so that it differs from the same bytes later in a word.
-            learned = (n > 0) & (own >> 8 * (order - 1) > 0)
-            found, to = np.unique(own[learned], return_inverse=True)
-            times = np.bincount(to, n[learned], len(found))
-        if not len(found):
+        level = short[order] if order < len(short) else _level(learned, times, order, level)
+        if not len(level.found):
             break
-        nodes, first = np.unique(found >> 8, return_index=True)
-        total, kinds = np.add.reduceat(times, first), np.diff(np.append(first, len(found)))
-        # What the next shorter context has seen besides the symbols seen here.
-        shorter = (1 << 8 * order) - 1
-        ruled_out = np.add.reduceat(_look_up(outer_events, outer_times, found & shorter), first)
-        rest = _look_up(outer_nodes, outer_total, nodes & shorter >> 8) - ruled_out
-        rest_kinds = _look_up(outer_nodes, outer_kinds, nodes & shorter >> 8) - kinds
-
-        seen = _look_up(found, times, own)
-        total_, kinds_, rest_, rest_kinds_ = (_look_up(nodes, x, own >> 8) for x in (total, kinds, rest, rest_kinds))
-        lower = np.where(rest_kinds_ > 0, rest_kinds_ / np.maximum(2 * rest_, 1), 1) * escaped
-        lower = np.where(before > 0, (before - 0.5) / np.maximum(rest_, 1), lower)
-        here = np.where(seen > 0, (seen - 0.5) / np.maximum(total_, 1), kinds_ / np.maximum(2 * total_, 1) * lower)
-        known = total_ > 0
+        own = distinct & ((1 << 8 * (order + 1)) - 1)
+        seen = _look_up(level.found, level.times, own)
+        node = np.minimum(np.searchsorted(level.nodes, own >> 8), len(level.nodes) - 1)
+        known = level.nodes[node] == own >> 8
+        total, kinds, rest, rest_kinds = (x[node] for x in (level.total, level.kinds, level.rest, level.rest_kinds))
+        lower = np.where(rest_kinds > 0, rest_kinds / np.maximum(2 * rest, 1), 1) * escaped
+        lower = np.where(before > 0, (before - 0.5) / np.maximum(rest, 1), lower)
+        here = np.where(seen > 0, (seen - 0.5) / total, kinds / (2 * total) * lower)
         escaped, chance, before = np.where(known, lower, escaped), np.where(known, here, chance), seen
-        outer_events, outer_times, outer_nodes, outer_total, outer_kinds = found, times, nodes, total, kinds
     return np.log10(chance)[at]
 
 
-def count_pairs(blocks: DataFrame, n_texts: int) -> np.ndarray:
-    """How often each symbol follows each other one; a text ends where a word might begin."""
+def count_short_contexts(blocks: DataFrame) -> list[Level]:
+    """:func:`short_contexts` of the learned texts; three symbols have at most 2**24 values, and texts use few of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_SYMBOLS**2, np.int64)
         for batch in batches:
-            for words, n in zip(batch.column("words").to_pylist(), batch.column("n").to_pylist(), strict=True):
-                event, owner = events(words)
-                total += np.bincount(event & 0xFFFF, np.frombuffer(n, np.int64)[owner], len(total)).astype(np.int64)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pair, "n": total[pair]})
+            for texts, learned in zip(batch.column("texts").to_pylist(), batch.column("learned").to_pylist(), strict=True):
+                event, owner = events(texts)
+                n = np.bincount(event[np.frombuffer(learned, bool)[owner]] & 0xFFFFFF)
+                found = np.flatnonzero(n)
+                yield pa.RecordBatch.from_pydict({"event": found, "n": n[found]})
 
-    found = blocks.select("words", "n").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(_SYMBOLS**2)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(_SYMBOLS, _SYMBOLS)
-    pairs[_PAD, _TEXT_END] = max(1, n_texts)
-    return pairs
+    counted = blocks.select("texts", "learned").mapInArrow(count, "event bigint, n bigint")
+    found = counted.groupBy("event").agg(F.sum("n").alias("n")).toArrow()
+    return short_contexts(found["event"].to_numpy(), found["n"].to_numpy())
 
 
-def charge_words(blocks: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """(hash, n, cost) of the words in ``blocks``: log10 of each word's probability, its end included.
+def charge_texts(blocks: DataFrame, short: list[Level]) -> DataFrame:
+    """(doc, score) of the texts in ``blocks``: log10 of each text's probability, its end included.
 
     Each block asks for its distinct events and gets their code lengths back in the same order.
     """
-    shared = blocks.sparkSession.sparkContext.broadcast(pairs)
+    shared = blocks.sparkSession.sparkContext.broadcast(short)
+    buckets = 512 + blocks.count() // 4
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, n in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "n")), strict=True):
-                event, owner = events(words)
-                distinct, bucket, starts, at = _dealt(event)
-                times = np.bincount(at, np.frombuffer(n, np.int64)[owner], len(distinct)).astype(np.int64)
+            for block, texts, learned in zip(*(batch.column(c).to_pylist() for c in ("block", "texts", "learned")), strict=True):
+                event, owner = events(texts)
+                distinct, bucket, starts, at = _dealt(event, buckets)
+                times = np.bincount(at[np.frombuffer(learned, bool)[owner]], minlength=len(distinct)).astype(np.uint32)
                 spans = list(zip(starts, [*starts[1:], len(distinct)], strict=True))
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -208,45 +217,43 @@ def charge_words(blocks: DataFrame, pairs: np.ndarray) -> DataFrame:
                 )
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        event, n = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("events", "n"))
-        cost = code_lengths(event, n, shared.value)
+        event, n = np.frombuffer(b"".join(rows["events"]), np.int64), np.frombuffer(b"".join(rows["n"]), np.uint32)
+        cost = code_lengths(event, n, shared.value).astype(np.float32)
         ends = np.cumsum([len(e) // 8 for e in rows["events"]])
         return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "cost": [c.tobytes() for c in np.split(cost, ends[:-1])]})
 
     def settle(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        words = block["words"].iloc[0]
-        event, owner = events(words)
-        cost = np.frombuffer(b"".join(answers.sort_values("bucket")["cost"]), np.float64)
-        cost = np.bincount(owner, cost[_dealt(event)[3]])
-        return pd.DataFrame({"hash": word_hashes(words.split(b"\n")[:-1]), "n": np.frombuffer(block["n"].iloc[0], np.int64), "cost": cost})
+        event, owner = events(block["texts"].iloc[0])
+        cost = np.frombuffer(b"".join(answers.sort_values("bucket")["cost"]), np.float32)
+        return pd.DataFrame({"doc": block["docs"].iloc[0], "score": np.bincount(owner, cost[_dealt(event, buckets)[3]])})
 
-    asked = blocks.mapInArrow(ask, "bucket bigint, block bigint, events binary, n binary")
+    asked = blocks.select("block", "texts", "learned").mapInArrow(ask, "bucket bigint, block bigint, events binary, n binary")
     answers = asked.groupBy("bucket").applyInPandas(answer, "block bigint, bucket bigint, cost binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(settle, "hash bigint, n bigint, cost double")
+    kind = blocks.schema["docs"].dataType.elementType.simpleString()
+    texts = blocks.select("block", "docs", "texts").groupBy("block")
+    return texts.cogroup(answers.groupBy("block")).applyInPandas(settle, f"doc {kind}, score double")
 
 
 class CommonWords:
-    """Counts and costs of common words by hash, in slots; a word that has lost its slot to a commoner one isn't found."""
+    """Counts of common words by hash, in slots; a word that has lost its slot to a commoner one isn't found."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, costs: np.ndarray, bits: int = 20):
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, bits: int = 20):
         order = np.argsort(counts, kind="stable")
         self.bits, self.hash, self.count = np.uint64(64 - bits), np.zeros(1 << bits, np.int64), np.zeros(1 << bits, np.int64)
-        self.cost = np.zeros(1 << bits)
         slots = self._slots(hashes[order])
-        self.hash[slots], self.count[slots], self.cost[slots] = hashes[order], counts[order], costs[order]
+        self.hash[slots], self.count[slots] = hashes[order], counts[order]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.uint64) >> self.bits
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count and cost of each word; 0 where it isn't found."""
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each word; 0 where it isn't found."""
         slots = self._slots(hashes)
-        found = self.hash[slots] == hashes
-        return np.where(found, self.count[slots], 0), np.where(found, self.cost[slots], 0)
+        return np.where(self.hash[slots] == hashes, self.count[slots], 0)
 
 
-def _common(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, counts and costs of the words above the smallest count that at most ``most`` words exceed."""
+def _common(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the words above the smallest count that at most ``most`` words exceed."""
     least, words = 1, 0
     for row in vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(most).toLocalIterator():
         words += row["count"]
@@ -254,7 +261,7 @@ def _common(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, n
             least = row["n"] + 1
             break
     found = vocabulary.filter(F.col("n") >= least).toArrow()
-    return found["hash"].to_numpy(), found["n"].to_numpy(), found["cost"].to_numpy()
+    return found["hash"].to_numpy(), found["n"].to_numpy()
 
 
 def score_texts(
@@ -269,18 +276,17 @@ def score_texts(
     Tokens are lower-cased words and one end per text; a null text is empty.
     ``training`` selects the rows to learn from.  ``base_score`` is the log10
     likelihood under token frequencies with half a count added to each and to one
-    unknown token; ``score`` is that of the context model.  Both cover
-    every training text, and the context model every context in them.  Counts and
-    costs of common words travel to the tasks, those of all others are joined.  Without training texts all words are unknown.  Rows with a null
-    id are left out; ids must not repeat.
+    unknown token; ``score`` is that of the context model.  Both cover every
+    training text, and the context model every context in them.  Counts of common
+    words travel to the tasks, those of all others are joined.  Without training
+    texts all words are unknown.  Rows with a null id are left out; ids must not
+    repeat.
     """
     spark = docs.sparkSession
     docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    blocks = stored(word_blocks(count_words(docs)), "words")
+    vocabulary = stored(count_words(docs), "vocabulary")
     n_texts = docs.filter("training").count()
-    pairs = count_pairs(blocks, n_texts)
-    vocabulary = stored(charge_words(blocks, pairs), "vocabulary")
-    total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, v = total + n_texts, kinds + (n_texts > 0)
     shared = spark.sparkContext.broadcast(_common(vocabulary, common_words))
 
@@ -289,7 +295,7 @@ def score_texts(
         for batch, texts in text_blocks(batches, "text"):
             found = Words(texts, NOT_SPACE)
             own = found.hashes().view(np.int64)
-            count, cost = common.find(own)
+            count = common.find(own)
             owner = np.repeat(np.arange(len(texts)), np.diff(found.first))
             rare = count == 0
             at = np.flatnonzero(rare)
@@ -301,23 +307,21 @@ def score_texts(
                     "n_common": np.bincount(owner[~rare], minlength=len(texts)).astype(np.int64),
                     "common_sum": pa.array(np.bincount(owner[~rare], np.log10(count[~rare] + 0.5), len(texts)), pa.float64()),
                     "rare": pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(own[at])),
-                    "common_cost": pa.array(np.bincount(owner, cost, len(texts)), pa.float64()),
                 }
             )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    scored = docs.select("doc", "text").mapInArrow(score, f"doc {kind}, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>, common_cost double")
+    scored = docs.select("doc", "text").mapInArrow(score, f"doc {kind}, n_tokens bigint, n_common bigint, common_sum double, rare array<bigint>")
     scored = stored(scored, "scored")
     rare = scored.select("doc", F.explode("rare").alias("hash")).groupBy("doc", "hash").agg(F.count("*").alias("times"))
-    rare = rare.join(vocabulary, "hash")
+    rare = rare.join(vocabulary, "hash", "left").fillna(0, ["n"])
     rare = rare.groupBy(F.col("doc").alias("_doc")).agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
         F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("rare_sum"),
-        F.sum(F.col("times") * F.col("cost")).alias("rare_cost"),
     )
     end = float(np.log10(n_texts + 0.5))
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)
     base = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + end - F.col("n_tokens") * float(np.log10(n + 0.5 * (v + 1)))
-    text_end = float(code_lengths(np.array([_TEXT_END]), np.zeros(1), pairs)[0])
-    by_context = F.col("common_cost") + F.coalesce("rare_cost", F.lit(0.0)) + text_end
-    return scored.join(rare, F.col("doc") == F.col("_doc"), "left").select("doc", "n_tokens", known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), by_context.alias("score"))
+    scored = scored.join(rare, F.col("doc") == F.col("_doc"), "left").select("doc", "n_tokens", known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"))
+    blocks = stored(joined_blocks(docs), "texts")
+    return scored.join(charge_texts(blocks, count_short_contexts(blocks)), "doc")

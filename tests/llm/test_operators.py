@@ -244,18 +244,21 @@ def test_scores(docs):
 
 
 def _context_scores(texts: dict[int, str], learned: list[int]) -> dict[int, float]:
-    """log10 likelihoods under all contexts of up to 6 bytes in the words of the texts learned."""
+    """log10 likelihoods under all contexts of up to 6 symbols, across words, in the texts learned."""
     seen = collections.defaultdict(collections.Counter)
 
-    def contexts(word: bytes, i: int) -> list[bytes]:
-        before = b"\0" + word[:i]
+    def symbols(i: int) -> bytes:
+        return b"".join(w + b"\1" for w in texts[i].encode().split()) + b"\2"
+
+    def contexts(text: bytes, i: int) -> list[bytes]:
+        before = b"\0" + text[:i]
         return [before[len(before) - k :] for k in range(min(len(before), 6) + 1)]
 
     for i in learned:
-        for word in [w + b"\1" for w in texts[i].encode().split()] + [b"\2"]:
-            for at, symbol in enumerate(word):
-                for context in contexts(word, at):
-                    seen[context][symbol] += 1
+        text = symbols(i)
+        for at, symbol in enumerate(text):
+            for context in contexts(text, at):
+                seen[context][symbol] += 1
 
     def chance(known: list[bytes], symbol: int, ruled_out: set[int]) -> float:
         if not known:
@@ -266,10 +269,10 @@ def _context_scores(texts: dict[int, str], learned: list[int]) -> dict[int, floa
         escape = len(counts) / (2 * sum(counts.values())) if counts else 1
         return escape * chance(known[:-1], symbol, ruled_out | set(counts))
 
-    def cost(word: bytes) -> float:
-        return sum(math.log10(chance([c for c in contexts(word, at) if c in seen], symbol, set())) for at, symbol in enumerate(word))
+    def cost(text: bytes) -> float:
+        return sum(math.log10(chance([c for c in contexts(text, at) if c in seen], symbol, set())) for at, symbol in enumerate(text))
 
-    return {i: sum(cost(w + b"\1") for w in t.encode().split()) + cost(b"\2") for i, t in texts.items()}
+    return {i: cost(symbols(i)) for i in texts}
 
 
 def test_context_scores_use_every_context(spark):
@@ -278,21 +281,28 @@ def test_context_scores_use_every_context(spark):
     texts |= {40: texts[0][:900], 41: "", 42: "ßß abc"}
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     expected = _context_scores(texts, list(range(30)))
-    for common_words in (0, 500_000):
-        got = {r.doc: r.score for r in scoring.score_texts(table, F.col("doc_id") < 30, common_words=common_words).collect()}
-        assert got == pytest.approx(expected)
+    got = {r.doc: r.score for r in scoring.score_texts(table, F.col("doc_id") < 30).collect()}
+    assert got == pytest.approx(expected)
+
+
+def test_contexts_across_words_beat_word_counts(spark, data_root):
+    """On texts that were not learned and hold no unknown word."""
+    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    got = scoring.score_texts(table, ~held_out).join(table.filter(held_out), F.col("doc") == F.col("doc_id"))
+    score, base, n = got.filter("n_known = n_tokens AND n_tokens > 1").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
+    assert n > 20 and score > base
 
 
 def test_context_model_is_a_distribution():
     import numpy as np
 
-    event, owner = scoring.events(b"a\nab\nb\nabcabcabd\n")
-    n = np.array([1, 2, 0, 3])[owner]
-    pairs = np.bincount(event & 0xFFFF, n, 1 << 16).reshape(256, 256)
-    pairs[0, 2] = 4
+    event, owner = scoring.events(scoring.joined([b"a b", b"ab", b"", b"b a b", b"abcabcabd ab a"]))
+    n = np.array([1, 2, 1, 0, 3])[owner]
+    short = scoring.short_contexts(event[n > 0], n[n > 0])
     for context in np.unique(event >> 8):
         every = np.concatenate([event, context << 8 | np.arange(256)])
-        cost = scoring.code_lengths(every, np.concatenate([n, np.zeros(256)]), pairs)
+        cost = scoring.code_lengths(every, np.concatenate([n, np.zeros(256)]), short)
         assert (10.0 ** cost[len(event) :]).sum() == pytest.approx(1)
 
 
