@@ -45,26 +45,37 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.filter("training").select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The values compressed, with first bytes, second bytes and so on apart, as neighbours differ in few of them."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return planes.nbytes.to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).ravel().view(kind)
+
+
 def joined(texts: list[bytes]) -> bytes:
     """Texts in one piece: a newline after each word, 255 after each text."""
     return b"".join(b"\n".join([*text.split(), b"\xff"]) for text in texts)
 
 
 def joined_blocks(docs: DataFrame, limit: int = 4 << 20) -> DataFrame:
-    """(block, docs, learned, texts): the texts of (doc, text, training), about ``limit`` bytes a row."""
+    """(block, docs, learned, texts): the texts of (doc, text, training), packed, about ``limit`` bytes a row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for block, (batch, texts) in enumerate(text_blocks(batches, "text", limit), first):
             ids = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), batch.column("doc"))
             learned = batch.column("training").to_numpy(zero_copy_only=False).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"block": [block], "docs": ids, "learned": [learned.tobytes()], "texts": [joined(texts)]})
+            yield pa.RecordBatch.from_pydict({"block": [block], "docs": ids, "learned": [learned.tobytes()], "texts": [_packed(np.frombuffer(joined(texts), np.uint8))]})
 
     kind = docs.schema["doc"].dataType.simpleString()
     return docs.mapInArrow(pack, f"block bigint, docs array<{kind}>, learned binary, texts binary")
 
 
-def events(texts: bytes) -> tuple[np.ndarray, np.ndarray]:
+def events(texts: bytes | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(event, text number) for each byte of :func:`joined` texts.
 
     An event holds a symbol in its lowest byte and the ``ORDER`` symbols before
@@ -84,7 +95,9 @@ def events(texts: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _dealt(event: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(distinct events by bucket, their buckets, where each bucket starts, place of each given event among them)."""
-    distinct, at = np.unique(event, return_inverse=True)
+    # In order of the nearest symbols, which the events of a bucket share.
+    distinct, at = np.unique(event.view(np.uint64).byteswap(), return_inverse=True)
+    distinct = distinct.byteswap().view(np.int64)
     bucket = (mixed((distinct >> 8 & 0xFFFFFF).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     place = np.empty(len(order), np.int64)
@@ -182,7 +195,7 @@ def count_short_contexts(blocks: DataFrame) -> list[Level]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, learned in zip(batch.column("texts").to_pylist(), batch.column("learned").to_pylist(), strict=True):
-                event, owner = events(texts)
+                event, owner = events(_unpacked(texts, np.uint8))
                 n = np.bincount(event[np.frombuffer(learned, bool)[owner]] & 0xFFFFFF)
                 found = np.flatnonzero(n)
                 yield pa.RecordBatch.from_pydict({"event": found, "n": n[found]})
@@ -203,7 +216,7 @@ def charge_texts(blocks: DataFrame, short: list[Level]) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts, learned in zip(*(batch.column(c).to_pylist() for c in ("block", "texts", "learned")), strict=True):
-                event, owner = events(texts)
+                event, owner = events(_unpacked(texts, np.uint8))
                 distinct, bucket, starts, at = _dealt(event, buckets)
                 times = np.bincount(at[np.frombuffer(learned, bool)[owner]], minlength=len(distinct)).astype(np.uint32)
                 spans = list(zip(starts, [*starts[1:], len(distinct)], strict=True))
@@ -211,20 +224,21 @@ def charge_texts(blocks: DataFrame, short: list[Level]) -> DataFrame:
                     {
                         "bucket": bucket[starts],
                         "block": np.full(len(starts), block),
-                        "events": pa.array([distinct[s:e].tobytes() for s, e in spans], pa.binary()),
-                        "n": pa.array([times[s:e].tobytes() for s, e in spans], pa.binary()),
+                        "events": pa.array([_packed(distinct[s:e]) for s, e in spans], pa.binary()),
+                        "n": pa.array([_packed(times[s:e]) for s, e in spans], pa.binary()),
                     }
                 )
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        event, n = np.frombuffer(b"".join(rows["events"]), np.int64), np.frombuffer(b"".join(rows["n"]), np.uint32)
-        cost = code_lengths(event, n, shared.value).astype(np.float32)
-        ends = np.cumsum([len(e) // 8 for e in rows["events"]])
-        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "cost": [c.tobytes() for c in np.split(cost, ends[:-1])]})
+        asked = [_unpacked(e, np.int64) for e in rows["events"]]
+        n = np.concatenate([_unpacked(n, np.uint32) for n in rows["n"]])
+        cost = code_lengths(np.concatenate(asked), n, shared.value).astype(np.float32)
+        ends = np.cumsum([len(e) for e in asked])
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "cost": [_packed(c) for c in np.split(cost, ends[:-1])]})
 
     def settle(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        event, owner = events(block["texts"].iloc[0])
-        cost = np.frombuffer(b"".join(answers.sort_values("bucket")["cost"]), np.float32)
+        event, owner = events(_unpacked(block["texts"].iloc[0], np.uint8))
+        cost = np.concatenate([_unpacked(c, np.float32) for c in answers.sort_values("bucket")["cost"]])
         return pd.DataFrame({"doc": block["docs"].iloc[0], "score": np.bincount(owner, cost[_dealt(event, buckets)[3]])})
 
     asked = blocks.select("block", "texts", "learned").mapInArrow(ask, "bucket bigint, block bigint, events binary, n binary")
