@@ -78,3 +78,14 @@ def test_operators_on_empty_tables(spark, scratch):
     some = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     assert [r.score for r in quality.score_quality(some, some, labels).collect()] == [0.5]
     assert near_copies.group_near_copies(none).count() == passages.drop_repeated_passages(none).count() == 0
+
+
+def test_scores_of_odd_texts(spark):
+    """Textual ids, clashing columns, null, empty and one very long text; with and without anything learned."""
+    from clickscope.llm.scoring import score_texts
+
+    rows = [("a", None, 1, 2), ("b", "", 1, 2), ("c", " x  y\tX ", 1, 2), ("d", "x " * 300_000, 1, 2), (None, "x", 1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, doc int, score int")
+    for training in (F.lit(True), F.lit(None).cast("boolean")):
+        got = {r.doc: r.score for r in score_texts(docs, training).collect()}
+        assert got.keys() == {"a", "b", "c", "d"} and got["a"] == got["b"] and max(got.values()) <= 0
