@@ -15,7 +15,7 @@ from clickscope.operators import affinity, behaviour, forecast, funnel, paths, v
 from clickscope.operators.sessions import session_rollup
 from clickscope.plans import outputs
 from clickscope.plans.ingest import run_ingest_action_log
-from clickscope.plans.named import PAGE_TASK
+from clickscope.plans.named import page_task
 from clickscope.plans.page_job import page_reports_for_task
 from clickscope.plans.queue import run_pending_tasks
 from clickscope.sources.tables import ShopTables
@@ -53,7 +53,8 @@ def session_funnel_report(tables: ShopTables, task_id: int) -> DataFrame:
 
 def session_funnel_pv(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`session_funnel_report` of the standard page task."""
-    return session_funnel_report(ShopTables(spark, data_dir), PAGE_TASK)
+    tables = ShopTables(spark, data_dir)
+    return session_funnel_report(tables, page_task(tables))
 
 
 def related_categories(spark: SparkSession, data_dir: str) -> DataFrame:

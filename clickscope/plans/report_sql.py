@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from clickscope import schemas
 from clickscope.plans import named
+from clickscope.sources.tasks import PARAM_KEYS
 
 _TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}"
 _DAY_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -42,26 +43,46 @@ actions AS (
 )"""
 
 
-def _task(task_id: int) -> str:
+def _task(wanted: int, needs: str = "start_date IS NOT NULL") -> str:
+    """The task ``wanted``, or the next by id with readable parameters that fulfil ``needs``."""
+
     def first(key):
-        return f"NULLIF(json_extract_string(task_param, '$.{key}[0]'), '')"
+        return f"NULLIF(json_extract_string(param, '$.{key}[0]'), '')"
 
     def texts(key):
         return f"list_filter(string_split({first(key)}, ','), lambda x: x <> '')"
 
     def ints(key):
-        return f"list_transform(list_filter(string_split({first(key)}, ','), lambda x: trim(x) <> ''), lambda x: CAST(x AS BIGINT))"
+        return f"list_transform(list_filter(string_split({first(key)}, ','), lambda x: trim(x) <> ''), lambda x: TRY_CAST(x AS BIGINT))"
+
+    def day(key):
+        return f"CASE WHEN regexp_full_match({first(key)}, '{_DAY_RE}') THEN TRY_CAST({first(key)} AS DATE) END"
 
+    known = [
+        f"(COALESCE(json_type(param, '$.{key}'), 'NULL') = 'NULL' OR (json_type(param, '$.{key}') = 'ARRAY' "
+        f"AND len(list_filter(json_type(param, '$.{key}[*]'), lambda x: x <> 'VARCHAR')) = 0))"
+        for key in PARAM_KEYS
+    ]
+    typed = [f"({first(key)} IS NULL OR {day(key)} IS NOT NULL)" for key in ("startDate", "endDate")]
+    typed += [f"({first(key)} IS NULL OR TRY_CAST({first(key)} AS INTEGER) IS NOT NULL)" for key in ("startAge", "endAge")]
+    typed += [f"len(list_filter(COALESCE({ints(key)}, []), lambda x: x IS NULL)) = 0" for key in ("categoryIds", "targetPageFlow")]
     return f"""
-task AS (
+stored_tasks AS (
+  SELECT task_id, CASE WHEN json_valid(task_param) THEN task_param
+                       WHEN json_valid(replace(task_param, '''', '"')) THEN replace(task_param, '''', '"') END AS param
+  FROM tasks
+),
+readable AS (SELECT * FROM stored_tasks WHERE json_type(param) = 'OBJECT' AND {' AND '.join(known + typed)}),
+decoded AS (
   SELECT task_id,
-         CAST({first('startDate')} AS DATE) AS start_date, CAST({first('endDate')} AS DATE) AS end_date,
-         CAST({first('startAge')} AS INTEGER) AS start_age, CAST({first('endAge')} AS INTEGER) AS end_age,
+         {day('startDate')} AS start_date, {day('endDate')} AS end_date,
+         TRY_CAST({first('startAge')} AS INTEGER) AS start_age, TRY_CAST({first('endAge')} AS INTEGER) AS end_age,
          {texts('professionals')} AS professionals, {texts('cities')} AS cities, {first('sex')} AS sex,
          {texts('keywords')} AS keywords, {ints('categoryIds')} AS category_ids,
          {ints('targetPageFlow')} AS target_page_flow
-  FROM tasks WHERE task_id = {task_id}
-)"""
+  FROM readable
+),
+task AS (SELECT * FROM decoded WHERE {needs} ORDER BY task_id < {wanted}, task_id LIMIT 1)"""
 
 
 def _rollup(source: str) -> str:
@@ -90,8 +111,8 @@ profiles AS (SELECT {_PROFILE_COLS} FROM sessions s JOIN user_info u ON s.user_i
 """
 
 
-def _cohort(task_id: int) -> str:
-    return f"""WITH {_ACTIONS}, {_task(task_id)},
+def _cohort(wanted: int) -> str:
+    return f"""WITH {_ACTIONS}, {_task(wanted)},
 range_actions AS (
   SELECT a.* FROM actions a, task t
   WHERE a.date >= t.start_date AND (t.end_date IS NULL OR a.date <= t.end_date)
@@ -199,7 +220,7 @@ COHORT_DETAILS = _SESSION + "SELECT * FROM details"
 VISIT_LENGTH_HISTOGRAM = _histogram("visit_length", "visit_length", _VISIT)
 STEP_LENGTH_HISTOGRAM = _histogram("step_length", "step_length", _STEP)
 SESSION_AGGR_STAT = _SESSION + (
-    f"SELECT CAST({named.SESSION_TASK} AS BIGINT) AS task_id, * FROM ({_stat_columns('cohort')})"
+    f"SELECT (SELECT task_id FROM task) AS task_id, * FROM ({_stat_columns('cohort')})"
 )
 RESOLVE_TASK = f"WITH {_task(named.SESSION_TASK)} SELECT * FROM task"
 TASK_LOOKUP = f"SELECT * FROM tasks WHERE task_id = {named.SESSION_TASK}"
@@ -235,7 +256,7 @@ HOURLY_SESSION_COUNTS = _SESSION + _SAMPLE + "SELECT * FROM hourly"
 HOURLY_SAMPLE_QUOTAS = _SESSION + _SAMPLE + "SELECT * FROM quotas"
 STRATIFIED_SESSION_SAMPLE = _SESSION + _SAMPLE + "SELECT * FROM sample"
 SESSION_RANDOM_EXTRACT = _SESSION + _SAMPLE + f"""
-SELECT CAST({named.SESSION_TASK} AS BIGINT) AS task_id, session_id,
+SELECT (SELECT task_id FROM task) AS task_id, session_id,
        strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time,
        NULLIF(array_to_string(search_keywords, ','), '') AS search_keywords,
        NULLIF(array_to_string(click_category_ids, ','), '') AS click_category_ids
@@ -256,7 +277,7 @@ counts AS (
   FROM events GROUP BY category_id
 ),
 top AS (
-  SELECT CAST({named.SESSION_TASK} AS BIGINT) AS task_id,
+  SELECT (SELECT task_id FROM task) AS task_id,
          CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS INTEGER) AS rank,
          category_id, click_count, order_count, pay_count
   FROM counts ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id LIMIT {named.TOP_CATEGORIES}
@@ -267,7 +288,7 @@ session_clicks AS (
 ),
 top_clicks AS (SELECT * FROM session_clicks WHERE category_id IN (SELECT category_id FROM top)),
 top_sessions AS (
-  SELECT CAST({named.SESSION_TASK} AS BIGINT) AS task_id, category_id, CAST(rank AS INTEGER) AS rank, session_id, click_count
+  SELECT (SELECT task_id FROM task) AS task_id, category_id, CAST(rank AS INTEGER) AS rank, session_id, click_count
   FROM (SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS rank
         FROM top_clicks)
   WHERE rank <= {named.TOP_SESSIONS}
@@ -298,7 +319,7 @@ def _detail_rows(source: str) -> str:
         f"NULLIF(array_to_string({c}, ','), '') AS {c}"
         for c in ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
     )
-    return f"""SELECT CAST({named.SESSION_TASK} AS BIGINT) AS task_id, user_id, session_id, page_id,
+    return f"""SELECT (SELECT task_id FROM task) AS task_id, user_id, session_id, page_id,
        strftime(action_time, '%Y-%m-%d %H:%M:%S') AS action_time, search_keyword, click_category_id,
        click_product_id, {lists} FROM {source}"""
 
@@ -314,7 +335,7 @@ SESSION_DETAIL_REPORT = (
 
 # --- page flow of the standard page task -----------------------------------
 
-_PAGE = f"""WITH {_ACTIONS}, {_task(named.PAGE_TASK)},
+_PAGE = f"""WITH {_ACTIONS}, {_task(named.PAGE_TASK, 'start_date IS NOT NULL AND target_page_flow IS NOT NULL')},
 range_actions AS (
   SELECT a.* FROM actions a, task t
   WHERE a.date >= t.start_date AND (t.end_date IS NULL OR a.date <= t.end_date)
@@ -352,12 +373,12 @@ stepped AS (
   FROM hops h JOIN split_pv p ON p.from_page = h.from_page AND p.to_page = h.to_page
 ),
 rates AS (
-  SELECT CAST({named.PAGE_TASK} AS BIGINT) AS task_id, step, hop, pv,
+  SELECT (SELECT task_id FROM task) AS task_id, step, hop, pv,
          {_half_up("CASE WHEN prev = 0 THEN NULL ELSE pv::DOUBLE / prev END")} AS rate
   FROM stepped
 ),
 packed AS (
-  SELECT CAST({named.PAGE_TASK} AS BIGINT) AS task_id,
+  SELECT (SELECT task_id FROM task) AS task_id,
          COALESCE(string_agg(hop || '=' || COALESCE(CAST(rate AS VARCHAR), ''), '|' ORDER BY first_step), '') AS convert_rate
   FROM (SELECT hop, min(step) AS first_step, arg_max(rate, step) AS rate FROM rates GROUP BY hop)
 )

@@ -69,6 +69,15 @@ TASKS = {
 }
 
 
+def tasks_frame(spark, tasks):
+    """The task table of ``tasks``, parameters by task id; None stands for a text that was cut off."""
+    rows = [
+        (tid, f"task {tid}", "2019-07-01 00:00:00", None, None, "session", "NEW", '{"startDate": ["' if p is None else json.dumps(p))
+        for tid, p in tasks.items()
+    ]
+    return spark.createDataFrame(rows, schemas.TASKS)
+
+
 def write_shop(spark, folder: str, actions=ACTIONS, users=USERS, tasks=TASKS, reports=()) -> ShopTables:
     """Write the tables as Parquet under ``folder`` (actions shuffled) and
     return a reader over them."""
@@ -80,13 +89,7 @@ def write_shop(spark, folder: str, actions=ACTIONS, users=USERS, tasks=TASKS, re
     spark.createDataFrame(list(users), schemas.USERS).write.mode("overwrite").parquet(
         os.path.join(folder, "user_info.parquet")
     )
-    task_rows = [
-        (tid, f"task {tid}", "2019-07-01 00:00:00", None, None, "session", "NEW", json.dumps(p))
-        for tid, p in tasks.items()
-    ]
-    spark.createDataFrame(task_rows, schemas.TASKS).write.mode("overwrite").parquet(
-        os.path.join(folder, "tasks.parquet")
-    )
+    tasks_frame(spark, tasks).write.mode("overwrite").parquet(os.path.join(folder, "tasks.parquet"))
     spark.createDataFrame(list(reports), schemas.SPLIT_RATE_REPORTS).write.mode("overwrite").parquet(
         os.path.join(folder, "split_rate_reports.parquet")
     )
