@@ -26,6 +26,7 @@ TASKS = {
 
 REPORTS = [
     "category_events",
+    "category_counts",
 ]
 
 
