@@ -27,6 +27,7 @@ TASKS = {
 REPORTS = [
     "category_events",
     "category_counts",
+    "category_order_counts",
 ]
 
 
