@@ -28,6 +28,7 @@ REPORTS = [
     "category_events",
     "category_counts",
     "category_order_counts",
+    "category_click_counts",
 ]
 
 
