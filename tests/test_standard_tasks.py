@@ -29,6 +29,7 @@ REPORTS = [
     "category_counts",
     "category_order_counts",
     "category_click_counts",
+    "distinct_categories",
 ]
 
 
