@@ -30,6 +30,7 @@ REPORTS = [
     "category_order_counts",
     "category_click_counts",
     "distinct_categories",
+    "category_pay_counts",
 ]
 
 
