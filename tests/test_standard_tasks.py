@@ -31,6 +31,7 @@ REPORTS = [
     "category_click_counts",
     "distinct_categories",
     "category_pay_counts",
+    "cohort_details",
 ]
 
 
