@@ -32,6 +32,7 @@ REPORTS = [
     "distinct_categories",
     "category_pay_counts",
     "cohort_details",
+    "hourly_sample_quotas",
 ]
 
 
