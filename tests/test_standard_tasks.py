@@ -33,6 +33,7 @@ REPORTS = [
     "category_pay_counts",
     "cohort_details",
     "hourly_sample_quotas",
+    "filter_sessions",
 ]
 
 
