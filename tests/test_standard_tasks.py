@@ -34,6 +34,7 @@ REPORTS = [
     "cohort_details",
     "hourly_sample_quotas",
     "filter_sessions",
+    "hourly_session_counts",
 ]
 
 
