@@ -35,6 +35,7 @@ REPORTS = [
     "hourly_sample_quotas",
     "filter_sessions",
     "hourly_session_counts",
+    "match_page_flow",
 ]
 
 
