@@ -38,6 +38,7 @@ REPORTS = [
     "match_page_flow",
     "page_conversion_rates",
     "page_conversion_job",
+    "page_split_convert_rate",
 ]
 
 
