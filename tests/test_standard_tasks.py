@@ -39,6 +39,7 @@ REPORTS = [
     "page_conversion_rates",
     "page_conversion_job",
     "page_split_convert_rate",
+    "page_split_pv",
 ]
 
 
