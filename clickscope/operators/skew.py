@@ -69,8 +69,8 @@ def salted_count(details: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     if salts < 1:
         raise ValueError("salts must be at least 1")
     clicks = details.where(F.col("click_category_id").isNotNull())
-    # The same row has the same salt on every recomputation; a session's clicks lie at different times.
-    salt = F.pmod(F.xxhash64("session_id", "action_time"), F.lit(salts))
+    # The same row has the same salt on every recomputation; a long session's clicks lie on different pages.
+    salt = F.pmod(F.xxhash64("session_id", "page_id"), F.lit(salts))
     stage1 = clicks.groupBy(F.col("click_category_id").alias("category_id"), salt.alias("_salt")).agg(
         F.count(F.lit(1)).alias("_n")
     )

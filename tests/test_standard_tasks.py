@@ -40,6 +40,7 @@ REPORTS = [
     "page_conversion_job",
     "page_split_convert_rate",
     "page_split_pv",
+    "salted_count",
 ]
 
 
