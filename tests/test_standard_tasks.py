@@ -41,6 +41,7 @@ REPORTS = [
     "page_split_convert_rate",
     "page_split_pv",
     "salted_count",
+    "page_transitions",
 ]
 
 
