@@ -42,6 +42,7 @@ REPORTS = [
     "page_split_pv",
     "salted_count",
     "page_transitions",
+    "sampled_session_details",
 ]
 
 
