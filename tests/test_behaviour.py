@@ -252,3 +252,10 @@ def test_frequent_page_paths(actions):
     rows = paths.frequent_page_paths(actions, 0.1).collect()
     assert {r.page_flow: r.session_count for r in rows} == expected
     assert all(r.share == r.session_count / len(sessions) for r in rows)
+
+
+def test_frequent_page_paths_hold_few_sessions_at_once(actions, monkeypatch):
+    expected = sorted(paths.frequent_page_paths(actions, 0.1).collect())
+    monkeypatch.setattr(paths, "_SESSIONS", 5)
+    monkeypatch.setattr(paths, "_CELLS", 40)
+    assert sorted(paths.frequent_page_paths(actions, 0.1).collect()) == expected
