@@ -14,7 +14,8 @@ def run_ingest_action_log(spark: SparkSession, raw: DataFrame, table_path: str,
     Both tables are overwritten, so a rerun over the same input replaces
     them rather than adding rows.  Returns the stored typed table.
     """
-    normalize_actions(raw).write.mode("overwrite").partitionBy("date").parquet(table_path)
+    # A writer sorts its rows by date, all in one go; brought together by date first, they come in parts of even size.
+    normalize_actions(raw).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(table_path)
     action_log_quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
     return read_typed_actions(spark, table_path)
 

@@ -6,10 +6,12 @@ import os
 
 import pytest
 
+from clickscope import schemas
+from clickscope.plans.ingest import run_ingest_action_log
 from clickscope.plans.page_job import run_page_conversion_all_tasks, run_page_conversion_job
 from clickscope.plans.session_job import run_session_aggr_stat_all_tasks, run_session_analysis_job
 from clickscope.sinks.writers import read_report, replace_task_rows
-from tests.fixtures import write_shop
+from tests.fixtures import ACTIONS, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +101,11 @@ def test_empty_result_replaces_earlier_rows(spark, scratch):
         replace_task_rows(rows.selectExpr(f"{task_id}L AS task_id", "name"), out, "again", task_id)
     replace_task_rows(rows.limit(0), out, "again", 1)
     assert [tuple(r) for r in read_report(spark, out, "again").collect()] == [(2, "a")]
+
+
+def test_ingest_brings_each_day_together(spark, scratch):
+    table = os.path.join(scratch, "days_table")
+    raw = spark.createDataFrame(ACTIONS, schemas.RAW_ACTIONS).repartition(6)
+    assert run_ingest_action_log(spark, raw, table, os.path.join(scratch, "days_quarantine")).count() == len(ACTIONS)
+    files = {day: [f for f in os.listdir(os.path.join(table, day)) if f.endswith(".parquet")] for day in os.listdir(table) if day.startswith("date=")}
+    assert {day: len(found) for day, found in files.items()} == {"date=2019-07-09": 1, "date=2019-07-10": 1}
