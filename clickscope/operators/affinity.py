@@ -7,10 +7,16 @@ one very long session is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PART_SIZE = 64
+_CELLS = 1 << 21  # scores worked out at a time
 
 
 def pair_counts(sets: DataFrame, column: str, part_size: int = PART_SIZE) -> DataFrame:
@@ -51,6 +57,49 @@ def related_categories(sessions: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("category_id", "rank", "related_category_id", "both_sessions", "similarity")
 
 
+class Chances(NamedTuple):
+    """All categories in ascending order: their place by users who clicked them, the small score for
+    that, and their partners, of which ``first[i]`` to ``first[i + 1]`` are those of category i."""
+
+    categories: np.ndarray
+    place: np.ndarray
+    popularity: np.ndarray
+    first: np.ndarray
+    partner: np.ndarray
+    chance: np.ndarray
+
+    @classmethod
+    def of(cls, sizes: pa.Table, partners: pa.Table) -> Chances:
+        """From (category_id, n) and (category_id, other, chance)."""
+        sizes, partners = sizes.sort_by("category_id"), partners.sort_by([("category_id", "ascending"), ("other", "ascending")])
+        categories, n = sizes["category_id"].to_numpy(), sizes["n"].to_numpy()
+        place = np.empty(len(n), np.int64)
+        place[np.argsort(-n, kind="stable")] = np.arange(1, len(n) + 1)
+        first = np.searchsorted(partners["category_id"].to_numpy(), categories)
+        other = np.searchsorted(categories, partners["other"].to_numpy())
+        return cls(categories, place, 1e-9 * n / max(1, n.sum()), np.append(first, len(other)), other, partners["chance"].to_numpy())
+
+    def best(self, seen: np.ndarray, sizes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(user number, rank, category, score) of the ``k`` best new categories of users who clicked ``sizes`` categories each."""
+        users, width = len(sizes), len(self.categories)
+        own, owner = np.searchsorted(self.categories, seen), np.repeat(np.arange(users), sizes)
+        n = np.diff(self.first)[own]
+        partner = np.arange(n.sum()) + np.repeat(self.first[own] - np.cumsum(n) + n, n)
+        cell = np.repeat(owner * width, n) + self.partner[partner]
+        score = np.bincount(cell, self.chance[partner], users * width).reshape(users, width)
+        # Of the first size + k categories by popularity, at least k are new to the user; their score only breaks ties.
+        common = self.place <= sizes[:, None] + k
+        score = np.where(common, score + self.popularity, np.where(score > 0, score, -np.inf))
+        score[owner, own] = -np.inf
+        least = np.partition(score, max(0, width - k), axis=1)[:, max(0, width - k), None]
+        user, category = np.nonzero((score >= least) & (score > -np.inf))
+        order = np.lexsort((category, -score[user, category], user))
+        user, category = user[order], category[order]
+        rank = np.arange(1, len(user) + 1) - np.searchsorted(user, user)
+        user, category, rank = user[rank <= k], category[rank <= k], rank[rank <= k]
+        return user, rank, self.categories[category], score[user, category]
+
+
 def recommend_categories(actions: DataFrame, k: int = 10, neighbours: int = 100, doubt: float = 20.0) -> DataFrame:
     """For each user who clicked, the ``k`` best categories that they have not clicked (user_id, rank, category_id, score).
 
@@ -59,6 +108,9 @@ def recommend_categories(actions: DataFrame, k: int = 10, neighbours: int = 100,
     behind each chance, so that rarely clicked categories say less.  Each
     category lends its score to its ``neighbours`` strongest partners.  The most-clicked categories
     fill up what is left, so that nobody gets fewer than exist.
+
+    The chances, ``neighbours`` rows for each category of the shop, are worked out at
+    once and travel to all tasks; each user is then scored where their clicks are.
     """
     clicks = actions.where("user_id IS NOT NULL AND click_category_id IS NOT NULL")
     users = clicks.groupBy("user_id").agg(F.expr("array_sort(collect_set(click_category_id)) AS seen"))
@@ -66,20 +118,19 @@ def recommend_categories(actions: DataFrame, k: int = 10, neighbours: int = 100,
     pairs = pair_counts(users, "seen").selectExpr("n AS both", "inline(array(struct(a AS category_id, b AS other), struct(b AS category_id, a AS other)))")
     chances = pairs.join(sizes, "category_id").selectExpr("category_id", "other", f"both / (n + {float(doubt)}D) AS chance")
     order = "PARTITION BY category_id ORDER BY chance DESC, other"
-    chances = chances.selectExpr("*", f"row_number() OVER ({order}) AS _place").where(f"_place <= {int(neighbours)}")
-    owned = users.selectExpr("user_id", "explode(seen) AS category_id")
-    near = owned.join(chances, "category_id").selectExpr("user_id", "other AS category_id", "chance AS score")
-
-    # Of the first size(seen) + k categories by popularity, at least k are new to the user; their score only breaks ties.
-    total = sizes.agg(F.expr("sum(n) AS total"))
-    popular = sizes.join(F.broadcast(total)).selectExpr(
-        "category_id", "1e-9D * n / total AS score", "CAST(row_number() OVER (ORDER BY n DESC, category_id) AS INT) AS _place"
-    )
-    wanted = users.selectExpr("user_id", f"explode(sequence(1, size(seen) + {int(k)})) AS _place")
-    common = wanted.join(popular, "_place").select("user_id", "category_id", "score")
-
-    scored = near.unionByName(common).groupBy("user_id", "category_id").agg(F.expr("sum(score) AS score"))
-    new = scored.join(owned, ["user_id", "category_id"], "left_anti")
-    order = "PARTITION BY user_id ORDER BY score DESC, category_id"
-    ranked = new.selectExpr("*", f"CAST(row_number() OVER ({order}) AS INT) AS rank").where(f"rank <= {int(k)}")
-    return ranked.select("user_id", "rank", "category_id", "score")
+    chances = chances.selectExpr("*", f"row_number() OVER ({order}) AS _place").where(f"_place <= {int(neighbours)}").drop("_place")
+    shared = actions.sparkSession.sparkContext.broadcast(Chances.of(sizes.toArrow(), chances.toArrow()))
+
+    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            size = batch.column("seen").value_lengths().to_numpy()
+            block = np.cumsum(len(known.categories) + size.astype(np.int64) * neighbours) // _CELLS
+            starts = np.flatnonzero(np.diff(block, prepend=-1))
+            for low, high in zip(starts, [*starts[1:], len(size)], strict=True):
+                part = batch.slice(low, high - low)
+                user, rank, category, score = known.best(part.column("seen").flatten().to_numpy(), size[low:high], k)
+                ids = part.column("user_id").take(pa.array(user))
+                yield pa.RecordBatch.from_pydict({"user_id": ids, "rank": pa.array(rank, pa.int32()), "category_id": category, "score": score})
+
+    return users.mapInArrow(recommend, "user_id bigint, rank int, category_id bigint, score double")

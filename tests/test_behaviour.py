@@ -124,6 +124,18 @@ def test_recommendations_are_new_to_the_user_and_complete(actions):
         assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
 
 
+def test_recommendations_move_only_each_users_clicks(actions):
+    plan = affinity.recommend_categories(actions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_recommendations_rank_by_chance_then_popularity(spark):
+    rows = [(1, c) for c in (1, 2, 3)] + [(2, c) for c in (1, 2)] + [(3, 1), (4, 9), (5, 9), (5, 8), (6, 7)]
+    clicks = spark.createDataFrame(rows, "user_id long, click_category_id long")
+    found = affinity.recommend_categories(clicks, 3, doubt=0).where("user_id = 3").orderBy("rank").collect()
+    assert [(r.rank, r.category_id, round(r.score, 6)) for r in found] == [(1, 2, 0.666667), (2, 3, 0.333333), (3, 9, 0)]
+
+
 def test_recommendations_stay_in_a_group_of_users(spark):
     """A small group next to a large one; the groups click disjoint categories."""
     draw = random.Random(8)
