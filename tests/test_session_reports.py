@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.operators import categories as cat
 from clickscope.operators import distributions as dist
+from clickscope.operators import sessions as ses
 from clickscope.plans.context import TaskInputs
 from clickscope.plans.page_job import page_reports_for_task
 from clickscope.plans.session_job import SessionReports
@@ -155,3 +158,20 @@ def test_aggr_stat_counts_members_only(spark):
     assert got["d1"].visit_length_4s_6s_ratio == 0.5 and got["d1"].visit_length_30s_60s_ratio == 0.0
     assert got["d1"].step_length_1_3_ratio == 1.0 and got["d1"].step_length_10_30_ratio == 0.0
     assert got["d2"].session_count == 0 and got["d2"].visit_length_7s_9s_ratio is None
+
+
+def test_sessions_are_summarised_once_for_all_ranges_that_hold_the_same_days(spark):
+    day = [dt.date(2026, 3, d) for d in range(1, 8)]
+    visits = {"one": [2], "night": [2, 3], "long": [0, 2, 3, 6]}
+    rows = [(day[d], 10 - d, s, dt.datetime(2026, 3, d + 1, h), f"k{d}", d) for s, days in visits.items() for d in days for h in (8, 9)]
+    actions = spark.createDataFrame(rows, "date date, user_id long, session_id string, action_time timestamp_ntz, search_keyword string, click_category_id long")
+    spans = [(a, b) for i, a in enumerate(day) for b in [*day[i:], None]]
+    ranges = spark.createDataFrame(spans, "start_date date, end_date date")
+    merged = ses.merge_session_partials(ses.session_day_partials(actions), ranges).cache()
+    # Any neighbouring days of a session may be in a range: 1, 3 and 10 such sets.
+    assert merged.count() == 14
+    found = merged.join(ranges, F.expr(ses.span_condition())).collect()
+    for start, end in spans:
+        own = ses.session_rollup(actions.where(actions.date.between(start, end or day[-1])))
+        got = [tuple(r[c] for c in own.columns) for r in found if (r.start_date, r.end_date) == (start, end)]
+        assert sorted(got) == sorted(tuple(r) for r in own.collect())
