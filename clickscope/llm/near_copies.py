@@ -34,6 +34,7 @@ _TURNS, _CENTRES = 2, 4  # comparisons with central sets
 _RARE = 8  # sets that may have a rare member
 _BRIEF = 8  # numbers of 64 bits in a sketch of fixed length
 _FEW = 16  # sets of a segment that are paired in full
+_BLOCK = 1 << 20  # bytes of text cut into sets at a time, which takes some forty times as much memory
 _PLACE = [pow(0x9E3779B97F4A7C15, k + 2, 1 << 64) for k in range(64)]
 
 
@@ -181,21 +182,26 @@ def _describe(docs: DataFrame, shingle: int, joiner: Joiner) -> DataFrame:
     """A row per document with its set's name and size; then, per task, counts of shingles by hash and the levels needed."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, levels, kind = np.zeros(1 << _COUNT_BITS, np.int32), {}, None
-        for batch, texts in text_blocks(batches, "text"):
-            sets, kind = Shingles(texts, shingle), batch.schema.field("doc").type
-            np.add.at(counts, sets.hashes >> np.uint64(64 - _COUNT_BITS), 1)
-            for band, level in joiner.levels(sets).items():
-                levels[band] = max(level, levels.get(band, 0))
-            yield _set_rows(batch.column("doc"), sets.set_ids(), sets.sizes)
-        if kind is not None:
-            rows = np.split(counts, _COUNT_ROWS)
-            none = pa.nulls(_COUNT_ROWS, pa.int64())
-            yield _set_rows(pa.nulls(_COUNT_ROWS, kind), none, none, range(_COUNT_ROWS), [r.tobytes() for r in rows], [levels.items()] * _COUNT_ROWS)
+        return describe_sets(batches, shingle, joiner)
 
     return docs.mapInArrow(describe, _SETS.format(kind=docs.schema["doc"].dataType.simpleString()))
 
 
+def describe_sets(batches: Iterator[pa.RecordBatch], shingle: int, joiner: Joiner) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`_describe` for one task's (doc, text)."""
+    counts, levels, kind = np.zeros(1 << _COUNT_BITS, np.int32), {}, None
+    for batch, texts in text_blocks(batches, "text", _BLOCK):
+        sets, kind = Shingles(texts, shingle), batch.schema.field("doc").type
+        np.add.at(counts, sets.hashes >> np.uint64(64 - _COUNT_BITS), 1)
+        for band, level in joiner.levels(sets).items():
+            levels[band] = max(level, levels.get(band, 0))
+        yield _set_rows(batch.column("doc"), sets.set_ids(), sets.sizes)
+    if kind is not None:
+        rows = np.split(counts, _COUNT_ROWS)
+        none = pa.nulls(_COUNT_ROWS, pa.int64())
+        yield _set_rows(pa.nulls(_COUNT_ROWS, kind), none, none, range(_COUNT_ROWS), [r.tobytes() for r in rows], [levels.items()] * _COUNT_ROWS)
+
+
 def _set_rows(doc, set_id, n, part=None, counts=None, levels=None) -> pa.RecordBatch:
     none = [None] * len(doc)
     return pa.RecordBatch.from_pydict(
@@ -230,7 +236,7 @@ def _candidates(docs: DataFrame, shingle: int, joiner: Joiner, counts: np.ndarra
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, levels = shared.value
-        for _, texts in text_blocks(batches, "text", 2 << 20):
+        for _, texts in text_blocks(batches, "text", _BLOCK):
             sets = Shingles(texts, shingle)
             keys, owner, cost = joiner.signatures(sets, counts, levels)
             ids = sets.set_ids()[owner]
@@ -265,7 +271,7 @@ def _spelled(texts: DataFrame, shingle: int, sketched: bool) -> DataFrame:
     """(set_id, n, members, brief) of the sets of (set_id, text): their shingles, or else a few bits for each and a sketch of fixed length."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, own in text_blocks(batches, "text"):
+        for batch, own in text_blocks(batches, "text", _BLOCK):
             found = Shingles(own, shingle)
             members = [found.hashes[s:e] for s, e in zip(found.first, found.first[1:], strict=False)]
             yield pa.RecordBatch.from_pydict(
