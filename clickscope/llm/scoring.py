@@ -81,12 +81,14 @@ def events(texts: bytes | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     An event holds a symbol in its lowest byte and the ``ORDER`` symbols before
     it in the next ones, the nearest lowest, with pads before the text's start.
     """
-    codes = _CODE[np.frombuffer(texts, np.uint8)].astype(np.int64)
+    codes = _CODE[np.frombuffer(texts, np.uint8)]
     ends = np.flatnonzero(codes == _TEXT_END)
     starts = np.append(0, ends + 1)[:-1]
-    event = codes.copy()
+    event = np.zeros(len(codes), np.int64)
+    symbols = event.view(np.uint8).reshape(-1, 8)  # written in place, as a block's events are large
+    symbols[:, 0] = codes
     for back in range(1, ORDER + 1):
-        event[back:] |= codes[:-back] << 8 * back
+        symbols[back:, back] = codes[:-back]
     for place in range(ORDER):
         at = (starts + place)[starts + place <= ends]
         event[at] &= (1 << 8 * (place + 1)) - 1
@@ -96,12 +98,18 @@ def events(texts: bytes | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _dealt(event: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(distinct events by bucket, their buckets, where each bucket starts, place of each given event among them)."""
     # In order of the nearest symbols, which the events of a bucket share.
-    distinct, at = np.unique(event.view(np.uint64).byteswap(), return_inverse=True)
-    distinct = distinct.byteswap().view(np.int64)
+    distinct = event.view(np.uint64).byteswap()
+    order = np.argsort(distinct)
+    distinct = distinct[order]
+    new = np.append(True, distinct[1:] != distinct[:-1])[: len(distinct)]
+    at = np.empty(len(event), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    del order
+    distinct = distinct[new].byteswap().view(np.int64)
     bucket = (mixed((distinct >> 8 & 0xFFFFFF).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
     bucket = bucket[order]
     return distinct[order], bucket, np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), place[at]
 
@@ -189,16 +197,22 @@ def code_lengths(event: np.ndarray, n: np.ndarray, short: list[Level]) -> np.nda
     return np.log10(chance)[at]
 
 
+def count_short_events(texts: bytes | np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events after up to two symbols in the ``learned`` ones of :func:`joined` texts, and how often each occurs."""
+    event, owner = events(texts)
+    event = event.astype(np.uint32)[learned[owner]] & np.uint32(0xFFFFFF)
+    found, n = np.unique(event, return_counts=True)
+    return found.astype(np.int64), n
+
+
 def count_short_contexts(blocks: DataFrame) -> list[Level]:
     """:func:`short_contexts` of the learned texts; three symbols have at most 2**24 values, and texts use few of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, learned in zip(batch.column("texts").to_pylist(), batch.column("learned").to_pylist(), strict=True):
-                event, owner = events(_unpacked(texts, np.uint8))
-                n = np.bincount(event[np.frombuffer(learned, bool)[owner]] & 0xFFFFFF)
-                found = np.flatnonzero(n)
-                yield pa.RecordBatch.from_pydict({"event": found, "n": n[found]})
+                found, n = count_short_events(_unpacked(texts, np.uint8), np.frombuffer(learned, bool))
+                yield pa.RecordBatch.from_pydict({"event": found, "n": n})
 
     counted = blocks.select("texts", "learned").mapInArrow(count, "event bigint, n bigint")
     found = counted.groupBy("event").agg(F.sum("n").alias("n")).toArrow()

@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from clickscope.llm import near_copies
+from clickscope.llm import near_copies, scoring
 
 
 def _peak_mb(work: Callable[[], object]) -> float:
@@ -30,3 +30,12 @@ def test_sets_of_large_batches_are_described_piece_by_piece():
         assert sum(rows.column("part").null_count for rows in described) == len(texts)
 
     assert _peak_mb(describe) < 60
+
+
+def test_short_contexts_take_memory_by_the_text():
+    texts = scoring.joined([b"zebra zoo", b"not learned"])
+    found = []
+    assert _peak_mb(lambda: found.append(scoring.count_short_events(texts, np.array([True, False])))) < 1
+    event, n = found[0]
+    assert n.sum() == len("zebra zoo") + 2
+    assert dict(zip(event.tolist(), n.tolist(), strict=True))[ord("z")] == 1
