@@ -3,10 +3,12 @@
 Comparing all suffixes of all documents is split up by anchors: of every 50
 bytes, the 20 with the smallest hash.  Equal passages have equal anchors, so they
 meet in one bucket.  Anchors whose whole surroundings recur are settled by hash.
-For the others the surroundings, lined up at the anchor, are sorted as in the
-column-wise construction of a Burrows-Wheeler transform for many documents: from
-the last column to the first, one byte per document is put before its suffix,
-and the order of the suffixes and their common prefixes are brought up to date.
+Others can only lie in a passage that recurs if the anchor recurs with half of
+the other bytes on one side of it.  The surroundings of those that do, lined up
+at the anchor, are sorted as in the column-wise construction of a Burrows-Wheeler
+transform for many documents: from the last column to the first, one byte per
+document is put before its suffix and the order of the suffixes brought up to
+date.  Equal passages are then neighbours, told from others by a running hash.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ LENGTH = 50  # bytes in a passage
 _GRAM = 20  # bytes in an anchor
 _STARTS = LENGTH - _GRAM + 1  # passages that may hold an anchor, by where they start
 _AROUND = LENGTH + _STARTS - 1  # bytes around an anchor in which they all lie
+_SIDE = (LENGTH - _GRAM) // 2  # every passage has so many bytes before its anchor, or so many after it
 _PAD = b"\xff" * LENGTH  # between texts; no UTF-8 text has this byte
 _VALUE = np.random.default_rng(9).integers(1, 1 << 63, 256, np.uint64)
 _R = 0x9E3779B97F4A7C15
@@ -92,6 +95,12 @@ class Anchors:
         halves = np.ascontiguousarray(eight).view(np.uint64)
         return mixed(mixed(halves[:, 0] + np.uint64(_R)) + halves[:, 1])
 
+    def sides(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of each anchor with the ``_SIDE`` bytes before it, and with those after it."""
+        # The 16 bytes hashed at a time hold one byte of the anchor, too.
+        before, after = self._sixteen(self.at - _SIDE), self._sixteen(self.at + _GRAM - 1)
+        return tuple((mixed(side + self.gram * np.uint64(_R)) >> np.uint64(32)).astype(np.uint32) for side in (before, after))
+
     def pieces(self, which: np.ndarray) -> np.ndarray:
         """(anchors, _AROUND) bytes around the anchors numbered ``which``."""
         return np.lib.stride_tricks.sliding_window_view(self.buffer, _AROUND)[self.at[which] - (_STARTS - 1)]
@@ -100,23 +109,24 @@ class Anchors:
 def recurring_starts(pieces: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each piece, a bit for each start of a passage that a smaller document has at the same place."""
     columns = np.ascontiguousarray(pieces.T)
-    order = np.arange(len(docs))
-    common = np.zeros(len(order) + 1, np.uint8)  # with the suffix before it in order
-    out = np.zeros(len(order), np.int64)
-    for column in range(len(columns) - 1, -1, -1):
-        symbols = columns[column][order]
-        moved = np.argsort(symbols, kind="stable")
-        symbols = symbols[moved]
-        same = np.flatnonzero(symbols[1:] == symbols[:-1])
-        longer = np.zeros(len(order) + 1, np.uint8)
-        if len(same):
-            between = np.stack([moved[same] + 1, moved[same + 1] + 1], 1).ravel()
-            longer[same + 1] = np.minimum.reduceat(common, between)[::2] + 1
-        order, common = order[moved], longer
-        if column < _STARTS:
-            starts = np.flatnonzero(common[:-1] < LENGTH)
-            least = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.append(starts, len(order))))
-            out[order[docs[order] > least]] |= 1 << column
+    order = np.argsort(columns[-1], kind="stable")
+    # No passage starts in the last columns, so these are put before the suffixes in twos.
+    for column in range(_AROUND - 3, _STARTS - 1, -2):
+        symbols = columns[column].astype(np.uint16) << 8 | columns[column + 1]
+        order = order[np.argsort(symbols[order], kind="stable")]
+    passage = np.zeros(len(docs), np.uint64)  # hash of the passage from the current column on
+    for column in range(_AROUND - 1, _STARTS - 1, -1):
+        passage = passage * np.uint64(_R) + _VALUE[columns[column]]
+    out = np.zeros(len(docs), np.int64)
+    for column in range(_STARTS - 1, -1, -1):
+        order = order[np.argsort(columns[column][order], kind="stable")]
+        passage = passage * np.uint64(_R) + _VALUE[columns[column]]
+        if column + LENGTH < _AROUND:
+            passage -= _VALUE[columns[column + LENGTH]] * _power(LENGTH)
+        own, doc = passage[order], docs[order]
+        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
+        least = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(own)))) if len(own) else doc
+        out[order[doc > least]] |= 1 << column
     return out
 
 
@@ -128,19 +138,34 @@ def _deal(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(bucket[order[low]]), order[low:high]
 
 
-def _settle(rows: pd.DataFrame) -> pd.DataFrame:
+def anchor_rows(texts: list[bytes], ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """(bucket, before, after, around, docs): the anchors of the texts by bucket, with the hashes of what is beside and around them."""
+    found = Anchors(texts)
+    values = (*found.sides(), found.around, ids[found.owner])
+    out = [(b, *(x[i].tobytes() for x in values)) for b, i in _deal(found.gram, buckets)]
+    return pa.RecordBatch.from_pydict({name: pa.array([row[k] for row in out], pa.binary() if k else pa.int64()) for k, name in enumerate(["bucket", "before", "after", "around", "docs"])})
+
+
+def _recurs(keys: np.ndarray) -> np.ndarray:
+    """Whether each key is there more than once."""
+    order = np.argsort(keys)
+    same = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+    out = np.zeros(len(keys), bool)
+    out[order[same]] = out[order[same + 1]] = True
+    return out
+
+
+def settle_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     """Per document, the surroundings that a smaller one has, and those to compare by their bytes."""
-    grams = np.frombuffer(b"".join(rows["grams"]), np.uint32)
     around = np.frombuffer(b"".join(rows["around"]), np.uint64)
+    before, after = (np.frombuffer(b"".join(rows[side]), np.uint32) for side in ("before", "after"))
     docs = np.frombuffer(b"".join(rows["docs"]), np.int64)
-    order = np.lexsort((docs, around, grams))
-    grams, around, docs = grams[order], around[order], docs[order]
-    new_gram = np.append(True, grams[1:] != grams[:-1])
-    new = new_gram | np.append(True, around[1:] != around[:-1])
-    holder = docs[new][np.cumsum(new) - 1]
-    settled = docs > holder
-    kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_gram))
-    open_ = ~settled & (kinds[np.cumsum(new_gram) - 1] > 1)
+    order = np.lexsort((docs, around))
+    around, docs = around[order], docs[order]
+    new = np.append(True, around[1:] != around[:-1])
+    kind = np.cumsum(new) - 1
+    settled = docs > docs[new][kind]
+    open_ = ~settled & (_recurs(before[order[new]]) | _recurs(after[order[new]]))[kind]
     of_doc = np.lexsort((around, docs))
     of_doc = of_doc[(settled | open_)[of_doc]]
     docs, around, settled = docs[of_doc], around[of_doc], settled[of_doc]
@@ -162,8 +187,11 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     at = np.frombuffer(b"".join(rows["at"]), np.int64)
     pieces = np.frombuffer(b"".join(rows["pieces"]), np.uint8).reshape(-1, _AROUND)
     bits = recurring_starts(pieces, docs)
-    found = pd.DataFrame({"doc": docs, "at": at, "bits": bits})[bits != 0]
-    return pd.DataFrame([(d, np.ascontiguousarray(g[["at", "bits"]].to_numpy(np.int64)).tobytes()) for d, g in found.groupby("doc")], columns=["doc", "found"])
+    found = np.flatnonzero(bits)
+    found = found[np.argsort(docs[found], kind="stable")]
+    own, pairs = docs[found], np.stack([at[found], bits[found]], 1)
+    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
+    return pd.DataFrame({"doc": own[starts], "found": [pairs[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(own)], strict=False)]})
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,12 +211,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, own in text_blocks(batches, "text"):
-            found, ids = Anchors(own), batch.column("doc").to_numpy()
-            out = [(b, (found.gram[i] >> np.uint64(32)).astype(np.uint32).tobytes(), found.around[i].tobytes(), ids[found.owner[i]].tobytes()) for b, i in _deal(found.gram, buckets)]
-            yield pa.RecordBatch.from_pydict({name: pa.array([row[k] for row in out], kind) for k, (name, kind) in enumerate([("bucket", pa.int64()), ("grams", pa.binary()), ("around", pa.binary()), ("docs", pa.binary())])})
+            yield anchor_rows(own, batch.column("doc").to_numpy(), buckets)
 
-    judged = texts.mapInArrow(anchors, "bucket bigint, grams binary, around binary, docs binary")
-    judged = stored(judged.groupBy("bucket").applyInPandas(_settle, "doc bigint, settled binary, open binary"), "anchors")
+    judged = texts.mapInArrow(anchors, "bucket bigint, before binary, after binary, around binary, docs binary")
+    judged = stored(judged.groupBy("bucket").applyInPandas(settle_anchors, "doc bigint, settled binary, open binary"), "anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, own in text_blocks(batches, "text"):

@@ -13,6 +13,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,6 +229,20 @@ def test_repeated_passages(docs):
         seen.update(own)
 
 
+def test_only_anchors_with_half_a_passage_in_common_are_compared():
+    draw, phrase = random.Random(5), b"words that often recur on"
+
+    def around(middle: bytes) -> bytes:
+        return bytes(draw.choices(b"abcdefgh", k=90)) + middle + bytes(draw.choices(b"abcdefgh", k=90))
+
+    def compared(middle: bytes) -> int:
+        rows = passages.anchor_rows([around(middle) for _ in range(20)], np.arange(20), 1).to_pandas()
+        return sum(len(found) // 8 for found in passages.settle_anchors(rows)["open"])
+
+    assert compared(phrase) == 0
+    assert compared(phrase * 2) >= 20
+
+
 def test_scores(docs):
     counts = collections.Counter()
     for i, text in BYTES.items():
