@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.storage import stored
+from clickscope.llm.storage import stored, stored_by
 from clickscope.llm.words import NOT_SPACE, Words, mixed, text_blocks
 
 ORDER = 6
@@ -95,23 +95,49 @@ def events(texts: bytes | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return event, np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(np.append(-1, ends)))
 
 
-def _dealt(event: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct events by bucket, their buckets, where each bucket starts, place of each given event among them)."""
-    # In order of the nearest symbols, which the events of a bucket share.
-    distinct = event.view(np.uint64).byteswap()
-    order = np.argsort(distinct)
-    distinct = distinct[order]
-    new = np.append(True, distinct[1:] != distinct[:-1])[: len(distinct)]
-    at = np.empty(len(event), np.int32)
-    at[order] = np.cumsum(new, dtype=np.int32) - 1
-    del order
-    distinct = distinct[new].byteswap().view(np.int64)
-    bucket = (mixed((distinct >> 8 & 0xFFFFFF).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+def _tagged(event: np.ndarray, tag: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, where each event starts among them): the events with a tag below 256 in their lowest byte, sorted.
+
+    The nearest symbols come first, which the events of a bucket share.  Sorting
+    keys that hold all that is needed is several times faster than sorting places.
+    """
+    keys = event.view(np.uint64).byteswap() | tag.astype(np.uint64)
+    keys.sort()
+    own = keys >> np.uint64(8)
+    return keys, np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
+
+
+def _by_bucket(own: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(events, their buckets, order) of the distinct sorted keys without tags, in ``order`` of their buckets."""
+    event = (own << np.uint64(8)).byteswap().view(np.int64)
+    bucket = (mixed((event >> 8 & 0xFFFFFF).astype(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    place = np.empty(len(order), np.int32)
-    place[order] = np.arange(len(order), dtype=np.int32)
-    bucket = bucket[order]
-    return distinct[order], bucket, np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), place[at]
+    return event[order], bucket[order].astype(np.int64), order
+
+
+def distinct_events(event: np.ndarray, learned: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct events by bucket, their buckets, how many of each are ``learned``)."""
+    keys, first = _tagged(event, learned)
+    times = np.add.reduceat(keys & np.uint64(1), first, dtype=np.uint32) if len(first) else np.zeros(0, np.uint32)
+    found, bucket, order = _by_bucket(keys[first] >> np.uint64(8), buckets)
+    return found, bucket, times[order]
+
+
+def sum_by_text(event: np.ndarray, owner: np.ndarray, cost: np.ndarray, buckets: int) -> np.ndarray:
+    """The summed cost of each text's events; ``cost`` is in the order of :func:`distinct_events`."""
+    texts = int(owner[-1]) + 1 if len(owner) else 0
+    limits = np.searchsorted(owner, np.arange(0, texts + 256, 256))
+    parts = [_tagged(event[low:high], owner[low:high] & 255) for low, high in zip(limits, limits[1:], strict=False)]
+    own = [keys[first] >> np.uint64(8) for keys, first in parts]
+    distinct = np.sort(np.concatenate([np.zeros(0, np.uint64), *own]))
+    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])[: len(distinct)]]
+    by_key = np.empty(len(distinct), np.float64)
+    by_key[_by_bucket(distinct, buckets)[2]] = cost
+    sums = [np.zeros(0)]
+    for (keys, first), found in zip(parts, own, strict=True):
+        each = np.repeat(by_key[np.searchsorted(distinct, found)], np.diff(np.append(first, len(keys))))
+        sums.append(np.bincount((keys & np.uint64(255)).astype(np.int64), each))
+    return np.concatenate(sums)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -231,8 +257,8 @@ def charge_texts(blocks: DataFrame, short: list[Level]) -> DataFrame:
         for batch in batches:
             for block, texts, learned in zip(*(batch.column(c).to_pylist() for c in ("block", "texts", "learned")), strict=True):
                 event, owner = events(_unpacked(texts, np.uint8))
-                distinct, bucket, starts, at = _dealt(event, buckets)
-                times = np.bincount(at[np.frombuffer(learned, bool)[owner]], minlength=len(distinct)).astype(np.uint32)
+                distinct, bucket, times = distinct_events(event, np.frombuffer(learned, bool)[owner], buckets)
+                starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
                 spans = list(zip(starts, [*starts[1:], len(distinct)], strict=True))
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -253,7 +279,7 @@ def charge_texts(blocks: DataFrame, short: list[Level]) -> DataFrame:
     def settle(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         event, owner = events(_unpacked(block["texts"].iloc[0], np.uint8))
         cost = np.concatenate([_unpacked(c, np.float32) for c in answers.sort_values("bucket")["cost"]])
-        return pd.DataFrame({"doc": block["docs"].iloc[0], "score": np.bincount(owner, cost[_dealt(event, buckets)[3]])})
+        return pd.DataFrame({"doc": block["docs"].iloc[0], "score": sum_by_text(event, owner, cost, buckets)})
 
     asked = blocks.select("block", "texts", "learned").mapInArrow(ask, "bucket bigint, block bigint, events binary, n binary")
     answers = asked.groupBy("bucket").applyInPandas(answer, "block bigint, bucket bigint, cost binary")
@@ -351,5 +377,6 @@ def score_texts(
     known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)
     base = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + end - F.col("n_tokens") * float(np.log10(n + 0.5 * (v + 1)))
     scored = scored.join(rare, F.col("doc") == F.col("_doc"), "left").select("doc", "n_tokens", known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"))
-    blocks = stored(joined_blocks(docs), "texts")
+    # Texts stay where they are when the answers to their block come back.
+    blocks = stored_by(joined_blocks(docs), "texts", "block", dealt=True)
     return scored.join(charge_texts(blocks, count_short_contexts(blocks)), "doc")

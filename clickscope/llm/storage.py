@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def stored_by(df: DataFrame, name: str, key: str, dealt: bool = False) -> DataFrame:
     """The rows of ``df`` as a table bucketed by ``key``, so that joins on it need not move them again.
 
-    ``dealt`` says that a join on ``key`` has already brought them together.
+    ``dealt`` says that rows of one ``key`` are already together.
     """
     spark = df.sparkSession
     table, buckets = f"{name}_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))

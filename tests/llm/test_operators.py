@@ -243,6 +243,20 @@ def test_only_anchors_with_half_a_passage_in_common_are_compared():
     assert compared(phrase * 2) >= 20
 
 
+def test_costs_of_events_are_summed_by_text():
+    texts = [(t or "").encode() for t in TEXTS.values()] * 12
+    event, owner = scoring.events(scoring.joined(texts))
+    learned = owner % 3 == 0
+    found, bucket, times = scoring.distinct_events(event, learned, 7)
+    counts = collections.Counter(event[learned].tolist())
+    assert sorted(found.tolist()) == sorted(set(event.tolist())) and (np.diff(bucket) >= 0).all()
+    assert times.tolist() == [counts[e] for e in found.tolist()]
+    cost = np.arange(len(found)) / 8
+    of_event = dict(zip(found.tolist(), cost.tolist(), strict=True))
+    want = np.bincount(owner, [of_event[e] for e in event.tolist()])
+    assert len(texts) > 256 and scoring.sum_by_text(event, owner, cost, 7).tolist() == want.tolist()
+
+
 def test_scores(docs):
     counts = collections.Counter()
     for i, text in BYTES.items():
